@@ -12,8 +12,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopkeep.functions.exprs import request_lines
+from shopkeep.operators import ingest, maintenance, quality, validation
 from shopkeep.plans import reports, summaries
+from shopkeep.session import checkpoint_root, new_run_dir
+from shopkeep.sources.schema import STORE_TABLES
+from shopkeep.sources.store import high_water_marks, write_store
 from shopkeep.sources.tables import customer_names, read_distinct, read_table
 
 
@@ -131,3 +137,159 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return summaries.signup_cohort_retention(read_table(spark, root, "shop_customers"), _orders(spark, root))
+
+
+# Data quality --------------------------------------------------------------------------
+
+def _store_tables(spark, root, distinct: bool = False) -> dict[str, DataFrame]:
+    reader = read_distinct if distinct else read_table
+    return {t: reader(spark, root, t) for t in STORE_TABLES}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_store_tables(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_primary_key(_store_tables(spark, root))
+
+
+def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_email(read_table(spark, root, "shop_customers"))
+
+
+def check_phone_format(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_phone_format(read_table(spark, root, "shop_customers"))
+
+
+def check_email_format(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_email_format(read_table(spark, root, "shop_customers"))
+
+
+def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_non_negative(_products(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_key(_store_tables(spark, root))
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_type_bounds(_store_tables(spark, root))
+
+
+def check_order_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_order_amounts(read_table(spark, root, "shop_orders"),
+                                       read_table(spark, root, "shop_order_details"))
+
+
+def reconcile_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.reconcile_amounts(_products(spark, root), _orders(spark, root), _lines(spark, root))
+
+
+def load_validated_store(spark: SparkSession, root: str) -> DataFrame:
+    """Write a clean store (kept rows) plus quarantined rows with their failed rules to a
+    new run folder; return the per-table counts."""
+    checkpoint_root(spark)
+    raw = _store_tables(spark, root)
+    flagged = validation.flag_store(raw)
+    out = new_run_dir(spark, "load_validated_store")
+    kept = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
+    quarantined = {f"_quarantine/{t}": flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES}
+    write_store(spark, kept, out, extra=quarantined)
+    return validation.load_counts(raw, flagged)
+
+
+# Ingestion and maintenance --------------------------------------------------------------
+
+def assign_serial_ids(spark: SparkSession, root: str) -> DataFrame:
+    customers = read_table(spark, root, "shop_customers")
+    signups = read_table(spark, root, "customer_signups").select("signup_seq")
+    return ingest.assign_serial_ids(signups, after=ingest.max_id(customers, "customer_id"))
+
+
+SIGNUP_TIME = dt.datetime(2025, 8, 1)
+
+
+def ingest_customer_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Insert valid signups: append them to the customers table of a new store version
+    and return one outcome per signup."""
+    checkpoint_root(spark)
+    tables = _store_tables(spark, root)
+    outcomes, new_customers = ingest.ingest_signups(read_table(spark, root, "customer_signups"),
+                                                    tables["shop_customers"], SIGNUP_TIME)
+    out = new_run_dir(spark, "ingest_customer_signups")
+    tables["shop_customers"] = tables["shop_customers"].unionByName(new_customers)
+    write_store(spark, tables, out)
+    return outcomes
+
+
+def dedupe_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write orders and order lines without exact repeats; return the order lines."""
+    out = new_run_dir(spark, "dedupe_replayed_rows")
+    tables = _store_tables(spark, root)
+    tables["shop_orders"] = tables["shop_orders"].distinct()
+    tables["shop_order_details"] = tables["shop_order_details"].distinct()
+    write_store(spark, tables, out)
+    return read_table(spark, out, "shop_order_details")
+
+
+def deduct_sold_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Write products with stock reduced by units sold where no rule breaks; return the
+    per-product report, violations included."""
+    checkpoint_root(spark)
+    products = _products(spark, root)
+    report = maintenance.deduct_sold_stock(products, _lines(spark, root)).checkpoint()
+    out = new_run_dir(spark, "deduct_sold_stock")
+    updated = maintenance.apply_stock_report(products, report, F.col("violation").isNull())
+    write_store(spark, {"shop_products": updated}, out)
+    return report
+
+
+def guarded_stock_decrement(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.guarded_stock_decrement(_products(spark, root), read_table(spark, root, "order_requests"))
+
+
+def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.price_order_lines(_lines(spark, root), _products(spark, root))
+
+
+def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.recompute_order_totals(_orders(spark, root), _lines(spark, root))
+
+
+def _removal_job(spark: SparkSession, root: str, job: str, entities: tuple[str, ...]) -> DataFrame:
+    """Remove what the removal requests name (cascading), write the surviving store with
+    its high-water marks, and return the removed (table_name, row_key) pairs."""
+    checkpoint_root(spark)
+    tables = _store_tables(spark, root)
+    removed = maintenance.cascade_removals(tables, read_table(spark, root, "removal_requests"), entities).checkpoint()
+    marks = high_water_marks(spark, root, tables)
+    out = new_run_dir(spark, job)
+    write_store(spark, maintenance.without_removed(tables, removed), out, high_water=marks)
+    return removed
+
+
+def delete_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _removal_job(spark, root, "delete_customers_cascade", ("customer",))
+
+
+def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _removal_job(spark, root, "delete_orders_cascade", ("order",))
+
+
+def delete_products_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _removal_job(spark, root, "delete_products_cascade", ("product",))
+
+
+def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _removal_job(spark, root, "apply_removal_requests", ("customer", "order", "product"))
+
+
+def possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.possible_duplicate_customers(read_table(spark, root, "shop_customers"))
+
+
+def request_line_items(spark: SparkSession, root: str) -> DataFrame:
+    return request_lines(read_table(spark, root, "order_requests"), "customer_id").select(
+        "request_id", "line_no", "customer_id", "product_id", "quantity")
