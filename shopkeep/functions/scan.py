@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopkeep.session import checkpoint_root
+from shopkeep.session import checkpoint_root, ship_package
 
 _PART = "_scan_part"
 
@@ -119,6 +119,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     """
     keys, order_cols = list(keys), list(order_cols)
     names = list(values)
+    ship_package(df.sparkSession)
     staged = df.select("*", *[F.coalesce(e.cast("bigint"), F.lit(0)).alias(f"_rs_in_{n}") for n, e in values.items()])
     ranged = _ranged(staged, keys + order_cols, num_parts)
 

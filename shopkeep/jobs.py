@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.exprs import request_lines
-from shopkeep.operators import ingest, maintenance, quality, validation
+from shopkeep.operators import ingest, maintenance, placement, quality, validation
 from shopkeep.plans import reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
 from shopkeep.sources.schema import STORE_TABLES
-from shopkeep.sources.store import high_water_marks, write_store
+from shopkeep.sources.store import high_water_marks, write_store, write_version
 from shopkeep.sources.tables import customer_names, read_distinct, read_table
 
 
@@ -219,18 +219,17 @@ def ingest_customer_signups(spark: SparkSession, root: str) -> DataFrame:
     outcomes, new_customers = ingest.ingest_signups(read_table(spark, root, "customer_signups"),
                                                     tables["shop_customers"], SIGNUP_TIME)
     out = new_run_dir(spark, "ingest_customer_signups")
-    tables["shop_customers"] = tables["shop_customers"].unionByName(new_customers)
-    write_store(spark, tables, out)
+    write_version(spark, out, base=root, appended={"shop_customers": new_customers})
     return outcomes
 
 
 def dedupe_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write orders and order lines without exact repeats; return the order lines."""
     out = new_run_dir(spark, "dedupe_replayed_rows")
-    tables = _store_tables(spark, root)
-    tables["shop_orders"] = tables["shop_orders"].distinct()
-    tables["shop_order_details"] = tables["shop_order_details"].distinct()
-    write_store(spark, tables, out)
+    write_version(spark, out, base=root, replaced={
+        "shop_orders": read_distinct(spark, root, "shop_orders"),
+        "shop_order_details": read_distinct(spark, root, "shop_order_details"),
+    })
     return read_table(spark, out, "shop_order_details")
 
 
@@ -242,7 +241,7 @@ def deduct_sold_stock(spark: SparkSession, root: str) -> DataFrame:
     report = maintenance.deduct_sold_stock(products, _lines(spark, root)).checkpoint()
     out = new_run_dir(spark, "deduct_sold_stock")
     updated = maintenance.apply_stock_report(products, report, F.col("violation").isNull())
-    write_store(spark, {"shop_products": updated}, out)
+    write_version(spark, out, base=root, replaced={"shop_products": updated})
     return report
 
 
@@ -266,7 +265,12 @@ def _removal_job(spark: SparkSession, root: str, job: str, entities: tuple[str,
     removed = maintenance.cascade_removals(tables, read_table(spark, root, "removal_requests"), entities).checkpoint()
     marks = high_water_marks(spark, root, tables)
     out = new_run_dir(spark, job)
-    write_store(spark, maintenance.without_removed(tables, removed), out, high_water=marks)
+    kept = maintenance.without_removed(tables, removed)
+    touched = {"customer": ("shop_customers", "shop_orders", "shop_order_details"),
+               "order": ("shop_orders", "shop_order_details"),
+               "product": ("shop_products", "shop_order_details")}
+    names = {t for e in entities for t in touched[e]}
+    write_version(spark, out, base=root, replaced={t: kept[t] for t in names}, high_water=marks)
     return removed
 
 
@@ -293,3 +297,99 @@ def possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
 def request_line_items(spark: SparkSession, root: str) -> DataFrame:
     return request_lines(read_table(spark, root, "order_requests"), "customer_id").select(
         "request_id", "line_no", "customer_id", "product_id", "quantity")
+
+
+# Order placement ------------------------------------------------------------------------
+
+PLACEMENT_TIME = dt.datetime(2025, 8, 1)
+
+
+def _placement(spark: SparkSession, root: str, mode: str, state_dir: str | None = None,
+               job: str = "placement") -> tuple[placement.Placement, dict[str, DataFrame], str]:
+    checkpoint_root(spark)
+    tables = _store_tables(spark, root)
+    run = state_dir or new_run_dir(spark, job)
+    result = placement.place(
+        read_table(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
+        mode=mode, max_order_id=ingest.max_id(tables["shop_orders"], "order_id"),
+        max_line_id=ingest.max_id(tables["shop_order_details"], "order_detail_id"),
+        now=PLACEMENT_TIME, state_dir=f"{run}/allocation")
+    return result, tables, run
+
+
+def _write_placed_store(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                        result: placement.Placement, out: str) -> None:
+    """A new store version: headers and priced lines appended to the base version's
+    orders and lines, products rewritten with reduced stock."""
+    write_version(
+        spark, out, base=root,
+        replaced={"shop_products": placement.stock_after(tables["shop_products"], result.used)},
+        appended={"shop_orders": result.headers,
+                  "shop_order_details": result.lines.select(*tables["shop_order_details"].columns)},
+    )
+
+
+def _place_and_write(spark: SparkSession, root: str, mode: str, job: str) -> placement.Placement:
+    result, tables, run = _placement(spark, root, mode, job=job)
+    _write_placed_store(spark, root, tables, result, f"{run}/store")
+    return result
+
+
+def place_orders_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Place every request whole or not at all, in request_id order; write the new store."""
+    result = _place_and_write(spark, root, "complete", "place_orders_complete")
+    return result.outcomes.select("request_id", "status", "order_id", "total_amount")
+
+
+def place_orders_basic(spark: SparkSession, root: str) -> DataFrame:
+    """As ``place_orders_complete``, reporting a shortage as a bare 'Insufficient Stock'."""
+    result = _place_and_write(spark, root, "basic", "place_orders_basic")
+    return result.outcomes.select(
+        "request_id", "status", "order_id", "total_amount",
+        F.when((F.col("status") == "rejected") & F.col("reason").isNull(), F.lit(placement.INSUFFICIENT)).alias("message"))
+
+
+def place_orders_partial(spark: SparkSession, root: str) -> DataFrame:
+    """Place requests line by line, skipping lines that do not fit; write the new store."""
+    result = _place_and_write(spark, root, "partial", "place_orders_partial")
+    return result.outcomes.select("request_id", "status", "order_id", "total_amount", "lines_filled", "lines_skipped")
+
+
+def order_rejections(spark: SparkSession, root: str) -> DataFrame:
+    result, tables, _ = _placement(spark, root, "complete", job="order_rejections")
+    return placement.order_rejections(result, tables["shop_products"])
+
+
+def partial_line_notices(spark: SparkSession, root: str) -> DataFrame:
+    result, _, _ = _placement(spark, root, "partial", job="partial_line_notices")
+    return placement.partial_line_notices(result)
+
+
+def stock_after_placement(spark: SparkSession, root: str) -> DataFrame:
+    complete, tables, _ = _placement(spark, root, "complete", job="stock_after_placement")
+    partial, _, _ = _placement(spark, root, "partial", job="stock_after_placement")
+    products = tables["shop_products"].select("product_id", "stock")
+    after_c = placement.stock_after(products, complete.used).withColumnRenamed("stock", "stock_after_complete")
+    after_p = placement.stock_after(products, partial.used).withColumnRenamed("stock", "stock_after_partial")
+    return (
+        products.withColumnRenamed("stock", "stock_before")
+        .join(after_c, "product_id").join(after_p, "product_id")
+        .select("product_id", "stock_before", "stock_after_complete", "stock_after_partial")
+    )
+
+
+def placed_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    result, _, _ = _placement(spark, root, "partial", job="placed_order_lines")
+    return result.lines.select("order_detail_id", "order_id", "product_id", "quantity", "subtotal")
+
+
+def stockout_products(spark: SparkSession, root: str) -> DataFrame:
+    complete, tables, _ = _placement(spark, root, "complete", job="stockout_products")
+    partial, _, _ = _placement(spark, root, "partial", job="stockout_products")
+    rejected = placement.order_rejections(complete, tables["shop_products"]).where(F.col("reason") == "out_of_stock") \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("rejected_requests"))
+    skipped = placement.partial_line_notices(partial).where(F.col("reason") == "out_of_stock") \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("skipped_lines"))
+    return rejected.join(skipped, "product_id", "full").select(
+        "product_id", F.coalesce("rejected_requests", F.lit(0)).alias("rejected_requests"),
+        F.coalesce("skipped_lines", F.lit(0)).alias("skipped_lines"))

@@ -1,23 +1,28 @@
-"""A store version on disk: four tables under one root plus a manifest.
-
-A root is complete only when its manifest exists, and the manifest is written after the
-four tables, so a reader never mistakes a half-written version for a store. The
-manifest also records each table's highest id ever issued (its high-water mark), so ids
-of deleted rows are never handed out again. Versions are written to new roots, never
-over one being read.
+"""A store version on disk: the four store tables plus a manifest.
+
+The manifest lists, per table, the folders that hold its rows. A new version lists the
+folders of its base version unchanged and adds folders for appended rows, so appending
+a day's orders to a very large table writes only the new rows. Tables that change row by
+row (stock, deletions) are written whole into the new version. The manifest also keeps
+each table's highest id ever issued (its high-water mark), so ids of deleted rows are
+never handed out again.
+
+A root is complete only when its manifest exists, and the manifest is written last, so
+a reader never mistakes a half-written version for a store. Versions are written to new
+roots, never over one being read. A folder of plain ``<table>.parquet`` files without a
+manifest reads as a store too (the raw extracts).
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopkeep.sources.durable import read_marker, write_marker
 from shopkeep.sources.schema import KEYS, SCHEMAS, STORE_TABLES
-from shopkeep.sources.tables import table_path
 
 MANIFEST = "_manifest"
 
@@ -26,29 +31,22 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/{MANIFEST}"
 
 
-def _may_exist(path: str) -> bool:
-    """False only when a local path is known to be missing; remote paths are tried."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
+def read_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The manifest of a store root, or None when the root holds no complete version."""
+    return read_marker(spark, manifest_path(root))
 
 
-def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    """The manifest of a store root, or None when the root is not a complete store."""
-    if not _may_exist(manifest_path(root)):
-        return None
-    try:
-        row = spark.read.json(manifest_path(root)).first()
-    except Exception:
-        return None
-    if row is None:
-        return None
-    return {"tables": list(row["tables"]), "high_water": json.loads(row["high_water"])}
+def table_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders holding one table of the store at ``root``."""
+    manifest = read_manifest(spark, root)
+    if manifest and name in manifest["tables"]:
+        return list(manifest["tables"][name])
+    return [f"{root.rstrip('/')}/{name}.parquet"]
 
 
 def high_water_marks(spark: SparkSession, root: str | None, tables: dict[str, DataFrame]) -> dict[str, int]:
     """Highest id per store table: the larger of the mark recorded at ``root`` (if it is
-    a store) and the largest key present. One scalar aggregate per table."""
+    a store version) and the largest key present. One scalar aggregate per table."""
     recorded = (read_manifest(spark, root) or {}).get("high_water", {}) if root else {}
     marks = {}
     for name, df in tables.items():
@@ -60,25 +58,56 @@ def high_water_marks(spark: SparkSession, root: str | None, tables: dict[str, Da
     return marks
 
 
+def _typed(name: str, df: DataFrame) -> DataFrame:
+    schema = SCHEMAS.get(name)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
+
+
+def write_version(spark: SparkSession, root: str, base: str | None = None,
+                  replaced: dict[str, DataFrame] | None = None, appended: dict[str, DataFrame] | None = None,
+                  extra: dict[str, DataFrame] | None = None, high_water: dict[str, int] | None = None) -> str:
+    """Write a new store version at ``root``.
+
+    ``replaced`` tables are written whole; ``appended`` rows are written to a new folder
+    added to the base version's folders of that table; other tables keep the base
+    version's folders. ``extra`` holds side outputs (quarantine, reports) that are not
+    store tables. The manifest is written last.
+    """
+    root = root.rstrip("/")
+    replaced, appended, extra = replaced or {}, appended or {}, extra or {}
+    tables: dict[str, list[str]] = {}
+    for name in STORE_TABLES:
+        if name in replaced:
+            path = f"{root}/{name}.parquet"
+            _typed(name, replaced[name]).write.mode("errorifexists").parquet(path)
+            tables[name] = [path]
+        elif base is not None:
+            tables[name] = table_paths(spark, base, name)
+        if name in appended:
+            path = f"{root}/{name}.appended.parquet"
+            _typed(name, appended[name]).write.mode("errorifexists").parquet(path)
+            tables.setdefault(name, []).append(path)
+    for name, df in extra.items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+    recorded = (read_manifest(spark, base) or {}).get("high_water", {}) if base else {}
+    marks = dict(recorded)
+    for name, mark in (high_water or {}).items():
+        marks[name] = max(mark, marks.get(name, mark))
+    write_marker(spark, manifest_path(root), {
+        "tables": tables, "high_water": marks,
+        "written_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),
+    })
+    return root
+
+
 def write_store(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                 high_water: dict[str, int] | None = None, extra: dict[str, DataFrame] | None = None) -> str:
-    """Write the tables with their declared schemas, any ``extra`` tables, then the
-    manifest that marks the root complete."""
-    for name, df in tables.items():
-        schema = SCHEMAS.get(name)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) if schema else df
-        out.write.mode("errorifexists").parquet(table_path(root, name))
-    for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(table_path(root, name))
-    marks = high_water if high_water is not None else high_water_marks(spark, None, tables)
-    row = {"tables": sorted(tables), "high_water": json.dumps(marks),
-           "written_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())}
-    spark.createDataFrame([row]).coalesce(1).write.mode("errorifexists").json(manifest_path(root))
-    return root
+    """Write a complete version whose tables are all written whole."""
+    return write_version(spark, root, replaced=tables, extra=extra, high_water=high_water)
 
 
 def is_complete(spark: SparkSession, root: str) -> bool:
     return read_manifest(spark, root) is not None
 
 
-__all__ = ["write_store", "read_manifest", "high_water_marks", "is_complete", "STORE_TABLES"]
+__all__ = ["write_store", "write_version", "read_manifest", "table_paths", "high_water_marks", "is_complete"]

@@ -12,8 +12,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference, no sampling pass)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table with its declared schema (no inference, no sampling pass).
+
+    ``root`` is a folder of ``<name>.parquet`` tables or a store version written by
+    ``shopkeep.sources.store``, whose manifest lists the folders of each table."""
+    from shopkeep.sources.store import table_paths
+
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, root, name))
 
 
 def read_distinct(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
