@@ -10,17 +10,21 @@ report.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.exprs import request_lines
-from shopkeep.operators import ingest, maintenance, placement, quality, validation
-from shopkeep.plans import reports, summaries
+from shopkeep.operators import ingest, maintenance, placement, quality, sketches, validation
+from shopkeep.plans import forecast, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
-from shopkeep.sources.schema import STORE_TABLES
 from shopkeep.sources.store import high_water_marks, write_store, write_version
-from shopkeep.sources.tables import customer_names, read_distinct, read_table
+from shopkeep.sources.durable import read_marker, write_marker
+from shopkeep.sources.schema import SCHEMAS, STORE_TABLES
+from shopkeep.sources.tables import customer_names, read_distinct, read_stream, read_table
+from shopkeep.streaming import feeds
 
 
 def _lines(spark, root, *cols):
@@ -393,3 +397,134 @@ def stockout_products(spark: SparkSession, root: str) -> DataFrame:
     return rejected.join(skipped, "product_id", "full").select(
         "product_id", F.coalesce("rejected_requests", F.lit(0)).alias("rejected_requests"),
         F.coalesce("skipped_lines", F.lit(0)).alias("skipped_lines"))
+
+
+def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """All-or-nothing placement that survives being stopped.
+
+    The run folder is named by ``run_id`` (by default, derived from ``root``), so a
+    restarted run finds the rounds already decided, the outcome table and the store
+    version, and redoes only what has no completion marker. A finished run returns its
+    recorded outcomes without placing anything again.
+    """
+    checkpoint_root(spark)
+    key = run_id or hashlib.sha1(f"{root}|{PLACEMENT_TIME.isoformat()}".encode()).hexdigest()[:16]
+    run = f"{checkpoint_root(spark)}/shopkeep/place_orders_resume/{key}"
+    finished = read_marker(spark, f"{run}/_finished")
+    if finished is None:
+        result, tables, _ = _placement(spark, root, "complete", state_dir=run)
+        if read_marker(spark, f"{run}/outcomes_done") is None:
+            result.outcomes.select("request_id", "status", "order_id", "total_amount") \
+                .write.mode("overwrite").parquet(f"{run}/outcomes")
+            write_marker(spark, f"{run}/outcomes_done", {})
+        if read_marker(spark, f"{run}/store/_manifest") is None:
+            write_version(
+                spark, f"{run}/store", base=root, overwrite=True,
+                replaced={"shop_products": placement.stock_after(tables["shop_products"], result.used)},
+                appended={"shop_orders": result.headers,
+                          "shop_order_details": result.lines.select(*tables["shop_order_details"].columns)})
+        write_marker(spark, f"{run}/_finished", {"run_id": key})
+    return spark.read.parquet(f"{run}/outcomes")
+
+
+# Streams --------------------------------------------------------------------------------
+
+def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "daily_revenue_stream")
+    feeds.run_running_aggregate(feeds.daily_revenue(read_stream(spark, root, "shop_orders")), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def units_by_product_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "units_by_product_stream")
+    feeds.run_running_aggregate(feeds.units_by_product(read_stream(spark, root, "shop_order_details")), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def order_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "order_dedupe_stream")
+    feeds.run_order_dedupe(read_stream(spark, root, "shop_orders"), out)
+    return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{out}/result")
+
+
+def late_order_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = new_run_dir(spark, "late_order_window_stream")
+    feeds.run_hourly_revenue(read_stream(spark, root, "shop_orders"), out)
+    return spark.read.parquet(f"{out}/result")
+
+
+def signup_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    out = new_run_dir(spark, "signup_ingest_stream")
+    feeds.run_signup_ingest(read_stream(spark, root, "customer_signups"), read_table(spark, root, "shop_customers"),
+                            out, SIGNUP_TIME)
+    return feeds.signup_outcomes(spark, out)
+
+
+def placement_stream(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    out = new_run_dir(spark, "placement_stream")
+    tables = _store_tables(spark, root)
+    feeds.run_placement(read_stream(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
+                        ingest.max_id(tables["shop_orders"], "order_id"),
+                        ingest.max_id(tables["shop_order_details"], "order_detail_id"), out, PLACEMENT_TIME)
+    return feeds.placement_outcomes(spark, out)
+
+
+# Approximate dashboards and planning ----------------------------------------------------
+
+def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_buyers_per_product(read_table(spark, root, "shop_order_details"),
+                                              read_table(spark, root, "shop_orders"))
+
+
+def approx_daily_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_daily_active_buyers(read_table(spark, root, "shop_orders"))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_order_amount_quantiles(read_table(spark, root, "shop_orders"))
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return sketches.heavy_hitter_products(read_table(spark, root, "shop_order_details"))
+
+
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.product_demand_forecast(_products(spark, root), _lines(spark, root), _orders(spark, root),
+                                            month=dt.date(2025, 7, 1))
+
+
+def end_of_day_close(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly close: validate the store, place the day's requests against the clean
+    store, recompute order totals, apply the removal requests, and write the result as a
+    new store version. Returns the row count of each table of the new version and the
+    placement and removal counts."""
+    checkpoint_root(spark)
+    run = new_run_dir(spark, "end_of_day_close")
+    raw = _store_tables(spark, root)
+    flagged = validation.flag_store(raw)
+    clean = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
+    result = placement.place(
+        read_table(spark, root, "order_requests"), clean["shop_customers"], clean["shop_products"], mode="complete",
+        max_order_id=ingest.max_id(raw["shop_orders"], "order_id"),
+        max_line_id=ingest.max_id(raw["shop_order_details"], "order_detail_id"),
+        now=PLACEMENT_TIME, state_dir=f"{run}/allocation")
+    lines = clean["shop_order_details"].unionByName(result.lines.select(*clean["shop_order_details"].columns))
+    orders = maintenance.recompute_order_totals(clean["shop_orders"].unionByName(result.headers), lines)
+    after = {"shop_customers": clean["shop_customers"],
+             "shop_products": placement.stock_after(clean["shop_products"], result.used),
+             "shop_orders": orders, "shop_order_details": lines}
+    removed = maintenance.cascade_removals(after, read_table(spark, root, "removal_requests")).checkpoint()
+    final = maintenance.without_removed(after, removed)
+    marks = high_water_marks(spark, root, raw)
+    write_store(spark, final, f"{run}/store", high_water=marks,
+                extra={"_quarantine/" + t: flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES})
+    counts = [read_table(spark, f"{run}/store", t).groupBy(F.lit(t).alias("item")).agg(F.count(F.lit(1)).alias("n"))
+              for t in STORE_TABLES]
+    counts.append(result.outcomes.groupBy(F.concat(F.lit("requests_"), F.col("status")).alias("item")).agg(
+        F.count(F.lit(1)).alias("n")))
+    counts.append(removed.groupBy(F.concat(F.lit("removed_"), F.col("table_name")).alias("item")).agg(
+        F.count(F.lit(1)).alias("n")))
+    return reduce(lambda a, b: a.unionByName(b), counts)

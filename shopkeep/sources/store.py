@@ -65,30 +65,33 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
 
 def write_version(spark: SparkSession, root: str, base: str | None = None,
                   replaced: dict[str, DataFrame] | None = None, appended: dict[str, DataFrame] | None = None,
-                  extra: dict[str, DataFrame] | None = None, high_water: dict[str, int] | None = None) -> str:
+                  extra: dict[str, DataFrame] | None = None, high_water: dict[str, int] | None = None,
+                  overwrite: bool = False) -> str:
     """Write a new store version at ``root``.
 
     ``replaced`` tables are written whole; ``appended`` rows are written to a new folder
     added to the base version's folders of that table; other tables keep the base
     version's folders. ``extra`` holds side outputs (quarantine, reports) that are not
-    store tables. The manifest is written last.
+    store tables. The manifest is written last. ``overwrite`` replaces folders left by an
+    interrupted attempt at the same version (the manifest was never written then).
     """
+    mode = "overwrite" if overwrite else "errorifexists"
     root = root.rstrip("/")
     replaced, appended, extra = replaced or {}, appended or {}, extra or {}
     tables: dict[str, list[str]] = {}
     for name in STORE_TABLES:
         if name in replaced:
             path = f"{root}/{name}.parquet"
-            _typed(name, replaced[name]).write.mode("errorifexists").parquet(path)
+            _typed(name, replaced[name]).write.mode(mode).parquet(path)
             tables[name] = [path]
         elif base is not None:
             tables[name] = table_paths(spark, base, name)
         if name in appended:
             path = f"{root}/{name}.appended.parquet"
-            _typed(name, appended[name]).write.mode("errorifexists").parquet(path)
+            _typed(name, appended[name]).write.mode(mode).parquet(path)
             tables.setdefault(name, []).append(path)
     for name, df in extra.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+        df.write.mode(mode).parquet(f"{root}/{name}.parquet")
     recorded = (read_manifest(spark, base) or {}).get("high_water", {}) if base else {}
     marks = dict(recorded)
     for name, mark in (high_water or {}).items():

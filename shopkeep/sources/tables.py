@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopkeep.sources.schema import SCHEMAS
@@ -40,9 +42,13 @@ def customer_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table as a stream of new files under ``root`` whose name is ``<name>.parquet``
-    (or files inside a folder of that name)."""
+    """Read a table as a stream: new files in the folder ``<root>/<name>.parquet``, or,
+    when the table is a single file, new files named ``<name>.parquet`` in ``root``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
