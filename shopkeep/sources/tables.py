@@ -23,13 +23,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, root, name))
 
 
+# Tables whose rows sharing a key are promised to be exact copies: distinct rows are
+# then one row per key, and de-duplicating on the key alone lets Spark prune the columns
+# a job does not use before the shuffle.
+COPIES_SHARE_KEY = {"shop_orders": "order_id", "shop_order_details": "order_detail_id"}
+# Tables whose key is promised unique: every row is already distinct.
+UNIQUE_KEY = {"shop_products", "order_requests", "customer_signups", "removal_requests"}
+
+
 def read_distinct(spark: SparkSession, root: str, name: str, *cols: str) -> DataFrame:
-    """Read a table as distinct rows, after pruning to ``cols`` if given.
+    """Read a table as distinct rows (the feeds deliver some rows twice).
 
-    The raw feeds deliver some rows twice; reports count each distinct row once.
-    Pruning first keeps the de-duplicating shuffle as narrow as the report needs.
+    With ``cols``, distinct rows of those columns. Uses the tables' promises: repeated
+    keys of orders and order lines are exact copies, and products, requests, signups
+    and removals never repeat a key.
     """
     df = read_table(spark, root, name)
+    if not cols and name in UNIQUE_KEY:
+        return df
+    if name in COPIES_SHARE_KEY and (not cols or COPIES_SHARE_KEY[name] in cols):
+        df = df.dropDuplicates([COPIES_SHARE_KEY[name]])
+        return df.select(*cols) if cols else df
     if cols:
         df = df.select(*cols)
     return df.distinct()
