@@ -47,8 +47,9 @@ def order_lines_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_order_history(_orders(spark, root), customer_names(spark, root),
-                                          _lines(spark, root), _products(spark, root), customer_id=1)
+    return reports.customer_order_history(read_table(spark, root, "shop_orders"), customer_names(spark, root),
+                                          read_table(spark, root, "shop_order_details"), _products(spark, root),
+                                          customer_id=1)
 
 
 def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,9 @@ def monthly_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return reports.trailing_revenue_pivot(_lines(spark, root), _orders(spark, root), _products(spark, root),
+    return reports.trailing_revenue_pivot(read_table(spark, root, "shop_order_details"),
+                                          read_table(spark, root, "shop_orders"),
+                                          _products(spark, root),
                                           as_of=dt.date(2025, 2, 15))
 
 
@@ -136,7 +139,7 @@ def product_price_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
-    return summaries.rfm_scores(_orders(spark, root), as_of=dt.datetime(2025, 7, 1))
+    return summaries.rfm_scores(read_table(spark, root, "shop_orders"), as_of=dt.datetime(2025, 7, 1))
 
 
 def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -492,7 +495,8 @@ def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.product_demand_forecast(_products(spark, root), _lines(spark, root), _orders(spark, root),
+    return forecast.product_demand_forecast(_products(spark, root), read_table(spark, root, "shop_order_details"),
+                                            read_table(spark, root, "shop_orders"),
                                             month=dt.date(2025, 7, 1))
 
 

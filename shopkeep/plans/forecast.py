@@ -13,20 +13,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.sources.tables import drop_repeats
+
 
 def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataFrame,
                             month: dt.date = dt.date(2025, 7, 1), history: int = 6) -> DataFrame:
-    """Per product: units forecast for ``month`` and the units to reorder."""
+    """Per product: units forecast for ``month`` and the units to reorder. ``orders`` and
+    ``lines`` may hold repeated deliveries; the date window is applied first."""
     first = dt.date(month.year - (1 if month.month <= history else 0),
                     (month.month - history - 1) % 12 + 1, 1)
-    o = orders.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(month))).select(
-        "order_id", "order_date")
+    o = drop_repeats(orders.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(month)))
+                     .select("order_id", "order_date"), "shop_orders")
     base = month.year * 12 + month.month
     age = F.lit(base) - (F.year("order_date") * 12 + F.month("order_date"))
     weight = (F.lit(history) + 1 - age).cast("double")
     total_weight = history * (history + 1) / 2
+    mine = drop_repeats(lines.select("order_detail_id", "order_id", "product_id", "quantity")
+                        .join(o.select("order_id"), "order_id", "left_semi"), "shop_order_details")
     sold = (
-        lines.select("order_id", "product_id", "quantity").join(o, "order_id")
+        mine.join(o, "order_id")
         .groupBy("product_id")
         .agg((F.sum(weight * F.coalesce(F.col("quantity"), F.lit(0))) / F.lit(total_weight)).alias("units_forecast"),
              F.count_distinct(F.trunc(F.to_date("order_date"), "month")).alias("months_with_sales"))

@@ -49,6 +49,17 @@ def read_distinct(spark: SparkSession, root: str, name: str, *cols: str) -> Data
     return df.distinct()
 
 
+def drop_repeats(df: DataFrame, name: str) -> DataFrame:
+    """Drop repeated deliveries of a table's rows (a DataFrame read, filtered or pruned
+    from table ``name``, still holding its key). Filtering first and de-duplicating
+    after lets the filter reach the scan."""
+    if name in COPIES_SHARE_KEY and COPIES_SHARE_KEY[name] in df.columns:
+        return df.dropDuplicates([COPIES_SHARE_KEY[name]])
+    if name in UNIQUE_KEY:
+        return df
+    return df.distinct()
+
+
 def customer_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (customer_id, name) pairs: a customer delivered twice with two names
     yields two pairs, each joined on its own."""
