@@ -233,9 +233,10 @@ def ingest_customer_signups(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write orders and order lines without exact repeats; return the order lines."""
     out = new_run_dir(spark, "dedupe_replayed_rows")
+    # Rows equal in every column collapse; rows sharing a key but differing elsewhere stay.
     write_version(spark, out, base=root, replaced={
-        "shop_orders": read_distinct(spark, root, "shop_orders"),
-        "shop_order_details": read_distinct(spark, root, "shop_order_details"),
+        "shop_orders": read_table(spark, root, "shop_orders").distinct(),
+        "shop_order_details": read_table(spark, root, "shop_order_details").distinct(),
     })
     return read_table(spark, out, "shop_order_details")
 
