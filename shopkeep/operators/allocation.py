@@ -21,9 +21,9 @@ The serial rule is evaluated in parallel rounds:
 4. When few undecided rows remain (at most ``finish_rows``), they are served exactly in
    one pass in a single task; the bound keeps that task small.
 
-Every round's state, which carries its decisions, is written to ``state_dir`` before
-the round's completion marker, so a stopped run resumes from the last finished round and
-never applies a decision twice.
+Every round's state, which carries its decisions, is written to ``state_dir`` by one
+Spark job whose commit marks the round finished, so a stopped run resumes from the last
+finished round and never applies a decision twice.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from shopkeep.functions.scan import running_sum
 from shopkeep.session import ship_package
-from shopkeep.sources.durable import read_marker, write_marker
+from shopkeep.sources.durable import committed
 
 # Undecided rows served in one single-task pass; above this, rounds continue.
 DEFAULT_FINISH_ROWS = 20_000
@@ -98,20 +98,21 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     rows = rows.select(*keep)
     units_schema = _unit_schema(rows, unit_cols)
 
-    done = read_marker(spark, f"{state_dir}/start/_done")
-    if done is None:
+    start = f"{state_dir}/start"
+    if not committed(spark, start):
         totals = rows.groupBy("product_id").agg(F.sum("q").alias("_total"), F.first("stock").alias("_stock"))
         contested = totals.where(F.col("_total") > F.col("_stock")).select("product_id", F.lit(True).alias("_hot"))
         tagged = rows.join(contested, "product_id", "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
-        unit_hot = tagged.groupBy(*unit_cols).agg(F.max("_hot").alias("_unit_hot"))
-        easy = unit_hot.where(~F.col("_unit_hot")).select(*unit_cols, F.lit(True).alias("accepted"))
-        easy.write.mode("overwrite").parquet(f"{state_dir}/start/decided")
-        state = tagged.where(F.col("_hot")).select(
-            *keep, F.lit("U").alias("_status"), F.lit(0).cast("bigint").alias("_acc"))
-        state.write.mode("overwrite").parquet(f"{state_dir}/start/state")
-        write_marker(spark, f"{state_dir}/start/_done", {"round": 0})
-    decided = [spark.read.schema(units_schema).parquet(f"{state_dir}/start/decided")]
-    state_path = f"{state_dir}/start/state"
+        if not single_row_units:
+            tagged = tagged.withColumn("_unit_hot", F.max("_hot").over(Window.partitionBy(*unit_cols)))
+        else:
+            tagged = tagged.withColumn("_unit_hot", F.col("_hot"))
+        tagged.select(*keep, "_hot", "_unit_hot", F.lit("U").alias("_status"),
+                      F.lit(0).cast("bigint").alias("_acc")).write.mode("overwrite").parquet(start)
+    # Units with no row on a contested product are accepted outright.
+    decided = [spark.read.parquet(start).where(~F.col("_unit_hot")).select(*unit_cols, F.lit(True).alias("accepted"))
+               .distinct()]
+    state_path, state_filter = start, F.col("_hot")
 
     def settled(path: str) -> DataFrame:
         return spark.read.parquet(path).where(F.col("_status") != "U").select(
@@ -119,29 +120,29 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
 
     k = 0
     while True:
-        marker = read_marker(spark, f"{state_dir}/round_{k + 1}/_done")
-        if marker is not None:
+        nxt = f"{state_dir}/round_{k + 1}"
+        if committed(spark, f"{nxt}/decided"):
+            decided.append(spark.read.schema(units_schema).parquet(f"{nxt}/decided"))
+            break
+        if committed(spark, f"{nxt}/state"):
             k += 1
-            if marker.get("final"):
-                decided.append(spark.read.schema(units_schema).parquet(f"{state_dir}/round_{k}/decided"))
-                break
-            state_path = f"{state_dir}/round_{k}/state"
+            state_path, state_filter = f"{nxt}/state", F.lit(True)
             decided.append(settled(state_path))
             continue
         # Rows of units rejected last round leave; rows accepted last round stay one more
         # round so the rows after them learn their demand.
-        state = spark.read.parquet(state_path).where(F.col("_status") != "R")
+        state = spark.read.parquet(state_path).where(state_filter & (F.col("_status") != "R")).select(
+            *keep, "_status", "_acc")
         counts = state.groupBy().agg(F.count(F.when(F.col("_status") == "U", 1)).alias("u"),
                                      F.count(F.lit(1)).alias("n")).first()
         if counts["u"] == 0:
             break
         k += 1
-        out = f"{state_dir}/round_{k}"
+        out = nxt
         if counts["u"] <= finish_rows:
             # Bounded residue: one exact serial pass in a single task.
             served = state.groupBy(F.lit(0).alias("_one")).applyInPandas(_fold(order_cols, unit_cols), units_schema)
             served.write.mode("overwrite").parquet(f"{out}/decided")
-            write_marker(spark, f"{out}/_done", {"round": k, "final": True})
             decided.append(spark.read.schema(units_schema).parquet(f"{out}/decided"))
             break
         sums = {"_inc": F.when(F.col("_status") == "A", F.col("q")), "_pend": F.when(F.col("_status") == "U", F.col("q"))}
@@ -163,8 +164,7 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
         status = F.when(F.col("_rej"), F.lit("R")).when(F.col("_ok"), F.lit("A")).otherwise(F.lit("U"))
         judged = judged.withColumn("_status", status).drop("_rej", "_ok")
         judged.write.mode("overwrite").parquet(f"{out}/state")
-        write_marker(spark, f"{out}/_done", {"round": k})
-        state_path = f"{out}/state"
+        state_path, state_filter = f"{out}/state", F.lit(True)
         decided.append(settled(state_path))
 
     return reduce(lambda a, b: a.unionByName(b), decided)

@@ -1,8 +1,9 @@
 """Small durable records on the shared file system: markers that say a step finished.
 
 A step writes its data first and its marker last, so a reader that finds the marker
-finds the data complete. Markers are one-row JSON folders written through Spark, which
-works on any file system Spark can write to.
+finds the data complete. A folder written by one Spark job is its own marker: the job
+commit writes ``_SUCCESS`` after all the data. Markers that carry a payload are one-row
+JSON folders written through Spark, which works on any file system Spark can write to.
 """
 
 from __future__ import annotations
@@ -24,6 +25,19 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
     spark.createDataFrame([{"payload": json.dumps(payload)}]).coalesce(1).write.mode("overwrite").json(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a folder written by a Spark job was committed (its ``_SUCCESS`` file
+    exists). Resolving the file lists it but runs no job, on any file system."""
+    marker = f"{path.rstrip('/')}/_SUCCESS"
+    if not may_exist(marker):
+        return False
+    try:
+        spark.read.text(marker)
+    except Exception:
+        return False
+    return True
+
+
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """The payload of a marker, or None when it was never written."""
     if not may_exist(path):

@@ -171,3 +171,38 @@ def test_tables_match_serial_loop(spark, data_dir, tmp_path, which, finish_rows)
     # Law: per order, the new lines' subtotals add up to the order's total.
     per_order = dict(res.lines.groupBy("order_id").agg(F.sum("subtotal")).collect())
     assert all(per_order[v["order_id"]] == v["total_amount"] for v in got.values() if v["order_id"] is not None)
+
+
+def test_stopped_allocation_resumes_to_the_same_result(spark, small_root, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from shopkeep.operators.allocation import allocate_in_order
+
+    tables = {t: read_table(spark, small_root, t) for t in ("shop_customers", "shop_products")}
+    reqs = read_table(spark, small_root, "order_requests")
+    checked, lines = placement.validate(reqs, tables["shop_customers"], tables["shop_products"], partial=False)
+    valid = lines.join(checked.where(F.col("reason").isNull()).select("request_id"), "request_id", "left_semi")
+    rows = valid.groupBy("request_id", "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("q"), F.first("stock").cast("bigint").alias("stock"))
+    whole = {r["request_id"]: r["accepted"]
+             for r in allocate_in_order(rows, ["request_id"], ["request_id"], str(tmp_path / "whole"),
+                                        finish_rows=0).collect()}
+
+    run = str(tmp_path / "stopped")
+    original = DataFrameWriter.parquet
+    calls = {"n": 0}
+
+    def failing(self, path, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("stopped")  # an executor or the driver going away mid-run
+        return original(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(RuntimeError):
+        allocate_in_order(rows, ["request_id"], ["request_id"], run, finish_rows=0).collect()
+    monkeypatch.setattr(DataFrameWriter, "parquet", original)
+    resumed = {r["request_id"]: r["accepted"]
+               for r in allocate_in_order(rows, ["request_id"], ["request_id"], run, finish_rows=0).collect()}
+    assert resumed == whole
+    assert sum(whole.values()) > 0 and not all(whole.values())
