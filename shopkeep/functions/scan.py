@@ -22,12 +22,6 @@ from shopkeep.session import checkpoint_root, ship_package
 _PART = "_scan_part"
 
 
-def _num_parts(df: DataFrame, num_parts: int | None) -> int:
-    if num_parts:
-        return int(num_parts)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _ranged(df: DataFrame, sort_cols: Sequence[str], num_parts: int | None) -> DataFrame:
     """Range-partition and sort on ``sort_cols``, tag each row with its partition index,
     and checkpoint the result.
@@ -36,16 +30,13 @@ def _ranged(df: DataFrame, sort_cols: Sequence[str], num_parts: int | None) -> D
     the same input may sample different bounds. Both the local scan and the boundary
     table must see the same partitions, so the partitioned rows are written once to the
     shared checkpoint folder; this also cuts the lineage, so a lost executor recomputes
-    nothing upstream. The explicit partition count keeps adaptive execution from
-    coalescing the partitions.
+    nothing upstream. Without ``num_parts`` adaptive execution sizes the partitions from
+    the data; the index is read in the task that writes the checkpoint, so it always
+    names the partition the checkpoint holds.
     """
     checkpoint_root(df.sparkSession)
-    n = _num_parts(df, num_parts)
-    ranged = (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    parted = df.repartitionByRange(int(num_parts), *sort_cols) if num_parts else df.repartitionByRange(*sort_cols)
+    ranged = parted.sortWithinPartitions(*sort_cols).withColumn(_PART, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 
 

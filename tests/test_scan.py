@@ -60,3 +60,20 @@ def test_neighbors_match_shift(spark):
     assert len(m) == len(rows)
     assert np.allclose(m["prev_v"].astype(float), m["prev_v_e"].astype(float), equal_nan=True)
     assert np.allclose(m["next_o"].astype(float), m["next_o_e"].astype(float), equal_nan=True)
+
+
+def test_scans_with_adaptive_partition_count(spark):
+    rows = _rows(4000, seed=11)
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = running_sum(df, ["k"], ["o"], {"s": F.col("v")}).toPandas()
+        seq = dense_sequence(df, ["o"]).toPandas().sort_values("o")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    p = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values(["k", "o"])
+    p["s"] = p.groupby("k", dropna=False)["v"].cumsum() - p["v"]
+    m = got.merge(p, on="o", suffixes=("", "_e"))
+    assert (m["s"] == m["s_e"]).all() and len(m) == len(rows)
+    assert seq["seq"].tolist() == list(range(1, len(rows) + 1))
