@@ -64,8 +64,3 @@ def month_start(ts: Column) -> Column:
 
 def out_of_stock_message(product_id: Column) -> Column:
     return F.concat(F.lit("Out of Stock for Product ID "), product_id.cast("string"))
-
-
-def decimal_text(c: Column) -> Column:
-    """Plain decimal text of a number (no exponent, decimals as declared)."""
-    return c.cast("string")

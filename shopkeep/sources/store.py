@@ -15,7 +15,6 @@ manifest reads as a store too (the raw extracts).
 
 from __future__ import annotations
 
-import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
