@@ -326,20 +326,26 @@ def _placement(spark: SparkSession, root: str, mode: str, state_dir: str | None
 
 
 def _write_placed_store(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                        result: placement.Placement, out: str) -> None:
+                        result: placement.Placement, out: str, mode: str) -> None:
     """A new store version: headers and priced lines appended to the base version's
-    orders and lines, products rewritten with reduced stock."""
+    orders and lines, products rewritten with reduced stock. Beside it: the notices of
+    partial placement, or the rejection reasons of all-or-nothing placement."""
+    if mode == "partial":
+        side = {"_placement/notices": placement.partial_line_notices(result)}
+    else:
+        side = {"_placement/rejections": placement.order_rejections(result, tables["shop_products"])}
     write_version(
         spark, out, base=root,
         replaced={"shop_products": placement.stock_after(tables["shop_products"], result.used)},
         appended={"shop_orders": result.headers,
                   "shop_order_details": result.lines.select(*tables["shop_order_details"].columns)},
+        extra=side,
     )
 
 
 def _place_and_write(spark: SparkSession, root: str, mode: str, job: str) -> placement.Placement:
     result, tables, run = _placement(spark, root, mode, job=job)
-    _write_placed_store(spark, root, tables, result, f"{run}/store")
+    _write_placed_store(spark, root, tables, result, f"{run}/store", mode)
     return result
 
 

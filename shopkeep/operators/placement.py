@@ -213,3 +213,121 @@ def stock_after(products: DataFrame, used: DataFrame) -> DataFrame:
     """Products' stock after taking the placed quantities (NULL stock stays NULL)."""
     return products.join(used, "product_id", "left").withColumn(
         "stock", (F.col("stock") - F.coalesce(F.col("used"), F.lit(0))).cast("int")).select(*products.columns)
+
+
+# DuckDB statements of the placement results, written as plain serial recursions: one
+# over requests in request_id order carrying the stock of every product as a map
+# (all-or-nothing), one over each product's lines in (request_id, line) order carrying
+# the stock left (partial). They state the same rules as ``place`` independently.
+_VALIDATION_SQL = """
+prod AS (SELECT product_id, price, stock FROM shop_products),
+cust AS (SELECT DISTINCT customer_id FROM shop_customers WHERE customer_id IS NOT NULL),
+lines AS (
+  SELECT r.request_id, CAST(i AS INT) AS line_no, r.product_ids[i] AS product_id,
+         CASE WHEN i <= len(r.quantities) THEN r.quantities[i] END AS quantity
+  FROM (SELECT *, generate_subscripts(product_ids, 1) AS i FROM order_requests) r),
+judged AS (
+  SELECT l.*, p.price, p.stock, p.price * l.quantity AS amount,
+         CASE WHEN l.quantity IS NULL THEN 'missing_quantity'
+              WHEN l.product_id IS NULL OR p.product_id IS NULL OR p.price IS NULL OR p.stock IS NULL THEN 'unknown_product'
+              WHEN l.quantity < 0 THEN 'negative_quantity' END AS line_reason
+  FROM lines l LEFT JOIN prod p ON p.product_id = l.product_id),
+per_request AS (
+  SELECT request_id,
+         (MIN({{'l': line_no, 'r': line_reason, 'p': product_id}}) FILTER (WHERE line_reason IS NOT NULL)).r AS bad_reason,
+         (MIN({{'l': line_no, 'r': line_reason, 'p': product_id}}) FILTER (WHERE line_reason IS NOT NULL)).l AS bad_line_no,
+         (MIN({{'l': line_no, 'r': line_reason, 'p': product_id}}) FILTER (WHERE line_reason IS NOT NULL)).p AS bad_product_id,
+         COALESCE(bool_or(abs(amount) > 99999999.99) FILTER (WHERE {counted}), false)
+           OR COALESCE(abs(SUM(amount) FILTER (WHERE {counted})) > 99999999.99, false) AS overflow
+  FROM judged GROUP BY request_id),
+req AS (
+  SELECT r.request_id, b.bad_line_no, b.bad_product_id,
+         CASE WHEN c.customer_id IS NULL THEN 'unknown_customer'
+              WHEN r.product_ids IS NULL OR len(r.product_ids) = 0 THEN 'empty_order'
+              WHEN b.bad_reason IS NOT NULL THEN b.bad_reason
+              WHEN b.overflow THEN 'amount_overflow' END AS reason
+  FROM order_requests r LEFT JOIN cust c ON c.customer_id = r.customer_id
+  LEFT JOIN per_request b ON b.request_id = r.request_id),
+valid_lines AS (SELECT j.* FROM judged j JOIN req USING (request_id) WHERE req.reason IS NULL)
+"""
+
+_COMPLETE_STEPS_SQL = "WITH RECURSIVE " + _VALIDATION_SQL.format(counted="true") + """,
+need AS (SELECT request_id, product_id, CAST(SUM(quantity) AS BIGINT) AS q FROM valid_lines GROUP BY 1, 2),
+vr AS (SELECT request_id, row_number() OVER (ORDER BY request_id) AS rn,
+              list({'p': product_id, 'q': q}) AS needs FROM need GROUP BY request_id),
+step(rn, stock, ok, before) AS (
+  SELECT CAST(0 AS BIGINT), (SELECT map_from_entries(list({'k': product_id, 'v': CAST(stock AS BIGINT)}))
+                             FROM prod WHERE stock IS NOT NULL), CAST(NULL AS BOOLEAN),
+         CAST(NULL AS MAP(BIGINT, BIGINT))
+  UNION ALL
+  SELECT v.rn,
+         CASE WHEN list_bool_and(list_transform(v.needs, lambda x: x.q <= s.stock[x.p]))
+              THEN map_concat(s.stock, map_from_entries(list_transform(v.needs, lambda x: {'k': x.p, 'v': CAST(s.stock[x.p] - x.q AS BIGINT)})))
+              ELSE s.stock END,
+         list_bool_and(list_transform(v.needs, lambda x: x.q <= s.stock[x.p])),
+         s.stock
+  FROM step s JOIN vr v ON v.rn = s.rn + 1)
+"""
+
+PLACE_ORDERS_COMPLETE_SQL = _COMPLETE_STEPS_SQL + """,
+placed AS (SELECT v.request_id FROM step s JOIN vr v ON v.rn = s.rn WHERE s.ok),
+totals AS (SELECT request_id, SUM(amount) AS total FROM valid_lines GROUP BY 1)
+SELECT r.request_id,
+       CASE WHEN p.request_id IS NOT NULL THEN 'placed' ELSE 'rejected' END AS status,
+       CASE WHEN p.request_id IS NOT NULL THEN (SELECT MAX(order_id) FROM shop_orders)
+            + row_number() OVER (PARTITION BY p.request_id IS NOT NULL ORDER BY r.request_id) END AS order_id,
+       CASE WHEN p.request_id IS NOT NULL THEN CAST(t.total AS DECIMAL(10,2)) END AS total_amount
+FROM order_requests r LEFT JOIN placed p ON p.request_id = r.request_id LEFT JOIN totals t ON t.request_id = r.request_id
+"""
+
+PLACE_ORDERS_BASIC_SQL = f"""
+SELECT c.*, CASE WHEN c.status = 'rejected' AND q.reason IS NULL THEN '{INSUFFICIENT}' END AS message
+FROM ({PLACE_ORDERS_COMPLETE_SQL}) c
+JOIN ({"WITH " + _VALIDATION_SQL.format(counted="true") + " SELECT request_id, reason FROM req"}) q USING (request_id)
+"""
+
+ORDER_REJECTIONS_SQL = _COMPLETE_STEPS_SQL + """,
+cum AS (SELECT request_id, line_no, product_id,
+               SUM(quantity) OVER (PARTITION BY request_id, product_id ORDER BY line_no) AS used FROM valid_lines),
+short AS (
+  SELECT c.request_id, (MIN({'l': c.line_no, 'p': c.product_id})).l AS line_no,
+         (MIN({'l': c.line_no, 'p': c.product_id})).p AS product_id
+  FROM cum c JOIN vr v ON v.request_id = c.request_id JOIN step s ON s.rn = v.rn
+  WHERE NOT s.ok AND c.used > s.before[c.product_id]
+  GROUP BY c.request_id)
+SELECT request_id,
+       CASE WHEN reason IN ('missing_quantity', 'unknown_product', 'negative_quantity') THEN bad_line_no END AS line_no,
+       CASE WHEN reason IN ('missing_quantity', 'unknown_product', 'negative_quantity') THEN bad_product_id END AS product_id,
+       reason, CAST(NULL AS VARCHAR) AS message
+FROM req WHERE reason IS NOT NULL
+UNION ALL
+SELECT request_id, line_no, product_id, 'out_of_stock', 'Out of Stock for Product ID ' || CAST(product_id AS VARCHAR)
+FROM short
+"""
+
+PLACE_ORDERS_PARTIAL_SQL = "WITH RECURSIVE " + _VALIDATION_SQL.format(counted="quantity <= stock") + """,
+pl AS (SELECT request_id, line_no, product_id, quantity, stock, amount,
+              row_number() OVER (PARTITION BY product_id ORDER BY request_id, line_no) AS k FROM valid_lines),
+walk(product_id, k, rem, filled) AS (
+  SELECT product_id, k, CASE WHEN quantity <= stock THEN stock - quantity ELSE stock END, quantity <= stock
+  FROM pl WHERE k = 1
+  UNION ALL
+  SELECT w.product_id, p.k, CASE WHEN p.quantity <= w.rem THEN w.rem - p.quantity ELSE w.rem END, p.quantity <= w.rem
+  FROM walk w JOIN pl p ON p.product_id = w.product_id AND p.k = w.k + 1),
+outcome AS (
+  SELECT pl.request_id, CAST(COUNT(*) FILTER (WHERE w.filled) AS INT) AS lines_filled,
+         CAST(COUNT(*) FILTER (WHERE NOT w.filled) AS INT) AS lines_skipped,
+         SUM(pl.amount) FILTER (WHERE w.filled) AS total
+  FROM pl JOIN walk w ON w.product_id = pl.product_id AND w.k = pl.k GROUP BY pl.request_id),
+st AS (
+  SELECT r.request_id, COALESCE(o.lines_filled, 0) AS lines_filled, COALESCE(o.lines_skipped, 0) AS lines_skipped, o.total,
+         CASE WHEN COALESCE(o.lines_filled, 0) = 0 THEN 'rejected' WHEN o.lines_skipped = 0 THEN 'placed'
+              ELSE 'partial' END AS status
+  FROM order_requests r LEFT JOIN outcome o ON o.request_id = r.request_id)
+SELECT request_id, status,
+       CASE WHEN status <> 'rejected' THEN (SELECT MAX(order_id) FROM shop_orders)
+            + row_number() OVER (PARTITION BY status <> 'rejected' ORDER BY request_id) END AS order_id,
+       CASE WHEN status <> 'rejected' THEN CAST(total AS DECIMAL(10,2)) END AS total_amount,
+       lines_filled, lines_skipped
+FROM st
+"""
