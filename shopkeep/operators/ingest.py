@@ -81,3 +81,31 @@ def ingest_signups(signups: DataFrame, customers: DataFrame, now: dt.datetime) -
             F.lit(now).cast("timestamp_ntz").alias("registration_date"))
     )
     return outcomes, new_customers
+
+
+ASSIGN_SERIAL_IDS_SQL = """
+SELECT signup_seq, (SELECT MAX(customer_id) FROM shop_customers) + row_number() OVER (ORDER BY signup_seq) AS customer_id
+FROM customer_signups
+"""
+
+INGEST_CUSTOMER_SIGNUPS_SQL = r"""
+WITH s AS (
+  SELECT *, CASE WHEN name IS NULL OR email IS NULL THEN 'not_null'
+                 WHEN length(rtrim(name, ' ')) > 100 OR length(rtrim(email, ' ')) > 100
+                      OR COALESCE(length(rtrim(phone, ' ')) > 15, false) THEN 'type_bounds'
+                 WHEN phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{10,15}') THEN 'phone_format'
+                 WHEN NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}') THEN 'email_format'
+            END AS r
+  FROM customer_signups),
+c AS (SELECT signup_seq, email, row_number() OVER (PARTITION BY email ORDER BY signup_seq) AS k FROM s WHERE r IS NULL),
+j AS (
+  SELECT s.signup_seq,
+         COALESCE(s.r, CASE WHEN c.k > 1 OR c.email IN (SELECT email FROM shop_customers WHERE email IS NOT NULL)
+                            THEN 'unique' END) AS reason
+  FROM s LEFT JOIN c ON c.signup_seq = s.signup_seq)
+SELECT signup_seq, CASE WHEN reason IS NULL THEN 'inserted' ELSE 'rejected' END AS status,
+       CASE WHEN reason IS NULL THEN (SELECT MAX(customer_id) FROM shop_customers)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY signup_seq) END AS customer_id,
+       reason
+FROM j
+"""

@@ -305,7 +305,7 @@ SELECT request_id, line_no, product_id, 'out_of_stock', 'Out of Stock for Produc
 FROM short
 """
 
-PLACE_ORDERS_PARTIAL_SQL = "WITH RECURSIVE " + _VALIDATION_SQL.format(counted="quantity <= stock") + """,
+_PARTIAL_STEPS_SQL = "WITH RECURSIVE " + _VALIDATION_SQL.format(counted="quantity <= stock") + """,
 pl AS (SELECT request_id, line_no, product_id, quantity, stock, amount,
               row_number() OVER (PARTITION BY product_id ORDER BY request_id, line_no) AS k FROM valid_lines),
 walk(product_id, k, rem, filled) AS (
@@ -323,11 +323,55 @@ st AS (
   SELECT r.request_id, COALESCE(o.lines_filled, 0) AS lines_filled, COALESCE(o.lines_skipped, 0) AS lines_skipped, o.total,
          CASE WHEN COALESCE(o.lines_filled, 0) = 0 THEN 'rejected' WHEN o.lines_skipped = 0 THEN 'placed'
               ELSE 'partial' END AS status
-  FROM order_requests r LEFT JOIN outcome o ON o.request_id = r.request_id)
-SELECT request_id, status,
-       CASE WHEN status <> 'rejected' THEN (SELECT MAX(order_id) FROM shop_orders)
-            + row_number() OVER (PARTITION BY status <> 'rejected' ORDER BY request_id) END AS order_id,
+  FROM order_requests r LEFT JOIN outcome o ON o.request_id = r.request_id),
+numbered AS (
+  SELECT st.*, CASE WHEN status <> 'rejected' THEN (SELECT MAX(order_id) FROM shop_orders)
+               + row_number() OVER (PARTITION BY status <> 'rejected' ORDER BY request_id) END AS order_id
+  FROM st)"""
+
+PLACE_ORDERS_PARTIAL_SQL = _PARTIAL_STEPS_SQL + """
+SELECT request_id, status, order_id,
        CASE WHEN status <> 'rejected' THEN CAST(total AS DECIMAL(10,2)) END AS total_amount,
        lines_filled, lines_skipped
-FROM st
+FROM numbered
+"""
+
+PARTIAL_LINE_NOTICES_SQL = _PARTIAL_STEPS_SQL + """
+SELECT pl.request_id, pl.line_no, pl.product_id, 'out_of_stock' AS reason,
+       'Out of Stock for Product ID ' || CAST(pl.product_id AS VARCHAR) AS message
+FROM pl JOIN walk w ON w.product_id = pl.product_id AND w.k = pl.k
+WHERE NOT w.filled
+UNION ALL
+SELECT n.request_id, CAST(NULL AS INT), CAST(NULL AS BIGINT), COALESCE(q.reason, 'no_line_filled'),
+       CASE WHEN q.reason IS NULL THEN 'Order cancelled due to stock issues' END
+FROM numbered n JOIN req q ON q.request_id = n.request_id
+WHERE n.status = 'rejected'
+"""
+
+PLACED_ORDER_LINES_SQL = _PARTIAL_STEPS_SQL + """
+SELECT (SELECT MAX(order_detail_id) FROM shop_order_details)
+         + row_number() OVER (ORDER BY pl.request_id, pl.line_no) AS order_detail_id,
+       n.order_id, pl.product_id, pl.quantity, CAST(pl.amount AS DECIMAL(10,2)) AS subtotal
+FROM pl JOIN walk w ON w.product_id = pl.product_id AND w.k = pl.k
+JOIN numbered n ON n.request_id = pl.request_id
+WHERE w.filled
+"""
+
+STOCK_AFTER_PLACEMENT_SQL = f"""
+SELECT p.product_id, p.stock AS stock_before, CAST(c.after AS INT) AS stock_after_complete,
+       CAST(COALESCE(w.after, p.stock) AS INT) AS stock_after_partial
+FROM shop_products p
+LEFT JOIN ({_COMPLETE_STEPS_SQL}
+           SELECT unnest(map_keys(stock)) AS product_id, unnest(map_values(stock)) AS after
+           FROM step WHERE rn = (SELECT MAX(rn) FROM step)) c ON c.product_id = p.product_id
+LEFT JOIN ({_PARTIAL_STEPS_SQL}
+           SELECT product_id, arg_max(rem, k) AS after FROM walk GROUP BY product_id) w ON w.product_id = p.product_id
+"""
+
+STOCKOUT_PRODUCTS_SQL = f"""
+SELECT COALESCE(r.product_id, s.product_id) AS product_id, COALESCE(r.n, 0) AS rejected_requests,
+       COALESCE(s.n, 0) AS skipped_lines
+FROM (SELECT product_id, COUNT(*) AS n FROM ({ORDER_REJECTIONS_SQL}) WHERE reason = 'out_of_stock' GROUP BY 1) r
+FULL JOIN (SELECT product_id, COUNT(*) AS n FROM ({PARTIAL_LINE_NOTICES_SQL}) WHERE reason = 'out_of_stock' GROUP BY 1) s
+  ON r.product_id = s.product_id
 """

@@ -160,3 +160,18 @@ def run_placement(requests: DataFrame, customers: DataFrame, products: DataFrame
 
 def placement_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(*_batches(spark, out, "outcomes", _done_batches(spark, out)))
+
+
+# DuckDB statements of what the streams hold once the whole input has arrived.
+DAILY_REVENUE_STREAM_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day, COUNT(*) AS n_orders,
+       CAST(SUM(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+UNITS_BY_PRODUCT_STREAM_SQL = """
+SELECT product_id, COUNT(*) AS n_lines, CAST(SUM(quantity) AS BIGINT) AS units
+FROM (SELECT DISTINCT * FROM shop_order_details) WHERE product_id IS NOT NULL GROUP BY 1
+"""
+
+ORDER_DEDUPE_STREAM_SQL = "SELECT DISTINCT * FROM shop_orders"
