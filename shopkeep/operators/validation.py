@@ -101,3 +101,51 @@ def load_counts(raw: dict[str, DataFrame], flagged: dict[str, DataFrame]) -> Dat
             (F.col("rows_read") - F.col("_distinct")).alias("duplicates_dropped"),
             "rows_quarantined", (F.col("_distinct") - F.col("rows_quarantined")).alias("rows_kept")))
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+LOAD_VALIDATED_STORE_SQL = r"""
+WITH c AS (SELECT DISTINCT * FROM shop_customers),
+shared AS (SELECT email FROM (SELECT DISTINCT customer_id, email FROM c WHERE email IS NOT NULL)
+           GROUP BY email HAVING COUNT(*) >= 2),
+cq AS (
+  SELECT c.*, (customer_id IS NULL
+      OR customer_id IN (SELECT customer_id FROM c GROUP BY 1 HAVING COUNT(*) > 1)
+      OR name IS NULL OR email IS NULL
+      OR (phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{10,15}'))
+      OR NOT regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}')
+      OR length(rtrim(name, ' ')) > 100 OR length(rtrim(email, ' ')) > 100
+      OR COALESCE(length(rtrim(phone, ' ')) > 15, false)
+      OR email IN (SELECT email FROM shared)) AS bad
+  FROM c),
+p AS (SELECT DISTINCT * FROM shop_products),
+pq AS (
+  SELECT p.*, (product_id IS NULL
+      OR product_id IN (SELECT product_id FROM p GROUP BY 1 HAVING COUNT(*) > 1)
+      OR product_name IS NULL OR price IS NULL OR stock IS NULL OR price < 0 OR stock < 0
+      OR length(rtrim(product_name, ' ')) > 100 OR COALESCE(length(rtrim(category, ' ')) > 50, false)) AS bad
+  FROM p),
+o AS (SELECT DISTINCT * FROM shop_orders),
+oq AS (
+  SELECT o.*, (order_id IS NULL
+      OR order_id IN (SELECT order_id FROM o GROUP BY 1 HAVING COUNT(*) > 1)
+      OR customer_id IS NULL
+      OR customer_id NOT IN (SELECT customer_id FROM cq WHERE NOT bad)) AS bad
+  FROM o),
+l AS (SELECT DISTINCT * FROM shop_order_details),
+lq AS (
+  SELECT l.*, (order_detail_id IS NULL
+      OR order_detail_id IN (SELECT order_detail_id FROM l GROUP BY 1 HAVING COUNT(*) > 1)
+      OR order_id IS NULL OR product_id IS NULL OR quantity IS NULL
+      OR order_id NOT IN (SELECT order_id FROM oq WHERE NOT bad)
+      OR product_id NOT IN (SELECT product_id FROM pq WHERE NOT bad)) AS bad
+  FROM l),
+counts AS (
+  SELECT 'shop_customers' AS table_name, (SELECT COUNT(*) FROM shop_customers) AS rows_read,
+         COUNT(*) AS n_distinct, COUNT(*) FILTER (WHERE bad) AS rows_quarantined FROM cq
+  UNION ALL SELECT 'shop_products', (SELECT COUNT(*) FROM shop_products), COUNT(*), COUNT(*) FILTER (WHERE bad) FROM pq
+  UNION ALL SELECT 'shop_orders', (SELECT COUNT(*) FROM shop_orders), COUNT(*), COUNT(*) FILTER (WHERE bad) FROM oq
+  UNION ALL SELECT 'shop_order_details', (SELECT COUNT(*) FROM shop_order_details), COUNT(*), COUNT(*) FILTER (WHERE bad) FROM lq)
+SELECT table_name, rows_read, rows_read - n_distinct AS duplicates_dropped, rows_quarantined,
+       n_distinct - rows_quarantined AS rows_kept
+FROM counts
+"""
