@@ -8,6 +8,8 @@ that name their NULL placement.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,14 @@ def request_lines(requests: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A timestamp-without-zone literal. Built from its text, so neither the Python
+    process's zone nor the session's zone shifts it."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(ts: Column) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")

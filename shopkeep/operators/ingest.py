@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.functions.exprs import ntz
 from shopkeep.functions.scan import dense_sequence
 from shopkeep.operators.quality import email_ok, over_limit, phone_ok
 
@@ -78,7 +79,7 @@ def ingest_signups(signups: DataFrame, customers: DataFrame, now: dt.datetime) -
     new_customers = (
         judged.join(inserted, "signup_seq").select(
             "customer_id", "name", "email", "address", "phone",
-            F.lit(now).cast("timestamp_ntz").alias("registration_date"))
+            ntz(now).alias("registration_date"))
     )
     return outcomes, new_customers
 

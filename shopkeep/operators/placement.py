@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopkeep.functions.exprs import money_fits, out_of_stock_message, request_lines, to_money
+from shopkeep.functions.exprs import money_fits, ntz, out_of_stock_message, request_lines, to_money
 from shopkeep.functions.scan import dense_sequence, running_sum
 from shopkeep.operators.allocation import allocate_in_order
 from shopkeep.sources.schema import MONEY
@@ -155,7 +155,7 @@ def place(requests: DataFrame, customers: DataFrame, products: DataFrame, *, mod
         "order_detail_id", "order_id", "product_id", "quantity", F.col("amount").cast(MONEY).alias("subtotal"),
         "request_id", "line_no")
     headers = outcomes.where(F.col("status") != "rejected").select(
-        "order_id", "customer_id", F.lit(now).cast("timestamp_ntz").alias("order_date"), "total_amount")
+        "order_id", "customer_id", ntz(now).alias("order_date"), "total_amount")
     used = filled.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("used"))
     return Placement(outcomes.drop("customer_id"), new_lines, headers, used, checked, judged)
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.functions.exprs import ntz
 from shopkeep.sources.tables import drop_repeats
 
 
@@ -22,7 +23,7 @@ def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataF
     ``lines`` may hold repeated deliveries; the date window is applied first."""
     first = dt.date(month.year - (1 if month.month <= history else 0),
                     (month.month - history - 1) % 12 + 1, 1)
-    o = drop_repeats(orders.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(month)))
+    o = drop_repeats(orders.where((F.col("order_date") >= ntz(first)) & (F.col("order_date") < ntz(month)))
                      .select("order_id", "order_date"), "shop_orders")
     base = month.year * 12 + month.month
     age = F.lit(base) - (F.year("order_date") * 12 + F.month("order_date"))
