@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopkeep.functions.exprs import ntz
 from shopkeep.operators import ingest, placement
 from shopkeep.sources.durable import read_marker, write_marker
 from shopkeep.sources.schema import MONEY_SUM
@@ -72,17 +73,31 @@ def run_order_dedupe(orders: DataFrame, out: str) -> None:
         f"{out}/_checkpoint")
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _as_instant(ntz_col: F.Column) -> F.Column:
+    """The wall-clock time of a timestamp without zone read as UTC, as a timestamp:
+    event-time watermarks need that type. Zone-free both ways, so the session's zone
+    never shifts an hour."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(_EPOCH), ntz_col))
+
+
+def _as_wall_clock(instant: F.Column) -> F.Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz(_EPOCH))
+
+
 def hourly_revenue_with_lateness(orders: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Hourly order count and revenue. Orders more than ``lateness`` behind the latest
     order date seen are dropped, which lets Spark close hours and free their state."""
     watermarked = orders.where(F.col("order_date").isNotNull()).withColumn(
-        "_ts", F.col("order_date").cast("timestamp")).withWatermark("_ts", lateness)
+        "_ts", _as_instant(F.col("order_date"))).withWatermark("_ts", lateness)
     unique = watermarked.dropDuplicatesWithinWatermark(["order_id"])
     return (
         unique.groupBy(F.window("_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_orders", "revenue")
+        .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
+                _as_wall_clock(F.col("w.end")).alias("window_end"), "n_orders", "revenue")
     )
 
 
