@@ -14,15 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins from runtime sizes
+# Settings the jobs are tuned for: adaptive execution re-plans joins from runtime sizes
 # (broadcasting only sides measured below the threshold) and splits skewed join
-# partitions; the session clock is UTC so date functions never shift stored values.
+# partitions; streams keep their state (seen order ids, running totals) in RocksDB, off
+# the JVM heap, with changelog checkpoints. Results do not depend on the session zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
