@@ -41,6 +41,13 @@ def read_distinct(spark: SparkSession, root: str, name: str, *cols: str) -> Data
     df = read_table(spark, root, name)
     if not cols and name in UNIQUE_KEY:
         return df
+    if name == "shop_order_details" and (not cols or {"order_id", "order_detail_id"} <= set(cols)):
+        # Copies share order_detail_id and so also order_id. Clustering the
+        # de-duplication by order_id leaves the lines hash-partitioned by order, which the
+        # usual next step (a join or a sum per order) reuses instead of shuffling the
+        # largest table a second time.
+        df = df.repartition("order_id").dropDuplicates(["order_id", "order_detail_id"])
+        return df.select(*cols) if cols else df
     if name in COPIES_SHARE_KEY and (not cols or COPIES_SHARE_KEY[name] in cols):
         df = df.dropDuplicates([COPIES_SHARE_KEY[name]])
         return df.select(*cols) if cols else df
