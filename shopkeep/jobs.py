@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.exprs import request_lines
 from shopkeep.operators import ingest, maintenance, placement, quality, sketches, validation
-from shopkeep.plans import forecast, reports, summaries
+from shopkeep.plans import close, forecast, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
 from shopkeep.sources.store import high_water_marks, write_store, write_version
 from shopkeep.sources.durable import read_marker, write_marker
@@ -508,34 +508,6 @@ def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def end_of_day_close(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly close: validate the store, place the day's requests against the clean
-    store, recompute order totals, apply the removal requests, and write the result as a
-    new store version. Returns the row count of each table of the new version and the
-    placement and removal counts."""
+    """Nightly close into a fresh run folder; see ``shopkeep.plans.close``."""
     checkpoint_root(spark)
-    run = new_run_dir(spark, "end_of_day_close")
-    raw = _store_tables(spark, root)
-    flagged = validation.flag_store(raw)
-    clean = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
-    result = placement.place(
-        read_table(spark, root, "order_requests"), clean["shop_customers"], clean["shop_products"], mode="complete",
-        max_order_id=ingest.max_id(raw["shop_orders"], "order_id"),
-        max_line_id=ingest.max_id(raw["shop_order_details"], "order_detail_id"),
-        now=PLACEMENT_TIME, state_dir=f"{run}/allocation")
-    lines = clean["shop_order_details"].unionByName(result.lines.select(*clean["shop_order_details"].columns))
-    orders = maintenance.recompute_order_totals(clean["shop_orders"].unionByName(result.headers), lines)
-    after = {"shop_customers": clean["shop_customers"],
-             "shop_products": placement.stock_after(clean["shop_products"], result.used),
-             "shop_orders": orders, "shop_order_details": lines}
-    removed = maintenance.cascade_removals(after, read_table(spark, root, "removal_requests")).checkpoint()
-    final = maintenance.without_removed(after, removed)
-    marks = high_water_marks(spark, root, raw)
-    write_store(spark, final, f"{run}/store", high_water=marks,
-                extra={"_quarantine/" + t: flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES})
-    counts = [read_table(spark, f"{run}/store", t).groupBy(F.lit(t).alias("item")).agg(F.count(F.lit(1)).alias("n"))
-              for t in STORE_TABLES]
-    counts.append(result.outcomes.groupBy(F.concat(F.lit("requests_"), F.col("status")).alias("item")).agg(
-        F.count(F.lit(1)).alias("n")))
-    counts.append(removed.groupBy(F.concat(F.lit("removed_"), F.col("table_name")).alias("item")).agg(
-        F.count(F.lit(1)).alias("n")))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    return close.close_day(spark, root, new_run_dir(spark, "end_of_day_close"), PLACEMENT_TIME)

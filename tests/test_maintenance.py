@@ -88,3 +88,32 @@ def test_guarded_decrement(spark):
     reqs = requests(spark, [(1, 1, [3], [30])])
     got = {r["product_id"]: (r["applied"], r["new_stock"]) for r in maintenance.guarded_stock_decrement(t["shop_products"], reqs).collect()}
     assert got == {3: (True, 0)}
+
+
+def test_end_of_day_close_writes_a_consistent_store(spark, small_root, tmp_path):
+    import datetime as dt
+
+    from shopkeep.operators import quality
+    from shopkeep.plans.close import close_day
+    from shopkeep.sources.store import read_manifest
+
+    out = str(tmp_path / "close")
+    counts = dict(close_day(spark, small_root, out, dt.datetime(2025, 8, 1)).collect())
+    store = f"{out}/store"
+    tables = {t: read_table(spark, store, t) for t in ("shop_customers", "shop_products", "shop_orders", "shop_order_details")}
+    assert counts["shop_orders"] == tables["shop_orders"].count()
+    assert counts.get("requests_placed", 0) > 0
+    # The clean, closed store has no orphans, no repeated keys and no missing required values.
+    assert quality.check_foreign_key(tables).count() == 0
+    assert quality.check_primary_key(tables).count() == 0
+    assert quality.check_not_null(tables).count() == 0
+    # Totals were recomputed from the lines.
+    mismatched = quality.reconcile_amounts(tables["shop_products"], tables["shop_orders"], tables["shop_order_details"]) \
+        .where(F.col("rule") == "total_mismatch").where(F.col("expected").isNotNull())
+    assert mismatched.count() == 0
+    # Removal targets are gone, and the highest ids of the input are kept.
+    removals = read_table(spark, small_root, "removal_requests")
+    gone = removals.where(F.col("entity") == "customer").select(F.col("entity_id").alias("customer_id"))
+    assert tables["shop_customers"].join(gone, "customer_id").count() == 0
+    marks = read_manifest(spark, store)["high_water"]
+    assert marks["shop_orders"] >= read_table(spark, small_root, "shop_orders").agg(F.max("order_id")).first()[0]
