@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopkeep.operators.quality import email_ok, over_limit, phone_ok, shared_emails
@@ -24,18 +24,19 @@ def _rules(*pairs: tuple[str, Column]) -> Column:
     return F.array_distinct(F.filter(arr, lambda x: x.isNotNull()))
 
 
-def _duplicate_keys(distinct_rows: DataFrame, key: str) -> DataFrame:
-    """Keys held by more than one distinct row."""
-    return (
-        distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .where((F.col("_n") > 1) & F.col(key).isNotNull()).select(F.col(key), F.lit(True).alias("_dup_key"))
-    )
-
+def _with_key_rule(raw: DataFrame, table: str) -> DataFrame:
+    """Distinct rows of ``raw`` with ``_key_bad``: the key is NULL or held by another
+    distinct row.
 
-def _with_key_rule(distinct_rows: DataFrame, table: str) -> DataFrame:
+    Hash-partitioning by the key once serves both steps: whole-row de-duplication only
+    needs equal rows together, which rows with equal keys already are, and the count
+    per key is then a window over partitions that are already in place. Keys are nearly
+    unique, so no window partition is large.
+    """
     key = KEYS[table]
-    return distinct_rows.join(_duplicate_keys(distinct_rows, key), key, "left").withColumn(
-        "_key_bad", F.col(key).isNull() | F.coalesce(F.col("_dup_key"), F.lit(False))).drop("_dup_key")
+    distinct_rows = raw.repartition(key).distinct()
+    held = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return distinct_rows.withColumn("_key_bad", F.col(key).isNull() | (held > 1))
 
 
 def _row_rules(table: str) -> list[tuple[str, Column]]:
@@ -59,24 +60,24 @@ def flag_store(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Each flagged table is checkpointed, since it feeds its children's parent checks,
     the kept and quarantined outputs and the counts."""
     out: dict[str, DataFrame] = {}
-    cust = _with_key_rule(raw["shop_customers"].distinct(), "shop_customers")
+    cust = _with_key_rule(raw["shop_customers"], "shop_customers")
     emails = shared_emails(cust).select("email").distinct().withColumn("_shared", F.lit(True))
     cust = cust.join(emails, "email", "left")
     cust_rules = _row_rules("shop_customers") + [("unique", F.coalesce(F.col("_shared"), F.lit(False)))]
     out["shop_customers"] = cust.select(*raw["shop_customers"].columns, _rules(*cust_rules).alias("rules")).checkpoint()
 
-    prod = _with_key_rule(raw["shop_products"].distinct(), "shop_products")
+    prod = _with_key_rule(raw["shop_products"], "shop_products")
     out["shop_products"] = prod.select(*raw["shop_products"].columns,
                                        _rules(*_row_rules("shop_products")).alias("rules")).checkpoint()
 
-    orders = _with_key_rule(raw["shop_orders"].distinct(), "shop_orders")
+    orders = _with_key_rule(raw["shop_orders"], "shop_orders")
     orders = orders.join(_kept_keys(out["shop_customers"], "customer_id", "_cust"),
                          F.col("customer_id") == F.col("_cust"), "left")
     order_rules = _row_rules("shop_orders") + [
         ("foreign_key", F.col("customer_id").isNotNull() & F.col("_cust_ok").isNull())]
     out["shop_orders"] = orders.select(*raw["shop_orders"].columns, _rules(*order_rules).alias("rules")).checkpoint()
 
-    lines = _with_key_rule(raw["shop_order_details"].distinct(), "shop_order_details")
+    lines = _with_key_rule(raw["shop_order_details"], "shop_order_details")
     lines = (
         lines.join(_kept_keys(out["shop_orders"], "order_id", "_ord"), F.col("order_id") == F.col("_ord"), "left")
         .join(_kept_keys(out["shop_products"], "product_id", "_prd"), F.col("product_id") == F.col("_prd"), "left")
