@@ -6,6 +6,8 @@ import random
 
 import numpy as np
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopkeep.functions.scan import dense_sequence, neighbors, running_sum
@@ -77,3 +79,17 @@ def test_scans_with_adaptive_partition_count(spark):
     m = got.merge(p, on="o", suffixes=("", "_e"))
     assert (m["s"] == m["s_e"]).all() and len(m) == len(rows)
     assert seq["seq"].tolist() == list(range(1, len(rows) + 1))
+
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(keys=st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=1, max_size=300),
+       parts=st.integers(1, 9))
+def test_running_sum_random(spark, keys, parts):
+    rows = [(k, i, (i * 7) % 5) for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = dict(running_sum(df, ["k"], ["o"], {"s": F.col("v")}, num_parts=parts).select("o", "s").collect())
+    seen: dict = {}
+    for k, o, v in rows:
+        assert got[o] == seen.get(k, 0)
+        seen[k] = seen.get(k, 0) + v
