@@ -328,12 +328,10 @@ def _placement(spark: SparkSession, root: str, mode: str, state_dir: str | None
 def _write_placed_store(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                         result: placement.Placement, out: str, mode: str) -> None:
     """A new store version: headers and priced lines appended to the base version's
-    orders and lines, products rewritten with reduced stock. Beside it: the notices of
-    partial placement, or the rejection reasons of all-or-nothing placement."""
-    if mode == "partial":
-        side = {"_placement/notices": placement.partial_line_notices(result)}
-    else:
-        side = {"_placement/rejections": placement.order_rejections(result, tables["shop_products"])}
+    orders and lines, products rewritten with reduced stock. Partial placement also
+    writes its notices beside it (all-or-nothing placement explains its rejections in
+    the ``order_rejections`` job)."""
+    side = {"_placement/notices": placement.partial_line_notices(result)} if mode == "partial" else {}
     write_version(
         spark, out, base=root,
         replaced={"shop_products": placement.stock_after(tables["shop_products"], result.used)},
