@@ -1,6 +1,6 @@
-"""The store's original seed rows, with invented customer details.
+"""The store's seed rows, with invented customer details.
 
-Names keep the alphabetical order the recorded reports rely on, and customer 4's email
+Names keep the alphabetical order the expected reports rely on, and customer 4's email
 keeps its double dot (still valid by the store pattern). Made up for the tests.
 """
 
