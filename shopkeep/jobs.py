@@ -42,30 +42,36 @@ def _products(spark, root):
 # Reports --------------------------------------------------------------------------------
 
 def order_lines_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per order line with its order, customer and product: the base fact table."""
     return reports.order_lines_wide(_lines(spark, root), _orders(spark, root),
                                     customer_names(spark, root), _products(spark, root))
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every product line customer 1 bought, with names, order date and quantity."""
     return reports.customer_order_history(read_table(spark, root, "shop_orders"), customer_names(spark, root),
                                           read_table(spark, root, "shop_order_details"), _products(spark, root),
                                           customer_id=1)
 
 
 def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product with the most units sold (grouped by product id)."""
     return reports.best_selling_products(_lines(spark, root), _products(spark, root), k=1)
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The three customers with the largest summed order totals."""
     return reports.top_customers(_orders(spark, root), customer_names(spark, root), k=3)
 
 
 def monthly_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per product name, order totals by month number relative to June 2025 (month numbers only)."""
     return reports.monthly_sales_pivot(_lines(spark, root), _orders(spark, root), _products(spark, root),
                                        as_of=dt.date(2025, 6, 15))
 
 
 def trailing_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Per product name, line revenue in the six calendar months ending February 2025."""
     return reports.trailing_revenue_pivot(read_table(spark, root, "shop_order_details"),
                                           read_table(spark, root, "shop_orders"),
                                           _products(spark, root),
@@ -73,28 +79,34 @@ def trailing_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nth_priciest_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Products holding the second price rank in their category (ranks leave gaps)."""
     return reports.nth_priciest_per_category(_products(spark, root), n=2)
 
 
 def customer_purchase_report(spark: SparkSession, root: str) -> DataFrame:
+    """Units, line revenue and summed order totals per customer name and product name."""
     return reports.customer_purchase_report(_lines(spark, root), _orders(spark, root),
                                             customer_names(spark, root), _products(spark, root))
 
 
 def customer_purchase_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase report with customer subtotals and an overall total."""
     return reports.customer_purchase_rollup(_lines(spark, root), _orders(spark, root),
                                             customer_names(spark, root), _products(spark, root))
 
 
 def order_amount_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each order beside the customer's previous order amount (next repeats previous)."""
     return reports.order_amount_comparison(_orders(spark, root), customer_names(spark, root))
 
 
 def order_amount_neighbors(spark: SparkSession, root: str) -> DataFrame:
+    """Each order beside the customer's previous and next order amounts."""
     return reports.order_amount_comparison(_orders(spark, root), customer_names(spark, root), true_next=True)
 
 
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's lifetime spend rounded to a whole number."""
     return reports.customer_spend(_orders(spark, root, "customer_id", "order_id", "order_date", "total_amount"),
                                   read_table(spark, root, "shop_customers"))
 
@@ -102,47 +114,58 @@ def customer_spend(spark: SparkSession, root: str) -> DataFrame:
 # Summaries ------------------------------------------------------------------------------
 
 def store_revenue_total(spark: SparkSession, root: str) -> DataFrame:
+    """One row of store totals: orders, lines and their summed amounts."""
     return summaries.store_revenue_total(_orders(spark, root), _lines(spark, root))
 
 
 def sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, order revenue and line revenue per calendar month."""
     return summaries.sales_by_month(_orders(spark, root), _lines(spark, root))
 
 
 def customer_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, first and last order, spend, distinct products."""
     return summaries.customer_lifetime_summary(read_table(spark, root, "shop_customers"),
                                                _orders(spark, root), _lines(spark, root))
 
 
 def product_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, unsold ones included: units, revenue, orders, first and last sale."""
     return summaries.product_sales_summary(_products(spark, root), _lines(spark, root), _orders(spark, root))
 
 
 def category_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue and units per category and calendar month."""
     return summaries.category_monthly_revenue(_products(spark, root), _lines(spark, root), _orders(spark, root))
 
 
 def low_stock_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock cannot cover the units pending requests ask for."""
     return summaries.low_stock_alert(_products(spark, root), read_table(spark, root, "order_requests"))
 
 
 def order_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Time between consecutive orders of each customer."""
     return summaries.order_gap_days(_orders(spark, root))
 
 
 def customer_spend_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer ranked by summed order totals, ties sharing a rank."""
     return summaries.customer_spend_rank(_orders(spark, root))
 
 
 def product_price_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Gapped and dense price ranks of every product within its category."""
     return summaries.product_price_ranks(_products(spark, root))
 
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1-5 per customer as of July 2025."""
     return summaries.rfm_scores(read_table(spark, root, "shop_orders"), as_of=dt.datetime(2025, 7, 1))
 
 
 def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per registration-month cohort, customers ordering in each later month."""
     return summaries.signup_cohort_retention(read_table(spark, root, "shop_customers"), _orders(spark, root))
 
 
@@ -154,43 +177,53 @@ def _store_tables(spark, root, distinct: bool = False) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Every NULL in a required column of the four store tables."""
     return quality.check_not_null(_store_tables(spark, root))
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that are NULL or held by several rows."""
     return quality.check_primary_key(_store_tables(spark, root))
 
 
 def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose exact email another customer id also holds."""
     return quality.check_unique_email(read_table(spark, root, "shop_customers"))
 
 
 def check_phone_format(spark: SparkSession, root: str) -> DataFrame:
+    """Phones that are not 10 to 15 ASCII digits."""
     return quality.check_phone_format(read_table(spark, root, "shop_customers"))
 
 
 def check_email_format(spark: SparkSession, root: str) -> DataFrame:
+    """Emails that do not match the store pattern over the whole string."""
     return quality.check_email_format(read_table(spark, root, "shop_customers"))
 
 
 def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """Products with negative stock or price."""
     return quality.check_non_negative(_products(spark, root))
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose reference names no parent."""
     return quality.check_foreign_key(_store_tables(spark, root))
 
 
 def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than their declared limits."""
     return quality.check_type_bounds(_store_tables(spark, root))
 
 
 def check_order_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Negative order totals, line quantities and line subtotals."""
     return quality.check_order_amounts(read_table(spark, root, "shop_orders"),
                                        read_table(spark, root, "shop_order_details"))
 
 
 def reconcile_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose subtotal differs from price x quantity, orders whose total differs from their lines."""
     return quality.reconcile_amounts(_products(spark, root), _orders(spark, root), _lines(spark, root))
 
 
@@ -210,6 +243,7 @@ def load_validated_store(spark: SparkSession, root: str) -> DataFrame:
 # Ingestion and maintenance --------------------------------------------------------------
 
 def assign_serial_ids(spark: SparkSession, root: str) -> DataFrame:
+    """New customer ids for the signups, in signup order after the highest id."""
     customers = read_table(spark, root, "shop_customers")
     signups = read_table(spark, root, "customer_signups").select("signup_seq")
     return ingest.assign_serial_ids(signups, after=ingest.max_id(customers, "customer_id"))
@@ -254,14 +288,17 @@ def deduct_sold_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def guarded_stock_decrement(spark: SparkSession, root: str) -> DataFrame:
+    """Stock minus requested units per product, applied only where stock suffices."""
     return maintenance.guarded_stock_decrement(_products(spark, root), read_table(spark, root, "order_requests"))
 
 
 def price_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines repriced at current price x quantity."""
     return maintenance.price_order_lines(_lines(spark, root), _products(spark, root))
 
 
 def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with totals recomputed from their lines."""
     return maintenance.recompute_order_totals(_orders(spark, root), _lines(spark, root))
 
 
@@ -283,26 +320,32 @@ def _removal_job(spark: SparkSession, root: str, job: str, entities: tuple[str,
 
 
 def delete_customers_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the requested customers with their orders and lines; return what was removed."""
     return _removal_job(spark, root, "delete_customers_cascade", ("customer",))
 
 
 def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the requested orders with their lines; return what was removed."""
     return _removal_job(spark, root, "delete_orders_cascade", ("order",))
 
 
 def delete_products_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the requested products with the lines naming them; return what was removed."""
     return _removal_job(spark, root, "delete_products_cascade", ("product",))
 
 
 def apply_removal_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Carry out all removal requests with their cascades; return what was removed."""
     return _removal_job(spark, root, "apply_removal_requests", ("customer", "order", "product"))
 
 
 def possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids sharing an email up to case and surrounding whitespace."""
     return summaries.possible_duplicate_customers(read_table(spark, root, "shop_customers"))
 
 
 def request_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per requested line: product and quantity paired by position."""
     return request_lines(read_table(spark, root, "order_requests"), "customer_id").select(
         "request_id", "line_no", "customer_id", "product_id", "quantity")
 
@@ -368,16 +411,19 @@ def place_orders_partial(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Why each all-or-nothing rejected request was rejected, naming the first short line."""
     result, tables, _ = _placement(spark, root, "complete", job="order_rejections")
     return placement.order_rejections(result, tables["shop_products"])
 
 
 def partial_line_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Notices of partial placement: skipped lines and rejected requests."""
     result, _, _ = _placement(spark, root, "partial", job="partial_line_notices")
     return placement.partial_line_notices(result)
 
 
 def stock_after_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's stock before and after both placement routines."""
     complete, tables, _ = _placement(spark, root, "complete", job="stock_after_placement")
     partial, _, _ = _placement(spark, root, "partial", job="stock_after_placement")
     products = tables["shop_products"].select("product_id", "stock")
@@ -391,11 +437,13 @@ def stock_after_placement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def placed_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The new order lines written by partial placement."""
     result, _, _ = _placement(spark, root, "partial", job="placed_order_lines")
     return result.lines.select("order_detail_id", "order_id", "product_id", "quantity", "subtotal")
 
 
 def stockout_products(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, requests rejected and lines skipped for its shortage."""
     complete, tables, _ = _placement(spark, root, "complete", job="stockout_products")
     partial, _, _ = _placement(spark, root, "partial", job="stockout_products")
     rejected = placement.order_rejections(complete, tables["shop_products"]).where(F.col("reason") == "out_of_stock") \
@@ -438,30 +486,35 @@ def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = Non
 # Streams --------------------------------------------------------------------------------
 
 def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily order counts and revenue over the order feed as a stream."""
     out = new_run_dir(spark, "daily_revenue_stream")
     feeds.run_running_aggregate(feeds.daily_revenue(read_stream(spark, root, "shop_orders")), out)
     return spark.read.parquet(f"{out}/result")
 
 
 def units_by_product_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running line counts and units per product over the line feed as a stream."""
     out = new_run_dir(spark, "units_by_product_stream")
     feeds.run_running_aggregate(feeds.units_by_product(read_stream(spark, root, "shop_order_details")), out)
     return spark.read.parquet(f"{out}/result")
 
 
 def order_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The order feed passed through as a stream without repeated deliveries."""
     out = new_run_dir(spark, "order_dedupe_stream")
     feeds.run_order_dedupe(read_stream(spark, root, "shop_orders"), out)
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{out}/result")
 
 
 def late_order_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly order revenue on a stream, dropping orders more than a day late."""
     out = new_run_dir(spark, "late_order_window_stream")
     feeds.run_hourly_revenue(read_stream(spark, root, "shop_orders"), out)
     return spark.read.parquet(f"{out}/result")
 
 
 def signup_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Signups inserted as they arrive, with the batch job's rules and ids."""
     checkpoint_root(spark)
     out = new_run_dir(spark, "signup_ingest_stream")
     feeds.run_signup_ingest(read_stream(spark, root, "customer_signups"), read_table(spark, root, "shop_customers"),
@@ -470,6 +523,7 @@ def signup_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def placement_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Requests placed all-or-nothing as they arrive, stock carried between batches."""
     checkpoint_root(spark)
     out = new_run_dir(spark, "placement_stream")
     tables = _store_tables(spark, root)
@@ -482,24 +536,29 @@ def placement_stream(spark: SparkSession, root: str) -> DataFrame:
 # Approximate dashboards and planning ----------------------------------------------------
 
 def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per product (HyperLogLog)."""
     return sketches.approx_buyers_per_product(read_table(spark, root, "shop_order_details"),
                                               read_table(spark, root, "shop_orders"))
 
 
 def approx_daily_active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct ordering customers per day (HyperLogLog)."""
     return sketches.approx_daily_active_buyers(read_table(spark, root, "shop_orders"))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of distinct orders' totals."""
     return sketches.approx_order_amount_quantiles(read_table(spark, root, "shop_orders"))
 
 
 def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least one percent of order lines, with their counts."""
     checkpoint_root(spark)
     return sketches.heavy_hitter_products(read_table(spark, root, "shop_order_details"))
 
 
 def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's units per product and units to reorder."""
     return forecast.product_demand_forecast(_products(spark, root), read_table(spark, root, "shop_order_details"),
                                             read_table(spark, root, "shop_orders"),
                                             month=dt.date(2025, 7, 1))
