@@ -111,9 +111,13 @@ def _batches(spark: SparkSession, out: str, name: str, ids: list[int]) -> list[s
     return [f"{out}/batches/{i}/{name}" for i in ids]
 
 
+def _log(spark: SparkSession, out: str) -> dict:
+    """The batch log: ids of finished batches and the state they carried forward."""
+    return read_marker(spark, f"{out}/batches/_log") or {"done": []}
+
+
 def _done_batches(spark: SparkSession, out: str) -> list[int]:
-    log = read_marker(spark, f"{out}/batches/_log")
-    return list(log["done"]) if log else []
+    return list(_log(spark, out)["done"])
 
 
 def run_signup_ingest(signups: DataFrame, customers: DataFrame, out: str, now: dt.datetime) -> None:
@@ -125,6 +129,7 @@ def run_signup_ingest(signups: DataFrame, customers: DataFrame, out: str, now: d
         done = _done_batches(spark, out)
         if batch_id in done:
             return
+        # Customers inserted by earlier batches hold emails that are now taken.
         existing = customers
         paths = _batches(spark, out, "customers", done)
         if paths:
@@ -143,23 +148,21 @@ def signup_outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 def run_placement(requests: DataFrame, customers: DataFrame, products: DataFrame, max_order_id: int,
                   max_line_id: int, out: str, now: dt.datetime) -> None:
-    """Place requests all-or-nothing as they arrive. Stock left by earlier batches, and
-    the order and line ids they used, carry over to the next batch."""
+    """Place requests all-or-nothing as they arrive. Each finished batch writes the
+    products' stock left after it and records the last order and line ids it used, so
+    the next batch starts from one products-sized table and two numbers, however long
+    the stream has run."""
     spark = requests.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _done_batches(spark, out)
+        log = _log(spark, out)
+        done = list(log["done"])
         if batch_id in done:
             return
         prods, next_order, next_line = products, max_order_id, max_line_id
         if done:
-            used = spark.read.parquet(*_batches(spark, out, "used", done)).groupBy("product_id").agg(
-                F.sum("used").alias("used"))
-            prods = placement.stock_after(products, used)
-            lines = spark.read.parquet(*_batches(spark, out, "lines", done))
-            outcomes = spark.read.parquet(*_batches(spark, out, "outcomes", done))
-            next_order = max(next_order, ingest.max_id(outcomes.where(F.col("order_id").isNotNull()), "order_id"))
-            next_line = max(next_line, ingest.max_id(lines, "order_detail_id"))
+            prods = spark.read.schema(products.schema).parquet(f"{out}/batches/{done[-1]}/products")
+            next_order, next_line = log["last_order_id"], log["last_line_id"]
         result = placement.place(batch, customers, prods, mode="complete", max_order_id=next_order,
                                  max_line_id=next_line, now=now, state_dir=f"{out}/batches/{batch_id}/allocation")
         base = f"{out}/batches/{batch_id}"
@@ -167,8 +170,15 @@ def run_placement(requests: DataFrame, customers: DataFrame, products: DataFrame
             f"{base}/outcomes")
         result.lines.write.mode("overwrite").parquet(f"{base}/lines")
         result.headers.write.mode("overwrite").parquet(f"{base}/headers")
-        result.used.write.mode("overwrite").parquet(f"{base}/used")
-        write_marker(spark, f"{out}/batches/_log", {"done": done + [batch_id]})
+        placement.stock_after(prods, result.used).write.mode("overwrite").parquet(f"{base}/products")
+        written = spark.read.parquet(f"{base}/outcomes")
+        last_order = written.agg(F.max("order_id")).first()[0]
+        last_line = spark.read.parquet(f"{base}/lines").agg(F.max("order_detail_id")).first()[0]
+        write_marker(spark, f"{out}/batches/_log", {
+            "done": done + [batch_id],
+            "last_order_id": int(last_order) if last_order is not None else next_order,
+            "last_line_id": int(last_line) if last_line is not None else next_line,
+        })
 
     run_available(requests.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
