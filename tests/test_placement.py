@@ -206,3 +206,15 @@ def test_stopped_allocation_resumes_to_the_same_result(spark, small_root, tmp_pa
                for r in allocate_in_order(rows, ["request_id"], ["request_id"], run, finish_rows=0).collect()}
     assert resumed == whole
     assert sum(whole.values()) > 0 and not all(whole.values())
+
+
+def test_resumable_placement_job_equals_a_plain_run(spark, small_root):
+    from shopkeep import jobs
+
+    run_id = f"test-{uuid.uuid4().hex[:8]}"
+    first = jobs.place_orders_resume(spark, small_root, run_id=run_id)
+    again = jobs.place_orders_resume(spark, small_root, run_id=run_id)
+    plain = jobs.place_orders_complete(spark, small_root)
+    assert first.count() == plain.count()
+    assert first.exceptAll(plain).count() == 0
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
