@@ -64,8 +64,10 @@ def judge_signups(signups: DataFrame, customers: DataFrame) -> DataFrame:
         "status", F.when(F.col("reason").isNull(), F.lit("inserted")).otherwise(F.lit("rejected"))).drop("_ok")
 
 
-def ingest_signups(signups: DataFrame, customers: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Judge signups and number the inserted ones after the highest customer id.
+def ingest_signups(signups: DataFrame, customers: DataFrame, now: dt.datetime,
+                   after: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Judge signups and number the inserted ones after the highest customer id (``after``
+    when the caller already knows it).
 
     Returns ``(outcomes, new_customers)``: one outcome per signup (signup_seq, status,
     customer_id, reason) and the customer rows to append, registered at ``now`` with
@@ -73,8 +75,8 @@ def ingest_signups(signups: DataFrame, customers: DataFrame, now: dt.datetime) -
     """
     judged = judge_signups(signups, customers)
     judged = judged.checkpoint()
-    inserted = assign_serial_ids(judged.where(F.col("status") == "inserted").select("signup_seq"),
-                                 after=max_id(customers, "customer_id"))
+    start = max_id(customers, "customer_id") if after is None else after
+    inserted = assign_serial_ids(judged.where(F.col("status") == "inserted").select("signup_seq"), after=start)
     outcomes = judged.join(inserted, "signup_seq", "left").select("signup_seq", "status", "customer_id", "reason")
     new_customers = (
         judged.join(inserted, "signup_seq").select(

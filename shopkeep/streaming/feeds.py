@@ -121,23 +121,30 @@ def _done_batches(spark: SparkSession, out: str) -> list[int]:
 
 
 def run_signup_ingest(signups: DataFrame, customers: DataFrame, out: str, now: dt.datetime) -> None:
-    """Insert signups batch by batch. Customers inserted by earlier batches count as
-    existing for later ones, so emails they took are taken and ids continue after them."""
+    """Insert signups batch by batch. Emails of customers inserted by earlier batches
+    count as taken, and ids continue after the last id issued, which the batch log
+    carries forward."""
     spark = signups.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _done_batches(spark, out)
+        log = _log(spark, out)
+        done = list(log["done"])
         if batch_id in done:
             return
-        # Customers inserted by earlier batches hold emails that are now taken.
-        existing = customers
+        existing = customers.select("customer_id", "email")
         paths = _batches(spark, out, "customers", done)
         if paths:
-            existing = customers.unionByName(spark.read.schema(customers.schema).parquet(*paths))
-        outcomes, new_customers = ingest.ingest_signups(batch, existing, now)
+            earlier = spark.read.schema(customers.schema).parquet(*paths).select("customer_id", "email")
+            existing = existing.unionByName(earlier)
+        last = log.get("last_customer_id")
+        outcomes, new_customers = ingest.ingest_signups(batch, existing, now, after=last)
         outcomes.write.mode("overwrite").parquet(f"{out}/batches/{batch_id}/outcomes")
         new_customers.write.mode("overwrite").parquet(f"{out}/batches/{batch_id}/customers")
-        write_marker(spark, f"{out}/batches/_log", {"done": done + [batch_id]})
+        issued = spark.read.parquet(f"{out}/batches/{batch_id}/outcomes").agg(F.max("customer_id")).first()[0]
+        if last is None:
+            last = ingest.max_id(customers, "customer_id")
+        write_marker(spark, f"{out}/batches/_log", {
+            "done": done + [batch_id], "last_customer_id": int(issued) if issued is not None else last})
 
     run_available(signups.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
