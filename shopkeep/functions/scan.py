@@ -159,17 +159,20 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     # an offset, and each partition has at most one such key (its first), so the offset
     # table has fewer rows than there are partitions.
     totals = ranged.groupBy(_PART, *keys).agg(*[F.sum(c).alias(c) for c in in_cols])
-    w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # Window partitions group NULL keys together, as the local scan does.
-    offsets = totals.select(
-        _PART, *keys, *[F.sum(c).over(w).alias(f"_rs_off_{n}") for c, n in zip(in_cols, names)]
-    ).where(F.col(f"_rs_off_{names[0]}").isNotNull())
-    offsets = offsets.select(*[F.col(c).alias(f"_rs_o{c}") for c in offsets.columns])
-    cond = local[_PART] == offsets[f"_rs_o{_PART}"]
+    w = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        totals.select(
+            F.col(_PART).alias("_rs_part"), *[F.col(k).alias(f"_rs_key_{k}") for k in keys],
+            *[F.sum(c).over(w).alias(f"_rs_off_{n}") for c, n in zip(in_cols, names)])
+        .where(F.col(f"_rs_off_{names[0]}").isNotNull())
+    )
+    cond = local[_PART] == offsets["_rs_part"]
     for k in keys:
-        cond = cond & local[k].eqNullSafe(offsets[f"_rs_o{k}"])
-    joined = local.join(F.broadcast(offsets), cond, "left").drop(*[f"_rs_o{c}" for c in [_PART, *keys]])
-    joined = joined.select(*[F.col(c).alias(c.removeprefix("_rs_o")) if c.startswith("_rs_o_rs_off_") else F.col(c) for c in joined.columns])
+        cond = cond & local[k].eqNullSafe(offsets[f"_rs_key_{k}"])
+    joined = local.join(F.broadcast(offsets), cond, "left")
     for n in names:
         joined = joined.withColumn(n, F.col(f"_rs_local_{n}") + F.coalesce(F.col(f"_rs_off_{n}"), F.lit(0)))
-    return joined.drop(_PART, *in_cols, *[f"_rs_local_{n}" for n in names], *[f"_rs_off_{n}" for n in names])
+    helper = ["_rs_part", *[f"_rs_key_{k}" for k in keys], *[f"_rs_local_{n}" for n in names],
+              *[f"_rs_off_{n}" for n in names]]
+    return joined.drop(_PART, *in_cols, *helper)

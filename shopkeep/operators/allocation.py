@@ -145,7 +145,8 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
             served.write.mode("overwrite").parquet(f"{out}/decided")
             decided.append(spark.read.schema(units_schema).parquet(f"{out}/decided"))
             break
-        sums = {"_inc": F.when(F.col("_status") == "A", F.col("q")), "_pend": F.when(F.col("_status") == "U", F.col("q"))}
+        sums = {"_inc": F.when(F.col("_status") == "A", F.col("q")),
+                "_pend": F.when(F.col("_status") == "U", F.col("q"))}
         if counts["n"] <= window_rows:
             # Small state: a plain per-product window; no product can hold more rows
             # than the whole state, which is bounded here.

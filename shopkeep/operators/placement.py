@@ -57,7 +57,8 @@ class Placement:
     judged: DataFrame
 
 
-def validate(requests: DataFrame, customers: DataFrame, products: DataFrame, partial: bool) -> tuple[DataFrame, DataFrame]:
+def validate(requests: DataFrame, customers: DataFrame, products: DataFrame,
+             partial: bool) -> tuple[DataFrame, DataFrame]:
     """Judge requests without looking at stock use.
 
     Returns ``(checked, lines)``: ``checked`` has one row per request with ``reason`` (NULL
@@ -144,8 +145,8 @@ def place(requests: DataFrame, customers: DataFrame, products: DataFrame, *, mod
     outcomes = outcome.join(numbered, "request_id", "left").select(
         "request_id", "status", "order_id",
         F.when(F.col("status") != "rejected", to_money(F.col("_total"))).alias("total_amount"),
-        F.when(F.col("reason").isNull(), F.coalesce("lines_filled", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("lines_filled"),
-        F.when(F.col("reason").isNull(), F.coalesce("lines_skipped", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("lines_skipped"),
+        *[F.when(F.col("reason").isNull(), F.coalesce(c, F.lit(0))).otherwise(F.lit(0)).cast("int").alias(c)
+          for c in ("lines_filled", "lines_skipped")],
         "reason", "customer_id",
     ).checkpoint()
 
