@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.llm import page_text, personal_data, quality, token_counts, token_files, toxicity, vector_search
+from shopkeep.llm import (
+    near_duplicates,
+    page_text,
+    personal_data,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+    vector_search,
+)
 from shopkeep.llm.storage import work_dir
 from shopkeep.llm.tokenizer import default_folder
 
@@ -43,6 +52,11 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"))
 
 
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, on three-word shingles at 85 percent."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), words=3, percent=85)
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a third of the documents is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
