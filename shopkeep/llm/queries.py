@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.llm import (
+    decontamination,
+    mixing,
     near_duplicates,
     page_text,
     personal_data,
@@ -36,6 +38,16 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     return page_text.extract_pages(table(spark, root, "pages"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the passage."""
+    return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a mix that lifts small sources."""
+    return mixing.mix_sources(table(spark, root, "documents"))
+
+
 def quality_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade and selection of every document."""
     rated = quality.score_quality(table(spark, root, "documents"), table(spark, root, "labels"))
@@ -47,9 +59,7 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     folder = work_dir(spark, "token-files")
     token_files.write_token_files(
         table(spark, root, "documents"), os.path.join(default_folder(), "byte_bpe_50k.json"), folder)
-    stored = token_files.read_token_files(spark, folder)
-    return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                         F.crc32("ids").alias("ids_crc32"))
+    return token_files.document_digests(spark, folder)
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

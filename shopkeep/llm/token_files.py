@@ -154,3 +154,10 @@ def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None
 
     return placed.drop("part", "chunk", "base", "first_doc", "last_doc").mapInArrow(
         decode, "doc_id long, start long, ids binary")
+
+
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored document, read back from a corpus folder: ``doc_id``, ``start``, ``n_tokens`` and
+    ``ids_crc32``, both with the end id."""
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
