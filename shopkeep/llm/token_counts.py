@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.llm.storage import committed_table
-from shopkeep.llm.tokenizer import PieceEncoder, read_tokenizer
+from shopkeep.llm.tokenizer import read_tokenizer, shared_encoder
 from shopkeep.session import ship_package
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
     chosen = texts.join(misses, same, "left_semi")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(kind, content)
+        encoder = shared_encoder(kind, content)
         for batch in batches:
             counts = [len(encoder.encode(t)) // 4 for t in batch["text"]]
             yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"], "n_tokens": counts})

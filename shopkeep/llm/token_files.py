@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopkeep.llm.tokenizer import PieceEncoder, read_tokenizer
+from shopkeep.llm.tokenizer import PieceEncoder, read_tokenizer, shared_encoder
 from shopkeep.session import ship_package
 
 CHUNK_SCHEMA = ("part int, chunk int, start long, dictionary string, id_bytes int, first_doc long, last_doc long, "
@@ -76,7 +76,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         f"{folder}/dictionary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(kind, content)
+        encoder = shared_encoder(kind, content)
         end = np.array([end_id], "<u4").tobytes()
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part = TaskContext.get().partitionId()

@@ -1,10 +1,10 @@
 """Encoding whole texts with a tokenizer file, word by word through a memo.
 
-A text is cut before every run of white space and between a word and the punctuation that
-follows it. Byte-level and word-end BPE tokenizers start a new word at each such place, so
-the ids of a text are the ids of its pieces in order, and a piece seen before need not be
-encoded again. Strings that the tokenizer treats as special hold no white space and start
-with ``<``, so they stay whole inside one piece.
+A text is cut before every run of white space. Byte-level and word-end BPE tokenizers start a
+new word at each such place, and again between a word and a comma or full stop, so the ids of a
+text are the ids of its pieces in order, and a piece seen before need not be encoded again.
+Strings that the tokenizer treats as special hold no white space and end otherwise, so they stay
+whole inside one piece.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
 # The control characters 1C-1F count as white space in Python but not in the tokenizers.
-PIECE = re.compile(
-    r"""[^\S\x1c-\x1f]*(?:[^\W_]+(?=[.,;:!?|*#&%$"()])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+""")
-MEMO_PIECES = 600_000
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WIDE_SPACE = re.compile(r"\s\s|\0")
+MEMO_PIECES = 800_000
 MEMO_PIECE_CHARS = 64
 
 
@@ -28,6 +29,13 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
         return os.path.splitext(path)[1].lstrip("."), file.read()
 
 
+def pieces_of(text: str) -> list[str]:
+    """The pieces of a text, in order; joined they give the text."""
+    if WIDE_SPACE.search(text):
+        return PIECE.findall(text)
+    return text.replace("\n", "\0\n").replace(" ", "\0 ").split("\0")
+
+
 def default_folder() -> str:
     """The folder of tokenizer files that the environment names."""
     return os.environ["TOKENIZER_DIR"]
@@ -65,15 +73,31 @@ class PieceEncoder:
         """The ids of one whole text, without begin, end or added special tokens."""
         if self.kind == "model":  # its words may span white space
             return next(iter(self._library_ids([text])))
-        pieces = PIECE.findall(text)
+        pieces = pieces_of(text)
         memo = self.memo
-        missing = list(set(pieces).difference(memo))
+        missing = set(pieces).difference(memo)
         if missing:
             if len(memo) > MEMO_PIECES:
                 memo.clear()
-                missing = list(set(pieces))
-            found = dict(zip(missing, self._library_ids(missing)))
-            memo.update((p, ids) for p, ids in found.items() if len(p) <= MEMO_PIECE_CHARS)
-            if any(len(p) > MEMO_PIECE_CHARS for p in missing):
-                return b"".join(memo[p] if p in memo else found[p] for p in pieces)
-        return b"".join(map(memo.__getitem__, pieces))
+                missing = set(pieces)
+            self._learn(missing)
+        ids = b"".join(map(memo.__getitem__, pieces))
+        for piece in missing:
+            if len(piece) > MEMO_PIECE_CHARS:
+                memo.pop(piece, None)
+        return ids
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Add pieces to the memo. A closing comma or full stop after a word is encoded apart."""
+        closed = {p for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isalnum()}
+        plain = (pieces - closed) | {p[:-1] for p in closed} | {p[-1] for p in closed}
+        new = list(plain.difference(self.memo))
+        self.memo.update(zip(new, self._library_ids(new)))
+        for piece in closed:
+            self.memo[piece] = self.memo[piece[:-1]] + self.memo[piece[-1]]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(kind: str, content: bytes) -> PieceEncoder:
+    """The encoder of this Python process, so that its memo outlives a task."""
+    return PieceEncoder(kind, content)
