@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.llm.storage import work_dir, written
+
 # Word positions that a seed reads, counted from its first word.
 MASKS = ((0, 1, 2, 4, 8), (0, 1, 5, 7, 8))
 SPAN = 9
 LEAST_WORDS = 5
 MARGIN = 10
-BROADCAST_SEEDS = 500_000
+AROUND = range(-MARGIN, SPAN + MARGIN)
+PASS_SEEDS = 100_000
 
 
 def word_hashes(text: str) -> Column:
@@ -56,19 +59,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     places = items.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item") - 1)))
     own_short = [F.when((F.size("item") == n) & (F.col("item_at") == 0),
                         F.xxhash64(F.lit(-n), *[F.get("item", F.lit(o)) for o in range(n)])) for n in lengths]
-    item_seeds = places.withColumn("seed", F.explode(F.concat(seeds("item", "item_at"), F.array(*own_short).cast("array<bigint>"))))
-    item_seeds = item_seeds.where("seed is not null")
-    if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
+    around = F.array(*[F.when(F.col("item_at") + o >= 0, F.get("item", F.col("item_at") + o)) for o in AROUND])
+    compared = F.least(F.size("item"), F.col("item_at") + AROUND[-1] + 1) - F.greatest(F.lit(0), F.col("item_at") - MARGIN)
+    own_seeds = F.concat(seeds("item", "item_at"), F.array(*own_short).cast("array<bigint>"))
+    item_seeds = places.select("item_id", around.alias("around"), compared.alias("compared"), F.explode(own_seeds).alias("seed"))
+    item_seeds = written(item_seeds.where("seed is not null").distinct(), work_dir(docs.sparkSession, "decontamination"), "seeds")
+    passes = max(1, -(-item_seeds.count() // PASS_SEEDS))
 
     texts = docs.select("doc_id", *carried, word_hashes("text").alias("words")).where(F.size("words") >= LEAST_WORDS)
     windows = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - LEAST_WORDS)))
-    hits = windows.withColumn("seed", F.explode(seeds("words", "at", lengths))).join(item_seeds, "seed")
-
-    first = F.greatest(F.lit(0), F.col("item_at") - MARGIN)
-    last = F.least(F.size("item"), F.col("item_at") + SPAN + MARGIN) - 1
-    shift = F.col("at") - F.col("item_at")
-    same = F.aggregate(F.sequence(first, last), F.lit(0), lambda n, i: n + F.when(
-        (shift + i >= 0) & (F.get("item", i) == F.get("words", F.greatest(F.lit(0), shift + i))), 1).otherwise(0))
-    shares = hits.select("doc_id", *carried, "item_id", (same / (last - first + 1)).alias("share"))
-    return shares.where(F.col("share") >= least_share).groupBy("doc_id", *carried, "item_id").agg(F.max("share").alias("share"))
+    windows = windows.withColumn("seed", F.explode(seeds("words", "at", lengths)))
+    same = F.size(F.filter(F.sequence(F.lit(0), F.lit(len(AROUND) - 1)),
+                           lambda i: F.get("around", i) == F.get("words", F.col("at") + i - MARGIN)))
+    found = None
+    for number in range(passes):
+        # Each pass sends at most about 100,000 seeds, under 30 MB, to all tasks.
+        part = F.broadcast(item_seeds.where(F.pmod("seed", F.lit(passes)) == number))
+        shares = windows.join(part, "seed").select("doc_id", *carried, "item_id", (same / F.col("compared")).alias("share"))
+        found = shares if found is None else found.unionByName(shares)
+    # The least share is asked of the highest one, after grouping. As a condition of the join it would
+    # keep the join from being compiled together with the windows.
+    highest = found.groupBy("doc_id", *carried, "item_id").agg(F.max("share").alias("share"))
+    return highest.where(F.col("share") >= least_share)
