@@ -10,22 +10,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.llm import decontamination, mixing, near_duplicates, quality, token_files
 from shopkeep.llm.storage import work_dir, written
 from shopkeep.llm.tokenizer import default_folder
 
-# A row is known by its id and its text, as ids may repeat.
-TEXT_KEY = F.xxhash64("text").alias("_text_key")
-
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("*", TEXT_KEY)
+    """``docs`` with a hash of the text; a row is known by its id and text, as ids may repeat."""
+    return docs.withColumn("_text_key", F.xxhash64("text"))
 
 
-def same_row(docs: DataFrame, other: DataFrame):
+def same_row(docs: DataFrame, other: DataFrame) -> Column:
     return docs["doc_id"].eqNullSafe(other["doc_id"]) & (docs["_text_key"] == other["_text_key"])
 
 

@@ -51,7 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, limit: i
             counts = [len(encoder.encode(t)) // 4 for t in batch["text"]]
             yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"], "n_tokens": counts})
 
-    chosen.select("digest", "text").mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
+    encoded = chosen.select("digest", "text").mapInPandas(encode, CACHE_SCHEMA)
+    encoded.dropDuplicates(["digest"]).write.mode("append").parquet(cache_path)
 
     counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
               .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
