@@ -10,14 +10,12 @@ therefore safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shopkeep.session import checkpoint_root, ship_package
+from shopkeep.session import checkpoint_root
 
 _PART = "_scan_part"
 
@@ -105,55 +103,17 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     order (0 on a key's first row). Expressions must be integral; NULL counts as 0.
 
     ``(keys, order_cols)`` must be unique. Rows are range-partitioned on the full sort
-    key, summed inside each partition in one vectorised pass, and the few keys that
-    continue from an earlier partition get that partition's carried total added.
+    key, summed per partition and key in a window that no hot key can outgrow, and the few
+    keys that continue from an earlier partition get that partition's carried total added.
     """
     keys, order_cols = list(keys), list(order_cols)
     names = list(values)
-    ship_package(df.sparkSession)
-    staged = df.select("*", *[F.coalesce(e.cast("bigint"), F.lit(0)).alias(f"_rs_in_{n}") for n, e in values.items()])
-    ranged = _ranged(staged, keys + order_cols, num_parts)
-
-    out_schema = T.StructType(
-        ranged.schema.fields + [T.StructField(f"_rs_local_{n}", T.LongType(), False) for n in names]
-    )
     in_cols = [f"_rs_in_{n}" for n in names]
-
-    def key_tuple(row: pd.Series) -> tuple:
-        return tuple(None if pd.isna(v) else v for v in row)
-
-    def local_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key = None
-        carry = [0] * len(names)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys]
-            prev = key_frame.shift()
-            changed = (key_frame != prev) & ~(key_frame.isna() & prev.isna())
-            new_group = changed.any(axis=1)
-            new_group.iloc[0] = True
-            group_id = new_group.cumsum()
-            first_key = key_tuple(key_frame.iloc[0])
-            for i, n in enumerate(names):
-                col = pdf[in_cols[i]].astype("int64")
-                inclusive = col.groupby(group_id).cumsum()
-                exclusive = inclusive - col
-                if carry_key is not None and first_key == carry_key:
-                    exclusive = exclusive + (group_id == group_id.iloc[0]) * carry[i]
-                pdf[f"_rs_local_{n}"] = exclusive.astype("int64")
-            last_key = key_tuple(key_frame.iloc[-1])
-            last_mask = group_id == group_id.iloc[-1]
-            for i in range(len(names)):
-                total = int(pdf[in_cols[i]].astype("int64")[last_mask].sum())
-                if carry_key is not None and last_key == carry_key and bool(last_mask.all()):
-                    carry[i] = carry[i] + total
-                else:
-                    carry[i] = total
-            carry_key = last_key
-            yield pdf
-
-    local = ranged.mapInPandas(local_scan, out_schema)
+    staged = df.select("*", *[F.coalesce(e.cast("bigint"), F.lit(0)).alias(c) for c, e in zip(in_cols, values.values())])
+    ranged = _ranged(staged, keys + order_cols, num_parts)
+    before = Window.partitionBy(_PART, *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_rs_local_{n}")
+                                 for c, n in zip(in_cols, names)])
 
     # Totals per (partition, key); only keys that also occur in an earlier partition need
     # an offset, and each partition has at most one such key (its first), so the offset

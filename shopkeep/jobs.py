@@ -20,9 +20,9 @@ from shopkeep.functions.exprs import request_lines
 from shopkeep.operators import ingest, maintenance, placement, quality, sketches, validation
 from shopkeep.plans import close, forecast, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
-from shopkeep.sources.store import high_water_marks, write_store, write_version
 from shopkeep.sources.durable import read_marker, write_marker
 from shopkeep.sources.schema import SCHEMAS, STORE_TABLES
+from shopkeep.sources.store import high_water_marks, table_paths, write_store, write_version
 from shopkeep.sources.tables import customer_names, read_distinct, read_stream, read_table
 from shopkeep.streaming import feeds
 
@@ -236,7 +236,7 @@ def load_validated_store(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "load_validated_store")
     kept = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
     quarantined = {f"_quarantine/{t}": flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES}
-    write_store(spark, kept, out, extra=quarantined)
+    write_store(spark, kept, out, extra=quarantined, high_water=high_water_marks(spark, root, raw))
     return validation.load_counts(raw, flagged)
 
 
@@ -244,9 +244,13 @@ def load_validated_store(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_serial_ids(spark: SparkSession, root: str) -> DataFrame:
     """New customer ids for the signups, in signup order after the highest id."""
-    customers = read_table(spark, root, "shop_customers")
     signups = read_table(spark, root, "customer_signups").select("signup_seq")
-    return ingest.assign_serial_ids(signups, after=ingest.max_id(customers, "customer_id"))
+    return ingest.assign_serial_ids(signups, after=_last_id(spark, root, "shop_customers"))
+
+
+def _last_id(spark: SparkSession, root: str, table: str) -> int:
+    """The highest id ever issued for a store table, deleted rows included."""
+    return high_water_marks(spark, root, {table: read_table(spark, root, table)})[table]
 
 
 SIGNUP_TIME = dt.datetime(2025, 8, 1)
@@ -258,7 +262,8 @@ def ingest_customer_signups(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     tables = _store_tables(spark, root)
     outcomes, new_customers = ingest.ingest_signups(read_table(spark, root, "customer_signups"),
-                                                    tables["shop_customers"], SIGNUP_TIME)
+                                                    tables["shop_customers"], SIGNUP_TIME,
+                                                    after=_last_id(spark, root, "shop_customers"))
     out = new_run_dir(spark, "ingest_customer_signups")
     write_version(spark, out, base=root, appended={"shop_customers": new_customers})
     return outcomes
@@ -362,8 +367,8 @@ def _placement(spark: SparkSession, root: str, mode: str, state_dir: str | None
     run = state_dir or new_run_dir(spark, job)
     result = placement.place(
         read_table(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
-        mode=mode, max_order_id=ingest.max_id(tables["shop_orders"], "order_id"),
-        max_line_id=ingest.max_id(tables["shop_order_details"], "order_detail_id"),
+        mode=mode, max_order_id=_last_id(spark, root, "shop_orders"),
+        max_line_id=_last_id(spark, root, "shop_order_details"),
         now=PLACEMENT_TIME, state_dir=f"{run}/allocation")
     return result, tables, run
 
@@ -455,16 +460,27 @@ def stockout_products(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("skipped_lines", F.lit(0)).alias("skipped_lines"))
 
 
+def _input_state(spark: SparkSession, root: str) -> str:
+    """A digest of the files that placement reads: their names, sizes and times."""
+    states = []
+    for table in ("order_requests", *STORE_TABLES):
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").cast("string")
+        files = spark.read.parquet(*table_paths(spark, root, table)).select(file.alias("file")).distinct()
+        states.append(str(files.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()))
+    return "|".join([root, *states])
+
+
 def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """All-or-nothing placement that survives being stopped.
 
-    The run folder is named by ``run_id`` (by default, derived from ``root``), so a
+    The run folder is named by ``run_id`` (by default, derived from the input files' names,
+    sizes and times, so changed input is a new run). A
     restarted run finds the rounds already decided, the outcome table and the store
     version, and redoes only what has no completion marker. A finished run returns its
     recorded outcomes without placing anything again.
     """
     checkpoint_root(spark)
-    key = run_id or hashlib.sha1(f"{root}|{PLACEMENT_TIME.isoformat()}".encode()).hexdigest()[:16]
+    key = run_id or hashlib.sha1(f"{_input_state(spark, root)}|{PLACEMENT_TIME.isoformat()}".encode()).hexdigest()[:16]
     run = f"{checkpoint_root(spark)}/shopkeep/place_orders_resume/{key}"
     finished = read_marker(spark, f"{run}/_finished")
     if finished is None:
@@ -485,51 +501,58 @@ def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = Non
 
 # Streams --------------------------------------------------------------------------------
 
-def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+def _stream_dir(spark: SparkSession, job: str, run_id: str | None) -> str:
+    """The folder of a stream's progress and results. A stream started again with the same
+    ``run_id`` goes on where it stopped; without one it starts afresh."""
+    return f"{checkpoint_root(spark)}/shopkeep/{job}/{run_id}" if run_id else new_run_dir(spark, job)
+
+
+def daily_revenue_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Running daily order counts and revenue over the order feed as a stream."""
-    out = new_run_dir(spark, "daily_revenue_stream")
+    out = _stream_dir(spark, "daily_revenue_stream", run_id)
     feeds.run_running_aggregate(feeds.daily_revenue(read_stream(spark, root, "shop_orders")), out)
     return spark.read.parquet(f"{out}/result")
 
 
-def units_by_product_stream(spark: SparkSession, root: str) -> DataFrame:
+def units_by_product_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Running line counts and units per product over the line feed as a stream."""
-    out = new_run_dir(spark, "units_by_product_stream")
+    out = _stream_dir(spark, "units_by_product_stream", run_id)
     feeds.run_running_aggregate(feeds.units_by_product(read_stream(spark, root, "shop_order_details")), out)
     return spark.read.parquet(f"{out}/result")
 
 
-def order_dedupe_stream(spark: SparkSession, root: str) -> DataFrame:
+def order_dedupe_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The order feed passed through as a stream without repeated deliveries."""
-    out = new_run_dir(spark, "order_dedupe_stream")
+    out = _stream_dir(spark, "order_dedupe_stream", run_id)
     feeds.run_order_dedupe(read_stream(spark, root, "shop_orders"), out)
     return spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{out}/result")
 
 
-def late_order_window_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly order revenue on a stream, dropping orders more than a day late."""
-    out = new_run_dir(spark, "late_order_window_stream")
-    feeds.run_hourly_revenue(read_stream(spark, root, "shop_orders"), out)
+def late_order_window_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Hourly order revenue on a stream, dropping orders more than a day late. Orders dated
+    after the job's time are set aside and do not make others late."""
+    out = _stream_dir(spark, "late_order_window_stream", run_id)
+    feeds.run_hourly_revenue(read_stream(spark, root, "shop_orders"), out, PLACEMENT_TIME)
     return spark.read.parquet(f"{out}/result")
 
 
-def signup_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+def signup_ingest_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Signups inserted as they arrive, with the batch job's rules and ids."""
     checkpoint_root(spark)
-    out = new_run_dir(spark, "signup_ingest_stream")
+    out = _stream_dir(spark, "signup_ingest_stream", run_id)
     feeds.run_signup_ingest(read_stream(spark, root, "customer_signups"), read_table(spark, root, "shop_customers"),
-                            out, SIGNUP_TIME)
+                            out, SIGNUP_TIME, after=_last_id(spark, root, "shop_customers"))
     return feeds.signup_outcomes(spark, out)
 
 
-def placement_stream(spark: SparkSession, root: str) -> DataFrame:
+def placement_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Requests placed all-or-nothing as they arrive, stock carried between batches."""
     checkpoint_root(spark)
-    out = new_run_dir(spark, "placement_stream")
+    out = _stream_dir(spark, "placement_stream", run_id)
     tables = _store_tables(spark, root)
     feeds.run_placement(read_stream(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
-                        ingest.max_id(tables["shop_orders"], "order_id"),
-                        ingest.max_id(tables["shop_order_details"], "order_detail_id"), out, PLACEMENT_TIME)
+                        _last_id(spark, root, "shop_orders"),
+                        _last_id(spark, root, "shop_order_details"), out, PLACEMENT_TIME)
     return feeds.placement_outcomes(spark, out)
 
 

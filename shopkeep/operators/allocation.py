@@ -15,11 +15,8 @@ The serial rule is evaluated in parallel rounds:
    before it. A unit with a row where ``lo + q > stock`` is rejected; a unit whose rows
    all have ``hi + q <= stock`` is accepted. The first undecided unit has ``lo == hi``, so
    every round decides at least one unit, and in practice most of them.
-3. Decided rows leave the state, which shrinks each round. While the state is large the
-   per-product sums use ``running_sum``, which splits a best-selling product across many
-   tasks; once it is small (``window_rows``) a plain window is cheaper.
-4. When few undecided rows remain (at most ``finish_rows``), they are served exactly in
-   one pass in a single task; the bound keeps that task small.
+3. Decided rows leave the state, which shrinks each round, until no unit is undecided. The
+   per-product sums use ``running_sum``, which splits a best-selling product across tasks.
 
 Every round's state, which carries its decisions, is written to ``state_dir`` by one
 Spark job whose commit marks the round finished, so a stopped run resumes from the last
@@ -31,56 +28,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopkeep.functions.scan import running_sum
-from shopkeep.session import ship_package
 from shopkeep.sources.durable import committed
 
-# Undecided rows served in one single-task pass; above this, rounds continue.
-DEFAULT_FINISH_ROWS = 20_000
-# Largest state summed with a plain per-product window; above this, the skew-proof scan.
-DEFAULT_WINDOW_ROWS = 2_000_000
-
-
-def _unit_schema(units: DataFrame, unit_cols: Sequence[str]) -> T.StructType:
-    fields = [units.schema[c] for c in unit_cols]
-    return T.StructType(fields + [T.StructField("accepted", T.BooleanType(), False)])
-
-
-def _fold(order_cols: list[str], unit_cols: list[str]):
-    """Serve the residue serially: rows already accepted add to their product's usage as
-    they are passed; an undecided unit is accepted when all of its rows fit."""
-
-    def serve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_cols + ["product_id"], kind="mergesort")
-        extra: dict = {}
-        out = []
-        for _, unit in pdf.groupby(unit_cols, sort=False, dropna=False):
-            status = unit["_status"].iloc[0]
-            if status == "A":
-                for p, q in zip(unit["product_id"], unit["q"]):
-                    extra[p] = extra.get(p, 0) + int(q)
-                continue
-            fits = all(
-                int(a) + extra.get(p, 0) + int(q) <= int(s)
-                for p, q, s, a in zip(unit["product_id"], unit["q"], unit["stock"], unit["_acc"])
-            )
-            if fits:
-                for p, q in zip(unit["product_id"], unit["q"]):
-                    extra[p] = extra.get(p, 0) + int(q)
-            out.append(tuple(unit[c].iloc[0] for c in unit_cols) + (bool(fits),))
-        return pd.DataFrame(out, columns=unit_cols + ["accepted"])
-
-    return serve
-
 
 def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
-                      state_dir: str, finish_rows: int | None = None,
-                      single_row_units: bool = False, window_rows: int | None = None) -> DataFrame:
+                      state_dir: str, single_row_units: bool = False) -> DataFrame:
     """Decide every unit of ``rows``.
 
     ``rows`` has the ``unit_cols``, the ``order_cols`` (equal on all rows of a unit and
@@ -90,13 +46,9 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     row, which spares the per-unit window.
     """
     spark: SparkSession = rows.sparkSession
-    ship_package(spark)
-    finish_rows = DEFAULT_FINISH_ROWS if finish_rows is None else finish_rows
-    window_rows = DEFAULT_WINDOW_ROWS if window_rows is None else window_rows
     unit_cols, order_cols = list(unit_cols), list(order_cols)
     keep = list(dict.fromkeys(unit_cols + order_cols + ["product_id", "q", "stock"]))
     rows = rows.select(*keep)
-    units_schema = _unit_schema(rows, unit_cols)
 
     start = f"{state_dir}/start"
     if not committed(spark, start):
@@ -121,9 +73,6 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     k = 0
     while True:
         nxt = f"{state_dir}/round_{k + 1}"
-        if committed(spark, f"{nxt}/decided"):
-            decided.append(spark.read.schema(units_schema).parquet(f"{nxt}/decided"))
-            break
         if committed(spark, f"{nxt}/state"):
             k += 1
             state_path, state_filter = f"{nxt}/state", F.lit(True)
@@ -133,27 +82,11 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
         # round so the rows after them learn their demand.
         state = spark.read.parquet(state_path).where(state_filter & (F.col("_status") != "R")).select(
             *keep, "_status", "_acc")
-        counts = state.groupBy().agg(F.count(F.when(F.col("_status") == "U", 1)).alias("u"),
-                                     F.count(F.lit(1)).alias("n")).first()
-        if counts["u"] == 0:
+        if state.where(F.col("_status") == "U").isEmpty():
             break
         k += 1
-        out = nxt
-        if counts["u"] <= finish_rows:
-            # Bounded residue: one exact serial pass in a single task.
-            served = state.groupBy(F.lit(0).alias("_one")).applyInPandas(_fold(order_cols, unit_cols), units_schema)
-            served.write.mode("overwrite").parquet(f"{out}/decided")
-            decided.append(spark.read.schema(units_schema).parquet(f"{out}/decided"))
-            break
-        sums = {"_inc": F.when(F.col("_status") == "A", F.col("q")),
-                "_pend": F.when(F.col("_status") == "U", F.col("q"))}
-        if counts["n"] <= window_rows:
-            # Small state: a plain per-product window; no product can hold more rows
-            # than the whole state, which is bounded here.
-            w = Window.partitionBy("product_id").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-            summed = state.select("*", *[F.coalesce(F.sum(e).over(w), F.lit(0)).alias(n) for n, e in sums.items()])
-        else:
-            summed = running_sum(state, ["product_id"], order_cols, sums)
+        summed = running_sum(state, ["product_id"], order_cols, {
+            "_inc": F.when(F.col("_status") == "A", F.col("q")), "_pend": F.when(F.col("_status") == "U", F.col("q"))})
         live = summed.where(F.col("_status") == "U")
         lo = F.col("_acc") + F.col("_inc")
         hi = lo + F.col("_pend")
@@ -164,8 +97,8 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
         judged = live.select(*keep, lo.alias("_acc"), row_rej.alias("_rej"), row_ok.alias("_ok"))
         status = F.when(F.col("_rej"), F.lit("R")).when(F.col("_ok"), F.lit("A")).otherwise(F.lit("U"))
         judged = judged.withColumn("_status", status).drop("_rej", "_ok")
-        judged.write.mode("overwrite").parquet(f"{out}/state")
-        state_path, state_filter = f"{out}/state", F.lit(True)
+        judged.write.mode("overwrite").parquet(f"{nxt}/state")
+        state_path, state_filter = f"{nxt}/state", F.lit(True)
         decided.append(settled(state_path))
 
     return reduce(lambda a, b: a.unionByName(b), decided)

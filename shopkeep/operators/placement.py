@@ -105,8 +105,7 @@ def _number(df: DataFrame, order_cols: list[str], after: int, out: str) -> DataF
 
 
 def place(requests: DataFrame, customers: DataFrame, products: DataFrame, *, mode: str,
-          max_order_id: int, max_line_id: int, now: dt.datetime, state_dir: str,
-          finish_rows: int | None = None) -> Placement:
+          max_order_id: int, max_line_id: int, now: dt.datetime, state_dir: str) -> Placement:
     """Place ``requests`` with the routine ``mode`` (``complete``, ``basic`` or ``partial``)."""
     if mode not in ("complete", "basic", "partial"):
         raise ValueError(f"unknown placement mode {mode!r}")
@@ -120,12 +119,12 @@ def place(requests: DataFrame, customers: DataFrame, products: DataFrame, *, mod
         rows = valid_lines.select("request_id", "line_no", "product_id",
                                   F.col("quantity").cast("bigint").alias("q"), F.col("stock").cast("bigint").alias("stock"))
         decided = allocate_in_order(rows, ["request_id", "line_no"], ["request_id", "line_no"], state_dir,
-                                    finish_rows=finish_rows, single_row_units=True)
+                                    single_row_units=True)
         judged = valid_lines.join(decided, ["request_id", "line_no"]).withColumnRenamed("accepted", "filled")
     else:
         rows = valid_lines.groupBy("request_id", "product_id").agg(
             F.sum("quantity").cast("bigint").alias("q"), F.first("stock").cast("bigint").alias("stock"))
-        decided = allocate_in_order(rows, ["request_id"], ["request_id"], state_dir, finish_rows=finish_rows)
+        decided = allocate_in_order(rows, ["request_id"], ["request_id"], state_dir)
         judged = valid_lines.join(decided, "request_id").withColumnRenamed("accepted", "filled")
     judged = judged.checkpoint()
 

@@ -94,9 +94,11 @@ def load_counts(raw: dict[str, DataFrame], flagged: dict[str, DataFrame]) -> Dat
     """Per table: rows read, exact repeats dropped, rows quarantined, rows kept."""
     frames = []
     for t in STORE_TABLES:
-        read = raw[t].groupBy(F.lit(t).alias("table_name")).agg(F.count(F.lit(1)).alias("rows_read"))
-        stats = flagged[t].groupBy(F.lit(t).alias("table_name")).agg(
-            F.count(F.lit(1)).alias("_distinct"), F.count(F.when(F.size("rules") > 0, 1)).alias("rows_quarantined"))
+        # Grouped by nothing, so that an empty table has its row of zeros.
+        read = raw[t].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(t))
+        stats = flagged[t].agg(
+            F.count(F.lit(1)).alias("_distinct"), F.count(F.when(F.size("rules") > 0, 1)).alias("rows_quarantined")
+        ).withColumn("table_name", F.lit(t))
         frames.append(read.join(stats, "table_name").select(
             "table_name", "rows_read",
             (F.col("rows_read") - F.col("_distinct")).alias("duplicates_dropped"),

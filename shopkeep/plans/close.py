@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.operators import ingest, maintenance, placement, validation
+from shopkeep.operators import maintenance, placement, validation
 from shopkeep.sources.schema import STORE_TABLES
 from shopkeep.sources.store import high_water_marks, write_store
 from shopkeep.sources.tables import read_table
@@ -31,10 +31,11 @@ def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime) -> Dat
     raw = {t: read_table(spark, root, t) for t in STORE_TABLES}
     flagged = validation.flag_store(raw)
     clean = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
+    marks = high_water_marks(spark, root, raw)
     result = placement.place(
         read_table(spark, root, "order_requests"), clean["shop_customers"], clean["shop_products"], mode="complete",
-        max_order_id=ingest.max_id(raw["shop_orders"], "order_id"),
-        max_line_id=ingest.max_id(raw["shop_order_details"], "order_detail_id"),
+        max_order_id=marks["shop_orders"],
+        max_line_id=marks["shop_order_details"],
         now=now, state_dir=f"{out}/allocation")
     after = {"shop_customers": clean["shop_customers"],
              "shop_products": placement.stock_after(clean["shop_products"], result.used),
@@ -44,8 +45,11 @@ def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime) -> Dat
     removed = maintenance.cascade_removals(after, read_table(spark, root, "removal_requests")).checkpoint()
     final = maintenance.without_removed(after, removed)
     final["shop_orders"] = maintenance.recompute_order_totals(final["shop_orders"], final["shop_order_details"])
+    # Orders placed and removed in this same close keep their ids, too.
+    issued = high_water_marks(spark, None, {"shop_orders": result.headers, "shop_order_details": result.lines})
+    marks |= {name: max(mark, marks[name]) for name, mark in issued.items()}
     store = f"{out}/store"
-    write_store(spark, final, store, high_water=high_water_marks(spark, root, raw),
+    write_store(spark, final, store, high_water=marks,
                 extra={"_quarantine/" + t: flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES})
     counts = [read_table(spark, store, t).groupBy(F.lit(t).alias("item")).agg(F.count(F.lit(1)).alias("n"))
               for t in STORE_TABLES]

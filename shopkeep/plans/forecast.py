@@ -21,8 +21,8 @@ def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataF
                             month: dt.date = dt.date(2025, 7, 1), history: int = 6) -> DataFrame:
     """Per product: units forecast for ``month`` and the units to reorder. ``orders`` and
     ``lines`` may hold repeated deliveries; the date window is applied first."""
-    first = dt.date(month.year - (1 if month.month <= history else 0),
-                    (month.month - history - 1) % 12 + 1, 1)
+    start = month.year * 12 + month.month - 1 - history
+    first = dt.date(start // 12, start % 12 + 1, 1)
     o = drop_repeats(orders.where((F.col("order_date") >= ntz(first)) & (F.col("order_date") < ntz(month)))
                      .select("order_id", "order_date"), "shop_orders")
     base = month.year * 12 + month.month

@@ -4,23 +4,18 @@ A step writes its data first and its marker last, so a reader that finds the mar
 finds the data complete. A folder written by one Spark job is its own marker: the job
 commit writes ``_SUCCESS`` after all the data. Markers that carry a payload are one-row
 JSON folders written through Spark, which works on any file system Spark can write to.
+Only a path that Spark reports as not found counts as never written; any other failure
+is raised, so that a passing fault cannot make finished work look undone.
 """
 
 from __future__ import annotations
 
 import json
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
-def may_exist(path: str) -> bool:
-    """False only when a local path is known to be missing; remote paths are tried."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
-
-
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
     spark.createDataFrame([{"payload": json.dumps(payload)}]).coalesce(1).write.mode("overwrite").json(path)
 
@@ -28,22 +23,17 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a folder written by a Spark job was committed (its ``_SUCCESS`` file
     exists). Resolving the file lists it but runs no job, on any file system."""
-    marker = f"{path.rstrip('/')}/_SUCCESS"
-    if not may_exist(marker):
-        return False
     try:
-        spark.read.text(marker)
-    except Exception:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """The payload of a marker, or None when it was never written."""
-    if not may_exist(path):
-        return None
-    try:
-        row = spark.read.json(path).first()
-    except Exception:
+    """The payload of a marker, or None when it was never written or not finished."""
+    if not committed(spark, path):
         return None
-    return None if row is None else json.loads(row["payload"])
+    return json.loads(spark.read.schema("payload string").json(path).first()["payload"])

@@ -92,9 +92,14 @@ def write_version(spark: SparkSession, root: str, base: str | None = None,
     for name, df in extra.items():
         df.write.mode(mode).parquet(f"{root}/{name}.parquet")
     recorded = (read_manifest(spark, base) or {}).get("high_water", {}) if base else {}
+    # Ids of rows written now, and of base rows that a rewritten table no longer holds.
+    written = {name: spark.read.schema(SCHEMAS[name]).parquet(*tables[name]) for name in {*replaced, *appended} & KEYS.keys()}
+    before = {name: spark.read.schema(SCHEMAS[name]).parquet(*table_paths(spark, base, name))
+              for name in (replaced.keys() & KEYS.keys() if base else ())}
     marks = dict(recorded)
-    for name, mark in (high_water or {}).items():
-        marks[name] = max(mark, marks.get(name, mark))
+    for found in (high_water or {}, high_water_marks(spark, None, written), high_water_marks(spark, None, before)):
+        for name, mark in found.items():
+            marks[name] = max(mark, marks.get(name, mark))
     write_marker(spark, manifest_path(root), {
         "tables": tables, "high_water": marks,
         "written_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()),

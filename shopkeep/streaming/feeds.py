@@ -6,8 +6,8 @@ processing-time trigger on a live feed.
 
 Sinks are idempotent per micro-batch: appends go to Spark's file sink, whose log commits
 each batch once; running aggregates in ``complete`` mode overwrite a small result table
-per batch; the order and signup streams write each batch's output under a folder named
-by its batch id, followed by a marker, and skip a batch whose marker exists.
+per batch; the placement and signup streams write each batch's output under a folder named
+by its batch id, followed by a marker of its own, and skip a batch whose marker exists.
 """
 
 from __future__ import annotations
@@ -101,56 +101,67 @@ def hourly_revenue_with_lateness(orders: DataFrame, lateness: str = "1 day") ->
     )
 
 
-def run_hourly_revenue(orders: DataFrame, out: str) -> None:
+def run_hourly_revenue(orders: DataFrame, out: str, now: dt.datetime) -> None:
+    """Write closed hours to ``out/result``. Orders dated after ``now`` go to ``out/future``: one
+    of them would move the watermark past all orders that come after it."""
+    future = F.col("order_date") > ntz(now)
+    run_available(orders.where(future).writeStream.format("parquet").option("path", f"{out}/future"),
+                  f"{out}/_future_checkpoint")
     run_available(
-        hourly_revenue_with_lateness(orders).writeStream.outputMode("append").format("parquet")
+        hourly_revenue_with_lateness(orders.where(~future)).writeStream.outputMode("append").format("parquet")
         .option("path", f"{out}/result"), f"{out}/_checkpoint")
 
 
-def _batches(spark: SparkSession, out: str, name: str, ids: list[int]) -> list[str]:
-    return [f"{out}/batches/{i}/{name}" for i in ids]
+def _batch_path(out: str, name: str, batch_id: int) -> str:
+    return f"{out}/{name}/batch={batch_id}"
 
 
-def _log(spark: SparkSession, out: str) -> dict:
-    """The batch log: ids of finished batches and the state they carried forward."""
-    return read_marker(spark, f"{out}/batches/_log") or {"done": []}
+def _finished(spark: SparkSession, out: str, batch_id: int) -> dict | None:
+    """What a finished batch carries forward. Each batch has its own marker, written once."""
+    return read_marker(spark, f"{out}/finished/{batch_id}")
 
 
-def _done_batches(spark: SparkSession, out: str) -> list[int]:
-    return list(_log(spark, out)["done"])
+def _previous(spark: SparkSession, out: str, batch_id: int) -> tuple[int, dict] | None:
+    """The last finished batch before this one; usually the one just before."""
+    for earlier in range(batch_id - 1, -1, -1):
+        carried = _finished(spark, out, earlier)
+        if carried is not None:
+            return earlier, carried
+    return None
 
 
-def run_signup_ingest(signups: DataFrame, customers: DataFrame, out: str, now: dt.datetime) -> None:
+def _outcomes(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/outcomes").drop("batch")
+
+
+def run_signup_ingest(signups: DataFrame, customers: DataFrame, out: str, now: dt.datetime,
+                      after: int | None = None) -> None:
     """Insert signups batch by batch. Emails of customers inserted by earlier batches
-    count as taken, and ids continue after the last id issued, which the batch log
-    carries forward."""
+    count as taken, and ids continue after the last id issued (``after`` at the start, by
+    default the highest id), which each batch's marker carries forward."""
     spark = signups.sparkSession
+    first = ingest.max_id(customers, "customer_id") if after is None else after
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = _log(spark, out)
-        done = list(log["done"])
-        if batch_id in done:
+        if _finished(spark, out, batch_id) is not None:
             return
-        existing = customers.select("customer_id", "email")
-        paths = _batches(spark, out, "customers", done)
-        if paths:
-            earlier = spark.read.schema(customers.schema).parquet(*paths).select("customer_id", "email")
-            existing = existing.unionByName(earlier)
-        last = log.get("last_customer_id")
+        existing, last = customers.select("customer_id", "email"), first
+        previous = _previous(spark, out, batch_id)
+        if previous:
+            earlier = spark.read.parquet(f"{out}/customers").where(F.col("batch") <= previous[0])
+            existing = existing.unionByName(earlier.select("customer_id", "email"))
+            last = previous[1]["last_customer_id"]
         outcomes, new_customers = ingest.ingest_signups(batch, existing, now, after=last)
-        outcomes.write.mode("overwrite").parquet(f"{out}/batches/{batch_id}/outcomes")
-        new_customers.write.mode("overwrite").parquet(f"{out}/batches/{batch_id}/customers")
-        issued = spark.read.parquet(f"{out}/batches/{batch_id}/outcomes").agg(F.max("customer_id")).first()[0]
-        if last is None:
-            last = ingest.max_id(customers, "customer_id")
-        write_marker(spark, f"{out}/batches/_log", {
-            "done": done + [batch_id], "last_customer_id": int(issued) if issued is not None else last})
+        outcomes.write.mode("overwrite").parquet(_batch_path(out, "outcomes", batch_id))
+        new_customers.write.mode("overwrite").parquet(_batch_path(out, "customers", batch_id))
+        issued = spark.read.parquet(_batch_path(out, "outcomes", batch_id)).agg(F.max("customer_id")).first()[0]
+        write_marker(spark, f"{out}/finished/{batch_id}", {"last_customer_id": last if issued is None else int(issued)})
 
     run_available(signups.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
 
 def signup_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(*_batches(spark, out, "outcomes", _done_batches(spark, out)))
+    return _outcomes(spark, out)
 
 
 def run_placement(requests: DataFrame, customers: DataFrame, products: DataFrame, max_order_id: int,
@@ -162,36 +173,30 @@ def run_placement(requests: DataFrame, customers: DataFrame, products: DataFrame
     spark = requests.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = _log(spark, out)
-        done = list(log["done"])
-        if batch_id in done:
+        if _finished(spark, out, batch_id) is not None:
             return
         prods, next_order, next_line = products, max_order_id, max_line_id
-        if done:
-            prods = spark.read.schema(products.schema).parquet(f"{out}/batches/{done[-1]}/products")
-            next_order, next_line = log["last_order_id"], log["last_line_id"]
+        previous = _previous(spark, out, batch_id)
+        if previous:
+            prods = spark.read.schema(products.schema).parquet(_batch_path(out, "products", previous[0]))
+            next_order, next_line = previous[1]["last_order_id"], previous[1]["last_line_id"]
         result = placement.place(batch, customers, prods, mode="complete", max_order_id=next_order,
-                                 max_line_id=next_line, now=now, state_dir=f"{out}/batches/{batch_id}/allocation")
-        base = f"{out}/batches/{batch_id}"
-        result.outcomes.select("request_id", "status", "order_id", "total_amount").write.mode("overwrite").parquet(
-            f"{base}/outcomes")
-        result.lines.write.mode("overwrite").parquet(f"{base}/lines")
-        result.headers.write.mode("overwrite").parquet(f"{base}/headers")
-        placement.stock_after(prods, result.used).write.mode("overwrite").parquet(f"{base}/products")
-        written = spark.read.parquet(f"{base}/outcomes")
-        last_order = written.agg(F.max("order_id")).first()[0]
-        last_line = spark.read.parquet(f"{base}/lines").agg(F.max("order_detail_id")).first()[0]
-        write_marker(spark, f"{out}/batches/_log", {
-            "done": done + [batch_id],
-            "last_order_id": int(last_order) if last_order is not None else next_order,
-            "last_line_id": int(last_line) if last_line is not None else next_line,
-        })
+                                 max_line_id=next_line, now=now, state_dir=f"{out}/allocation/{batch_id}")
+        for name, rows in {"outcomes": result.outcomes.select("request_id", "status", "order_id", "total_amount"),
+                           "lines": result.lines, "headers": result.headers,
+                           "products": placement.stock_after(prods, result.used)}.items():
+            rows.write.mode("overwrite").parquet(_batch_path(out, name, batch_id))
+        last_order = spark.read.parquet(_batch_path(out, "outcomes", batch_id)).agg(F.max("order_id")).first()[0]
+        last_line = spark.read.parquet(_batch_path(out, "lines", batch_id)).agg(F.max("order_detail_id")).first()[0]
+        write_marker(spark, f"{out}/finished/{batch_id}", {
+            "last_order_id": next_order if last_order is None else int(last_order),
+            "last_line_id": next_line if last_line is None else int(last_line)})
 
     run_available(requests.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
 
 
 def placement_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(*_batches(spark, out, "outcomes", _done_batches(spark, out)))
+    return _outcomes(spark, out)
 
 
 # DuckDB statements of what the streams hold once the whole input has arrived.

@@ -24,21 +24,20 @@ def state_dir(tmp_path) -> str:
     return str(tmp_path / f"alloc-{uuid.uuid4().hex[:6]}")
 
 
-def place(tables, reqs, mode, tmp_path, finish_rows=None, max_order_id=5, max_line_id=7):
+def place(tables, reqs, mode, tmp_path, max_order_id=5, max_line_id=7):
     return placement.place(reqs, tables["shop_customers"], tables["shop_products"], mode=mode,
                            max_order_id=max_order_id, max_line_id=max_line_id, now=NOW,
-                           state_dir=state_dir(tmp_path), finish_rows=finish_rows)
+                           state_dir=state_dir(tmp_path))
 
 
 def outcomes(result):
     return {r["request_id"]: r for r in result.outcomes.collect()}
 
 
-@pytest.mark.parametrize("finish_rows", [0, None])
-def test_seed_calls(spark, tmp_path, finish_rows):
+def test_seed_calls(spark, tmp_path):
     t = seed(spark)
     ok = make_requests(spark, [(1, 3, [1, 2, 3], [1, 1, 1])])
-    res = place(t, ok, "basic", tmp_path, finish_rows)
+    res = place(t, ok, "basic", tmp_path)
     row = outcomes(res)[1]
     assert (row["status"], row["order_id"], row["total_amount"]) == ("placed", 6, Decimal("18499.70"))
     assert sorted(r["order_detail_id"] for r in res.lines.collect()) == [8, 9, 10]
@@ -46,12 +45,12 @@ def test_seed_calls(spark, tmp_path, finish_rows):
     assert (stock[1], stock[2], stock[3]) == (9, 24, 29)
 
     short = make_requests(spark, [(1, 3, [1, 2, 3], [1, 1, 1000])])
-    res = place(t, short, "complete", tmp_path, finish_rows)
+    res = place(t, short, "complete", tmp_path)
     assert outcomes(res)[1]["status"] == "rejected"
     rej = placement.order_rejections(res, t["shop_products"]).collect()
     assert [(r["line_no"], r["product_id"], r["message"]) for r in rej] == [(3, 3, "Out of Stock for Product ID 3")]
 
-    res = place(t, short, "partial", tmp_path, finish_rows)
+    res = place(t, short, "partial", tmp_path)
     row = outcomes(res)[1]
     assert (row["status"], row["order_id"], row["total_amount"]) == ("partial", 6, Decimal("16999.80"))
     assert sorted(r["order_detail_id"] for r in res.lines.collect()) == [8, 9]
@@ -64,37 +63,34 @@ def _one_product(spark, stocks):
     return spark.createDataFrame(rows, PRODUCTS)
 
 
-@pytest.mark.parametrize("finish_rows", [0, None])
-def test_rejected_request_uses_no_stock(spark, tmp_path, finish_rows):
+def test_rejected_request_uses_no_stock(spark, tmp_path):
     t = seed(spark)
     t["shop_products"] = _one_product(spark, {1: 10})
     reqs = make_requests(spark, [(1, 1, [1], [8]), (2, 1, [1], [5]), (3, 1, [1], [2])])
     for mode in ("complete", "partial"):
-        got = {k: v["status"] for k, v in outcomes(place(t, reqs, mode, tmp_path, finish_rows)).items()}
+        got = {k: v["status"] for k, v in outcomes(place(t, reqs, mode, tmp_path)).items()}
         assert got == {1: "placed", 2: "rejected", 3: "placed"}
 
 
-@pytest.mark.parametrize("finish_rows", [0, None])
-def test_orders_tie_products_together(spark, tmp_path, finish_rows):
+def test_orders_tie_products_together(spark, tmp_path):
     t = seed(spark)
     t["shop_products"] = _one_product(spark, {1: 1, 2: 0})
     reqs = make_requests(spark, [(1, 1, [1, 2], [1, 1]), (2, 1, [1], [1])])
-    complete = {k: v["status"] for k, v in outcomes(place(t, reqs, "complete", tmp_path, finish_rows)).items()}
+    complete = {k: v["status"] for k, v in outcomes(place(t, reqs, "complete", tmp_path)).items()}
     assert complete == {1: "rejected", 2: "placed"}
-    part = outcomes(place(t, reqs, "partial", tmp_path, finish_rows))
+    part = outcomes(place(t, reqs, "partial", tmp_path))
     assert (part[1]["status"], part[1]["lines_filled"], part[1]["lines_skipped"]) == ("partial", 1, 1)
     assert part[2]["status"] == "rejected"
 
 
-@pytest.mark.parametrize("finish_rows", [0, None])
-def test_repeated_product_in_one_request(spark, tmp_path, finish_rows):
+def test_repeated_product_in_one_request(spark, tmp_path):
     t = seed(spark)
     t["shop_products"] = _one_product(spark, {1: 5})
     reqs = make_requests(spark, [(1, 1, [1, 1], [3, 3])])
-    res = place(t, reqs, "complete", tmp_path, finish_rows)
+    res = place(t, reqs, "complete", tmp_path)
     rej = placement.order_rejections(res, t["shop_products"]).collect()
     assert [(r["reason"], r["line_no"]) for r in rej] == [("out_of_stock", 2)]
-    part = outcomes(place(t, reqs, "partial", tmp_path, finish_rows))[1]
+    part = outcomes(place(t, reqs, "partial", tmp_path))[1]
     assert (part["status"], part["lines_filled"], part["lines_skipped"]) == ("partial", 1, 1)
 
 
@@ -137,15 +133,15 @@ def _load(root):
     return reqs, cust, prods, max_order
 
 
-@pytest.mark.parametrize("which,finish_rows", [("odd", 0), ("sf0.001", 0), ("odd", None)])
-def test_tables_match_serial_loop(spark, data_dir, tmp_path, which, finish_rows):
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_tables_match_serial_loop(spark, data_dir, tmp_path, which):
     root = os.path.join(data_dir, which)
     reqs_rows, cust, prods, max_order = _load(root)
     tables = {t: read_table(spark, root, t) for t in ("shop_customers", "shop_products")}
     reqs = read_table(spark, root, "order_requests")
 
     exp, why, exp_stock = serial_model.complete(reqs_rows, cust, prods)
-    res = place(tables, reqs, "complete", tmp_path, finish_rows, max_order_id=max_order)
+    res = place(tables, reqs, "complete", tmp_path, max_order_id=max_order)
     got = outcomes(res)
     assert {k: v["status"] for k, v in got.items()} == {k: v[0] for k, v in exp.items()}
     placed = sorted(k for k, v in exp.items() if v[0] == "placed")
@@ -158,7 +154,7 @@ def test_tables_match_serial_loop(spark, data_dir, tmp_path, which, finish_rows)
     assert stock == exp_stock
 
     exp, notes, exp_stock = serial_model.partial(reqs_rows, cust, prods)
-    res = place(tables, reqs, "partial", tmp_path, finish_rows, max_order_id=max_order)
+    res = place(tables, reqs, "partial", tmp_path, max_order_id=max_order)
     got = outcomes(res)
     assert {k: (v["status"], v["lines_filled"], v["lines_skipped"]) for k, v in got.items()} == \
         {k: (v[0], v[2], v[3]) for k, v in exp.items()}
@@ -185,8 +181,7 @@ def test_stopped_allocation_resumes_to_the_same_result(spark, small_root, tmp_pa
     rows = valid.groupBy("request_id", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("q"), F.first("stock").cast("bigint").alias("stock"))
     whole = {r["request_id"]: r["accepted"]
-             for r in allocate_in_order(rows, ["request_id"], ["request_id"], str(tmp_path / "whole"),
-                                        finish_rows=0).collect()}
+             for r in allocate_in_order(rows, ["request_id"], ["request_id"], str(tmp_path / "whole")).collect()}
 
     run = str(tmp_path / "stopped")
     original = DataFrameWriter.parquet
@@ -200,10 +195,10 @@ def test_stopped_allocation_resumes_to_the_same_result(spark, small_root, tmp_pa
 
     monkeypatch.setattr(DataFrameWriter, "parquet", failing)
     with pytest.raises(RuntimeError):
-        allocate_in_order(rows, ["request_id"], ["request_id"], run, finish_rows=0).collect()
+        allocate_in_order(rows, ["request_id"], ["request_id"], run).collect()
     monkeypatch.setattr(DataFrameWriter, "parquet", original)
     resumed = {r["request_id"]: r["accepted"]
-               for r in allocate_in_order(rows, ["request_id"], ["request_id"], run, finish_rows=0).collect()}
+               for r in allocate_in_order(rows, ["request_id"], ["request_id"], run).collect()}
     assert resumed == whole
     assert sum(whole.values()) > 0 and not all(whole.values())
 

@@ -30,8 +30,8 @@ def _tables(spark, stock):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(batch=batch, stock=stocks, finish_rows=st.sampled_from([0, None]))
-def test_parallel_equals_serial(spark, tmp_path_factory, batch, stock, finish_rows):
+@given(batch=batch, stock=stocks)
+def test_parallel_equals_serial(spark, tmp_path_factory, batch, stock):
     customers, products = _tables(spark, stock)
     rows = [(i + 1, c, [p for p, _ in ls], [q for _, q in ls]) for i, (c, ls) in enumerate(batch)]
     reqs = make_requests(spark, rows)
@@ -39,7 +39,7 @@ def test_parallel_equals_serial(spark, tmp_path_factory, batch, stock, finish_ro
     tmp = tmp_path_factory.mktemp("prop")
     for mode, model in (("complete", serial_model.complete), ("partial", serial_model.partial)):
         res = placement.place(reqs, customers, products, mode=mode, max_order_id=0, max_line_id=0, now=NOW,
-                              state_dir=str(tmp / uuid.uuid4().hex), finish_rows=finish_rows)
+                              state_dir=str(tmp / uuid.uuid4().hex))
         got = {r["request_id"]: r["status"] for r in res.outcomes.collect()}
         expected, _, left = model(rows, {1, 2}, prods)
         assert got == {k: v[0] for k, v in expected.items()}

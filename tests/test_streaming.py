@@ -74,7 +74,7 @@ def test_placement_stream_matches_batch(spark, small_root, tmp_path):
                             state_dir=str(tmp_path / "batch")).outcomes.select(got.columns)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
-    assert len(feeds._done_batches(spark, out)) == 3
+    assert all(feeds._finished(spark, out, i) for i in range(3)) and feeds._finished(spark, out, 3) is None
 
 
 def test_signup_stream_matches_batch(spark, odd_root, tmp_path):
