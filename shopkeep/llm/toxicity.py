@@ -62,10 +62,6 @@ class Grammar(NamedTuple):
     insults: dict[str, float]
     curve: tuple[float, ...]
 
-    def score(self, text: str) -> float:
-        z = float(np.dot(self.curve, clause_features(text, self.insults, {})))
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
-
 
 def insult_weight(word: str, insults: dict[str, float]) -> float:
     return max((insults.get(t, 0.0) for t in terms(word)), default=0.0)
