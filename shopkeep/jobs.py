@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.exprs import request_lines
-from shopkeep.operators import ingest, maintenance, placement, quality, sketches, validation
-from shopkeep.plans import close, forecast, reports, summaries
+from shopkeep.operators import (
+    customer_merge, ingest, ledger, maintenance, partner_import, placement, quality, sketches, validation)
+from shopkeep.plans import affinity, close, forecast, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
-from shopkeep.sources.durable import read_marker, write_marker
+from shopkeep.sources.durable import read_marker, write_marker, written
 from shopkeep.sources.schema import SCHEMAS, STORE_TABLES
 from shopkeep.sources.store import high_water_marks, table_paths, write_store, write_version
 from shopkeep.sources.tables import customer_names, read_distinct, read_stream, read_table
@@ -348,6 +349,37 @@ def possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     return summaries.possible_duplicate_customers(read_table(spark, root, "shop_customers"))
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the ids of one person (linked by their emails) into the smallest and move their
+    orders to it in a new store version; return what became of every id."""
+    out = new_run_dir(spark, "merge_duplicate_customers")
+    customers, orders = read_table(spark, root, "shop_customers"), _orders(spark, root)
+    merged = written(customer_merge.merged_ids(customers, f"{out}/work"), f"{out}/work", "merged")
+    gone = merged.where(F.col("merged_id") != F.col("customer_id"))
+    write_version(spark, f"{out}/store", base=root, replaced={
+        "shop_customers": customers.join(gone, "customer_id", "left_anti"),
+        "shop_orders": customer_merge.move_orders(orders, merged)})
+    return customer_merge.merge_report(merged, orders)
+
+
+def import_partner_sales(spark: SparkSession, root: str, partner: str | None = None,
+                         refuse_all: bool = False) -> DataFrame:
+    """Insert the products, orders and lines of another shop, read from the folder ``partner``
+    (by default beside the store's tables), into a new store version, with refused rows beside
+    it; return one row per partner order. With ``refuse_all``, one bad row leaves the store
+    unchanged: only the refused rows are written."""
+    out = new_run_dir(spark, "import_partner_sales")
+    parts, orders, lines = (spark.read.parquet(f"{partner or root}/{t}.parquet") for t in ("part", "orders", "lineitem"))
+    last_ids = high_water_marks(spark, root, _store_tables(spark, root))
+    result = partner_import.import_partner_sales(
+        parts, orders, lines, read_table(spark, root, "shop_customers"), last_ids, f"{out}/work", refuse_all)
+    for table, rows in result.refused.items():
+        rows.write.parquet(f"{out}/refused/{table}")
+    if result.tables:
+        write_version(spark, f"{out}/store", base=root, appended=result.tables)
+    return result.report
+
+
 def request_line_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per requested line: product and quantity paired by position."""
     return request_lines(read_table(spark, root, "order_requests"), "customer_id").select(
@@ -459,6 +491,14 @@ def stockout_products(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("skipped_lines", F.lit(0)).alias("skipped_lines"))
 
 
+def stock_movement_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every change to each product's stock from placing the requests, deducting sold units and
+    removing products, in order with the running balance."""
+    result, tables, _ = _placement(spark, root, "complete", job="stock_movement_ledger")
+    return ledger.stock_movements(tables["shop_products"], result, _lines(spark, root),
+                                  read_table(spark, root, "removal_requests"))
+
+
 def _input_state(spark: SparkSession, root: str) -> str:
     """A digest of the files that placement reads: their names, sizes and times."""
     states = []
@@ -586,6 +626,11 @@ def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
                                             month=dt.date(2025, 7, 1))
 
 
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of products is bought together, compared with chance."""
+    return affinity.product_affinity(read_table(spark, root, "shop_order_details"), _products(spark, root))
+
+
 def end_of_day_close(spark: SparkSession, root: str) -> DataFrame:
     """Nightly close into a fresh run folder; see ``shopkeep.plans.close``."""
     checkpoint_root(spark)

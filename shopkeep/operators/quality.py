@@ -112,19 +112,15 @@ def check_non_negative(products: DataFrame) -> DataFrame:
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference names no parent, on the three relationships.
 
-    Each child table is scanned once: it is left-joined to the distinct keys of each of
-    its parents, and the references that found no parent are exploded into violations.
+    Each reference is an anti join straight to the parent table. Grouping the parent's keys
+    first would keep adaptive execution from splitting the rows of a customer or product
+    that very many children name.
     """
     frames = []
-    children = dict.fromkeys(child for child, _, _, _ in FOREIGN_KEYS)
-    for child in children:
-        edges = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child]
-        rows = tables[child].select(KEYS[child], *[col for col, _, _ in edges])
-        for col, parent, pcol in edges:
-            parents = tables[parent].select(F.col(pcol).alias(col)).distinct().withColumn(f"_has_{col}", F.lit(True))
-            rows = rows.join(parents, col, "left")
-        frames.append(_exploded(rows, child, "foreign_key", [
-            (col, F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), F.col(col)) for col, _, _ in edges]))
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        rows = tables[child].where(F.col(col).isNotNull()).select(KEYS[child], col)
+        orphans = rows.join(tables[parent].select(F.col(pcol).alias(col)), col, "left_anti")
+        frames.append(_exploded(orphans, child, "foreign_key", [(col, F.lit(True), F.col(col))]))
     return _union(frames).distinct()
 
 

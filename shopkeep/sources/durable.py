@@ -13,7 +13,18 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` written once as ``folder/name`` and read back.
+
+    This cuts the lineage, so a lost executor costs no more than reading the files again, and
+    it drops the partitioning of ``df``, so that adaptive execution can split a hot key when
+    the rows are joined next (it leaves a join alone whose other side is already grouped)."""
+    path = f"{folder}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
