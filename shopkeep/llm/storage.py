@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopkeep.session import new_run_dir
+from shopkeep.sources.durable import written
 
 
 def committed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -18,14 +19,9 @@ def committed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def written(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """``df`` written once as ``folder/name`` and read back, which cuts its lineage: a lost
-    executor then costs no more than reading the files again."""
-    path = f"{folder}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run in the shared checkpoint folder."""
     return new_run_dir(spark, name)
+
+
+__all__ = ["committed_table", "work_dir", "written"]
