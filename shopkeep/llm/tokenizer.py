@@ -19,6 +19,7 @@ import numpy as np
 # The control characters 1C-1F count as white space in Python but not in the tokenizers.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WIDE_SPACE = re.compile(r"\s\s|\0")
+SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
 MEMO_PIECES = 800_000
 MEMO_PIECE_CHARS = 64
 
@@ -58,6 +59,15 @@ class PieceEncoder:
             self.library = Tokenizer.from_str(content.decode("utf-8"))
             self.library.no_truncation()
             self.library.no_padding()
+        self.opening = self._opening_ids()
+
+    def _opening_ids(self) -> np.ndarray | None:
+        """For a byte-level vocabulary, which ids stand for text that begins with a space."""
+        if self.kind == "model" or type(self.library.decoder).__name__ != "ByteLevel":
+            return None
+        opening = np.zeros(self.library.get_vocab_size(), bool)
+        opening[[i for token, i in self.library.get_vocab(with_added_tokens=False).items() if token.startswith(SPACE_BYTE)]] = True
+        return opening
 
     def vocabulary_size(self) -> int:
         return self.library.get_piece_size() if self.kind == "model" else self.library.get_vocab_size()
@@ -91,11 +101,28 @@ class PieceEncoder:
         """Add pieces to the memo. A closing comma or full stop after a word is encoded apart."""
         closed = {p for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isalnum()}
         plain = (pieces - closed) | {p[:-1] for p in closed} | {p[-1] for p in closed}
-        new = list(plain.difference(self.memo))
-        self.memo.update(zip(new, self._library_ids(new)))
+        new = plain.difference(self.memo)
+        if self.opening is not None:
+            new -= self._learn_joined([p for p in new if p[:1] == " " and p.count(" ") == 1
+                                       and not p[1:2].isspace() and not p[-1].isspace()])
+        self.memo.update(zip(new, self._library_ids(list(new))))
         for piece in closed:
             self.memo[piece] = self.memo[piece[:-1]] + self.memo[piece[-1]]
 
+    def _learn_joined(self, words: list[str]) -> set[str]:
+        """Add words that hold one space, at their start, from one call on the joined words, which
+        costs half of a call for each. A word begins at each id that opens with a space; when
+        their number is not that of the words (a special string took a space), nothing is learnt."""
+        if not words:
+            return set()
+        ids = next(iter(self._library_ids(["".join(words)])))
+        begins = np.flatnonzero(self.opening[np.frombuffer(ids, "<u4")]) * 4
+        if len(begins) != len(words) or begins[0] != 0:
+            return set()
+        begins = begins.tolist()
+        self.memo.update(zip(words, map(ids.__getitem__, map(slice, begins, begins[1:] + [len(ids)]))))
+        return set(words)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(kind: str, content: bytes) -> PieceEncoder:

@@ -1,6 +1,7 @@
 """Operators that read one text at a time. All texts here are made up for the tests."""
 
 import os
+import random
 import re
 import zlib
 
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopkeep.llm import page_text, personal_data, quality, token_counts, token_files, toxicity
-from shopkeep.llm.tokenizer import default_folder
+from shopkeep.llm.tokenizer import PieceEncoder, default_folder, read_tokenizer
 
 DOCS = "doc_id long, text string, words int"
 ODD_TEXTS = [None, "", " ", "\n\n", "plain words, here.", "<|endoftext|> a\n\n  b<|endoftext|>  c  ", "\x1c. it's\t\tit 's",
@@ -155,3 +156,15 @@ def test_checksums_are_unsigned(spark, odd_docs, tmp_path):
     token_files.write_token_files(odd_docs, os.path.join(default_folder(), "byte_bpe_50k.json"), str(tmp_path / "corpus"))
     for row in token_files.document_digests(spark, str(tmp_path / "corpus")).where("doc_id = 0").collect():
         assert (row.n_tokens, row.ids_crc32) == (1, zlib.crc32(b"\0\0\0\0"))
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_have_the_ids_of_the_whole_text(file):
+    path = os.path.join(default_folder(), file)
+    encoder = PieceEncoder(*read_tokenizer(path))
+    # Deliberately odd strings, made up for the test: special strings, wide spaces, control characters.
+    parts = [" ", "  ", "\t", "\n", "\x1c", "　", "\xa0", "\0", "word", "Ġ", "'ll", "12", ",", ".", "<|endoftext|>", "\U0001f600"]
+    dice = random.Random(5)
+    for text in ["".join(dice.choices(parts, k=dice.randint(0, 30))) for _ in range(3_000)]:
+        expected = encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
