@@ -53,7 +53,10 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     start = f"{state_dir}/start"
     if not committed(spark, start):
         totals = rows.groupBy("product_id").agg(F.sum("q").alias("_total"), F.first("stock").alias("_stock"))
-        contested = totals.where(F.col("_total") > F.col("_stock")).select("product_id", F.lit(True).alias("_hot"))
+        # Written first: a join to rows just grouped by product could not be split for a best-seller.
+        totals.where(F.col("_total") > F.col("_stock")).select("product_id", F.lit(True).alias("_hot")).write.mode(
+            "overwrite").parquet(f"{state_dir}/contested")
+        contested = spark.read.schema("product_id bigint, _hot boolean").parquet(f"{state_dir}/contested")
         tagged = rows.join(contested, "product_id", "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
         if not single_row_units:
             tagged = tagged.withColumn("_unit_hot", F.max("_hot").over(Window.partitionBy(*unit_cols)))

@@ -65,8 +65,10 @@ def validate(requests: DataFrame, customers: DataFrame, products: DataFrame,
     when valid) and, for a line reason, ``bad_line_no`` and ``bad_product_id``; ``lines``
     has every request line with ``price``, ``stock`` and ``amount`` = price x quantity.
     """
-    known = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct() \
-        .withColumn("_known", F.lit(True))
+    # A semi join straight to the customers, which adaptive execution can split for a customer
+    # with very many requests.
+    known = requests.select("request_id", "customer_id").join(
+        customers.select("customer_id"), "customer_id", "left_semi").select("request_id", F.lit(True).alias("_known"))
     prod = products.select("product_id", "price", "stock", F.lit(True).alias("_prod"))
     lines = request_lines(requests).join(prod, "product_id", "left").select(
         "request_id", "line_no", "product_id", "quantity", "price", "stock",
@@ -82,7 +84,7 @@ def validate(requests: DataFrame, customers: DataFrame, products: DataFrame,
         F.max(F.when(counted, ~money_fits(F.col("amount")))).alias("_line_over"),
         F.sum(F.when(counted, F.col("amount"))).alias("_sum"),
     )
-    req = requests.select("request_id", "customer_id", "product_ids").join(known, "customer_id", "left")
+    req = requests.select("request_id", "customer_id", "product_ids").join(known, "request_id", "left")
     checked = req.join(per_request, "request_id", "left")
     overflow = F.coalesce(F.col("_line_over"), F.lit(False)) | F.coalesce(~money_fits(F.col("_sum")), F.lit(False))
     reason = (

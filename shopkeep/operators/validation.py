@@ -51,7 +51,9 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
 
 
 def _kept_keys(flagged: DataFrame, key: str, alias: str) -> DataFrame:
-    return flagged.where(F.size("rules") == 0).select(F.col(key).alias(alias)).distinct().withColumn(f"{alias}_ok", F.lit(True))
+    """Keys of the kept rows, each held by one row. They are not grouped again, so that adaptive
+    execution can split the children of a parent that very many rows name."""
+    return flagged.where(F.size("rules") == 0).select(F.col(key).alias(alias), F.lit(True).alias(f"{alias}_ok"))
 
 
 def flag_store(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -61,7 +63,7 @@ def flag_store(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     the kept and quarantined outputs and the counts."""
     out: dict[str, DataFrame] = {}
     cust = _with_key_rule(raw["shop_customers"], "shop_customers")
-    emails = shared_emails(cust).select("email").distinct().withColumn("_shared", F.lit(True))
+    emails = shared_emails(cust).select("email").distinct().withColumn("_shared", F.lit(True)).checkpoint()
     cust = cust.join(emails, "email", "left")
     cust_rules = _row_rules("shop_customers") + [("unique", F.coalesce(F.col("_shared"), F.lit(False)))]
     out["shop_customers"] = cust.select(*raw["shop_customers"].columns, _rules(*cust_rules).alias("rules")).checkpoint()
