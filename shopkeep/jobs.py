@@ -595,6 +595,20 @@ def placement_stream(spark: SparkSession, root: str, run_id: str | None = None)
     return feeds.placement_outcomes(spark, out)
 
 
+def placement_stream_any_order(spark: SparkSession, root: str, feed: str | None = None,
+                               run_id: str | None = None) -> DataFrame:
+    """Requests placed as they arrive, file by file, from the folder ``feed`` (by default beside the
+    store), where later files may bring smaller request ids; earlier outcomes are corrected, so
+    the last ones equal placing all requests at once."""
+    checkpoint_root(spark)
+    out = _stream_dir(spark, "placement_stream_any_order", run_id)
+    feeds.run_placement_any_order(
+        read_stream(spark, feed or root, "order_requests", max_files=1), read_table(spark, root, "shop_customers"),
+        _products(spark, root), _last_id(spark, root, "shop_orders"), _last_id(spark, root, "shop_order_details"),
+        out, PLACEMENT_TIME)
+    return feeds.current_rows(spark, out, "outcomes").select("request_id", "status", "order_id", "total_amount")
+
+
 # Approximate dashboards and planning ----------------------------------------------------
 
 def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:

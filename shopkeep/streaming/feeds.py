@@ -199,6 +199,64 @@ def placement_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return _outcomes(spark, out)
 
 
+def run_placement_any_order(requests: DataFrame, customers: DataFrame, products: DataFrame, max_order_id: int,
+                            max_line_id: int, out: str, now: dt.datetime) -> None:
+    """Place requests all-or-nothing when a later batch may bring smaller request ids.
+
+    A request's outcome depends on smaller ids only. So a batch keeps what was decided below its
+    smallest id and places everything from there on again, with the stock and ids that the kept
+    part leaves; the rows of the latest batch that placed a request count (``current_rows``).
+    A batch that continues after the largest id starts from the stock the last batch wrote and
+    reads no history, so the work repeated is that of the ids overtaken."""
+    spark = requests.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if _finished(spark, out, batch_id) is not None:
+            return
+        batch.write.mode("overwrite").parquet(_batch_path(out, "requests", batch_id))
+        arrived = spark.read.schema(batch.schema).parquet(_batch_path(out, "requests", batch_id))
+        first, last = arrived.agg(F.min("request_id"), F.max("request_id")).first()
+        if first is None:
+            return
+        prods, ids = products, {"request": last, "order": max_order_id, "line": max_line_id}
+        previous = _previous(spark, out, batch_id)
+        if previous and first > previous[1]["request"]:
+            prods = spark.read.schema(products.schema).parquet(_batch_path(out, "products", previous[0]))
+            ids = previous[1] | {"request": last}
+        elif previous:
+            kept = current_rows(spark, out, "lines", previous[0]).where(F.col("request_id") < first)
+            prods = placement.stock_after(products, kept.groupBy("product_id").agg(
+                F.sum("quantity").cast("bigint").alias("used")))
+            order, line = kept.agg(F.max("order_id"), F.max("order_detail_id")).first()
+            ids = {"request": max(last, previous[1]["request"]), "order": order or max_order_id, "line": line or max_line_id}
+            seen = spark.read.parquet(f"{out}/requests").where(F.col("batch") <= batch_id)
+            arrived = seen.where(F.col("request_id") >= first).select(*batch.columns)
+        result = placement.place(arrived, customers, prods, mode="complete", max_order_id=ids["order"],
+                                 max_line_id=ids["line"], now=now, state_dir=f"{out}/allocation/{batch_id}")
+        owner = result.outcomes.where(F.col("order_id").isNotNull()).select("request_id", "order_id")
+        for name, rows in {"outcomes": result.outcomes.select("request_id", "status", "order_id", "total_amount"),
+                           "lines": result.lines, "headers": result.headers.join(owner, "order_id"),
+                           "products": placement.stock_after(prods, result.used)}.items():
+            rows.write.mode("overwrite").parquet(_batch_path(out, name, batch_id))
+        for kind, table, key in (("order", "outcomes", "order_id"), ("line", "lines", "order_detail_id")):
+            issued = spark.read.parquet(_batch_path(out, table, batch_id)).agg(F.max(key)).first()[0]
+            ids[kind] = ids[kind] if issued is None else int(issued)
+        write_marker(spark, f"{out}/finished/{batch_id}", ids)
+
+    run_available(requests.writeStream.foreachBatch(handle), f"{out}/_checkpoint")
+
+
+def current_rows(spark: SparkSession, out: str, name: str, upto: int | None = None) -> DataFrame:
+    """The ``outcomes``, ``headers`` or ``lines`` that count after batch ``upto`` (by default the
+    last): of every request, those of the latest batch that placed it."""
+    def batches(table: str) -> DataFrame:
+        rows = spark.read.parquet(f"{out}/{table}")
+        return rows if upto is None else rows.where(F.col("batch") <= upto)
+
+    latest = batches("outcomes").groupBy("request_id").agg(F.max("batch").alias("batch"))
+    return batches(name).join(latest, ["request_id", "batch"], "left_semi").drop("batch")
+
+
 # DuckDB statements of what the streams hold once the whole input has arrived.
 DAILY_REVENUE_STREAM_SQL = """
 SELECT CAST(order_date AS DATE) AS order_day, COUNT(*) AS n_orders,

@@ -77,6 +77,25 @@ def test_placement_stream_matches_batch(spark, small_root, tmp_path):
     assert all(feeds._finished(spark, out, i) for i in range(3)) and feeds._finished(spark, out, 3) is None
 
 
+def test_placement_in_any_order_matches_batch(spark, small_root, tmp_path):
+    """Requests arrive shuffled over three batches."""
+    feed, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _split(spark, small_root, "order_requests", feed, 3, F.xxhash64("request_id"))
+    customers = read_table(spark, small_root, "shop_customers")
+    products = read_table(spark, small_root, "shop_products")
+    feeds.run_placement_any_order(read_stream(spark, feed, "order_requests", max_files=1), customers, products,
+                                  1_000, 5_000, out, NOW)
+    batch = placement.place(read_table(spark, small_root, "order_requests"), customers, products, mode="complete",
+                            max_order_id=1_000, max_line_id=5_000, now=NOW, state_dir=str(tmp_path / "batch"))
+    for name, expected in {"outcomes": batch.outcomes, "lines": batch.lines, "headers": batch.headers}.items():
+        got = feeds.current_rows(spark, out, name)
+        columns = [c for c in got.columns if c in expected.columns]
+        assert got.count() == expected.count()
+        assert got.select(columns).exceptAll(expected.select(columns)).count() == 0
+    left = spark.read.parquet(f"{out}/products").where("batch = 2").drop("batch")
+    assert left.exceptAll(placement.stock_after(products, batch.used)).count() == 0
+
+
 def test_signup_stream_matches_batch(spark, odd_root, tmp_path):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     _split(spark, odd_root, "customer_signups", root, 3, "signup_seq")
