@@ -47,40 +47,40 @@ def order_lines_wide(spark: SparkSession, root: str) -> DataFrame:
                                     customer_names(spark, root), _products(spark, root))
 
 
-def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every product line customer 1 bought, with names, order date and quantity."""
+def customer_order_history(spark: SparkSession, root: str, customer_id: int = 1) -> DataFrame:
+    """Every product line that a customer bought, with names, order date and quantity."""
     return reports.customer_order_history(read_table(spark, root, "shop_orders"), customer_names(spark, root),
                                           read_table(spark, root, "shop_order_details"), _products(spark, root),
-                                          customer_id=1)
+                                          customer_id=customer_id)
 
 
-def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
-    """The product with the most units sold (grouped by product id)."""
-    return reports.best_selling_products(_lines(spark, root), _products(spark, root), k=1)
+def best_selling_products(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
+    """The ``k`` products with the most units sold (grouped by product id)."""
+    return reports.best_selling_products(_lines(spark, root), _products(spark, root), k=k)
 
 
-def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The three customers with the largest summed order totals."""
-    return reports.top_customers(_orders(spark, root), customer_names(spark, root), k=3)
+def top_customers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` customers with the largest summed order totals."""
+    return reports.top_customers(_orders(spark, root), customer_names(spark, root), k=k)
 
 
-def monthly_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """Per product name, order totals by month number relative to June 2025 (month numbers only)."""
+def monthly_sales_pivot(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 6, 15)) -> DataFrame:
+    """Per product name, order totals by month number relative to the month of ``as_of`` (month numbers only)."""
     return reports.monthly_sales_pivot(_lines(spark, root), _orders(spark, root), _products(spark, root),
-                                       as_of=dt.date(2025, 6, 15))
+                                       as_of=as_of)
 
 
-def trailing_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
-    """Per product name, line revenue in the six calendar months ending February 2025."""
+def trailing_revenue_pivot(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 2, 15)) -> DataFrame:
+    """Per product name, line revenue in the six calendar months ending with that of ``as_of``."""
     return reports.trailing_revenue_pivot(read_table(spark, root, "shop_order_details"),
                                           read_table(spark, root, "shop_orders"),
                                           _products(spark, root),
-                                          as_of=dt.date(2025, 2, 15))
+                                          as_of=as_of)
 
 
-def nth_priciest_per_category(spark: SparkSession, root: str) -> DataFrame:
-    """Products holding the second price rank in their category (ranks leave gaps)."""
-    return reports.nth_priciest_per_category(_products(spark, root), n=2)
+def nth_priciest_per_category(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Products holding the ``n``-th price rank in their category (ranks leave gaps)."""
+    return reports.nth_priciest_per_category(_products(spark, root), n=n)
 
 
 def customer_purchase_report(spark: SparkSession, root: str) -> DataFrame:
@@ -392,15 +392,16 @@ PLACEMENT_TIME = dt.datetime(2025, 8, 1)
 
 
 def _placement(spark: SparkSession, root: str, mode: str, state_dir: str | None = None,
-               job: str = "placement") -> tuple[placement.Placement, dict[str, DataFrame], str]:
+               job: str = "placement", now: dt.datetime = PLACEMENT_TIME,
+               feeds_root: str | None = None) -> tuple[placement.Placement, dict[str, DataFrame], str]:
     checkpoint_root(spark)
     tables = _store_tables(spark, root)
     run = state_dir or new_run_dir(spark, job)
     result = placement.place(
-        read_table(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
+        read_table(spark, feeds_root or root, "order_requests"), tables["shop_customers"], tables["shop_products"],
         mode=mode, max_order_id=_last_id(spark, root, "shop_orders"),
         max_line_id=_last_id(spark, root, "shop_order_details"),
-        now=PLACEMENT_TIME, state_dir=f"{run}/allocation")
+        now=now, state_dir=f"{run}/allocation")
     return result, tables, run
 
 
@@ -420,29 +421,37 @@ def _write_placed_store(spark: SparkSession, root: str, tables: dict[str, DataFr
     )
 
 
-def _place_and_write(spark: SparkSession, root: str, mode: str, job: str) -> placement.Placement:
-    result, tables, run = _placement(spark, root, mode, job=job)
-    _write_placed_store(spark, root, tables, result, f"{run}/store", mode)
+def _place_and_write(spark: SparkSession, root: str, mode: str, job: str, now: dt.datetime,
+                     feeds_root: str | None, out: str | None) -> placement.Placement:
+    result, tables, run = _placement(spark, root, mode, job=job, now=now, feeds_root=feeds_root)
+    _write_placed_store(spark, root, tables, result, out or f"{run}/store", mode)
     return result
 
 
-def place_orders_complete(spark: SparkSession, root: str) -> DataFrame:
-    """Place every request whole or not at all, in request_id order; write the new store."""
-    result = _place_and_write(spark, root, "complete", "place_orders_complete")
+def place_orders_complete(spark: SparkSession, root: str, now: dt.datetime = PLACEMENT_TIME,
+                          feeds_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Place every request whole or not at all, in request_id order; write the new store.
+
+    The orders are dated ``now``. The requests come from ``feeds_root`` (by default beside the
+    store) and the new store version goes to the new folder ``out`` (by default below the
+    checkpoint folder), which is the ``root`` of the next day's run."""
+    result = _place_and_write(spark, root, "complete", "place_orders_complete", now, feeds_root, out)
     return result.outcomes.select("request_id", "status", "order_id", "total_amount")
 
 
-def place_orders_basic(spark: SparkSession, root: str) -> DataFrame:
+def place_orders_basic(spark: SparkSession, root: str, now: dt.datetime = PLACEMENT_TIME,
+                       feeds_root: str | None = None, out: str | None = None) -> DataFrame:
     """As ``place_orders_complete``, reporting a shortage as a bare 'Insufficient Stock'."""
-    result = _place_and_write(spark, root, "basic", "place_orders_basic")
+    result = _place_and_write(spark, root, "basic", "place_orders_basic", now, feeds_root, out)
     return result.outcomes.select(
         "request_id", "status", "order_id", "total_amount",
         F.when((F.col("status") == "rejected") & F.col("reason").isNull(), F.lit(placement.INSUFFICIENT)).alias("message"))
 
 
-def place_orders_partial(spark: SparkSession, root: str) -> DataFrame:
+def place_orders_partial(spark: SparkSession, root: str, now: dt.datetime = PLACEMENT_TIME,
+                         feeds_root: str | None = None, out: str | None = None) -> DataFrame:
     """Place requests line by line, skipping lines that do not fit; write the new store."""
-    result = _place_and_write(spark, root, "partial", "place_orders_partial")
+    result = _place_and_write(spark, root, "partial", "place_orders_partial", now, feeds_root, out)
     return result.outcomes.select("request_id", "status", "order_id", "total_amount", "lines_filled", "lines_skipped")
 
 
