@@ -1,8 +1,8 @@
 """Encoding whole texts with a tokenizer file, word by word through a memo.
 
 A text is cut before every run of white space. Byte-level and word-end BPE tokenizers start a
-new word at each such place, and again between a word and a comma or full stop, so the ids of a
-text are the ids of its pieces in order, and a piece seen before need not be encoded again.
+new word at each such place, and again between a letter or digit and a comma or full stop, so the
+ids of a text are the ids of its pieces in order, and a piece seen before need not be encoded again.
 Strings that the tokenizer treats as special hold no white space and end otherwise, so they stay
 whole inside one piece.
 """
@@ -97,9 +97,16 @@ class PieceEncoder:
                 memo.pop(piece, None)
         return ids
 
+    def _ends_word(self, word: str) -> bool:
+        """Whether a comma or full stop after ``word`` starts a new word. Normalising can turn a last
+        letter into a letter and a combining mark, which stays in one word with what follows."""
+        if word.isascii() or self.library.normalizer is None:
+            return word[-1:].isalnum()
+        return word[-1].isalnum() and self.library.normalizer.normalize_str(word)[-1:].isalnum()
+
     def _learn(self, pieces: set[str]) -> None:
         """Add pieces to the memo. A closing comma or full stop after a word is encoded apart."""
-        closed = {p for p in pieces if p[-1:] in (",", ".") and p[-2:-1].isalnum()}
+        closed = {p for p in pieces if p[-1:] in (",", ".") and self._ends_word(p[:-1])}
         plain = (pieces - closed) | {p[:-1] for p in closed} | {p[-1] for p in closed}
         new = plain.difference(self.memo)
         if self.opening is not None:

@@ -162,8 +162,10 @@ def test_checksums_are_unsigned(spark, odd_docs, tmp_path):
 def test_pieces_have_the_ids_of_the_whole_text(file):
     path = os.path.join(default_folder(), file)
     encoder = PieceEncoder(*read_tokenizer(path))
-    # Deliberately odd strings, made up for the test: special strings, wide spaces, control characters.
-    parts = [" ", "  ", "\t", "\n", "\x1c", "　", "\xa0", "\0", "word", "Ġ", "'ll", "12", ",", ".", "<|endoftext|>", "\U0001f600"]
+    # Deliberately odd strings, made up for the test: special strings, wide spaces, control characters,
+    # letters that normalise to a letter and a combining mark.
+    parts = [" ", "  ", "\t", "\n", "\x1c", "　", "\xa0", "\0", "word", "Ġ", "'ll", "12", ",", ".", "<|endoftext|>", "\U0001f600",
+             "\u0130", "\u09dc"]
     dice = random.Random(5)
     for text in ["".join(dice.choices(parts, k=dice.randint(0, 30))) for _ in range(3_000)]:
         expected = encoder.library.encode(text, add_special_tokens=False).ids
