@@ -5,43 +5,36 @@ after another. As in proportionate-fair scheduling, the n-th block of a source w
 start no earlier than n / w and must end by (n + 1) / w; always taking the released block with the
 earliest deadline keeps every source within one block of its share at any point of the mix.
 
-With weights in whole parts of a period the schedule repeats, so only one period has to be worked
-out, and every document computes its own place. When a source runs out, the others go on with
-their weights scaled up; no document is dropped or repeated.
+Weights are whole parts of a period far longer than any mix, so that rounding them never adds up to
+a block. The blocks are planned on one machine, a few microseconds each; documents look up the place
+of their block. When a source runs out, the others go on with their weights scaled up; no document
+is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopkeep.functions.scan import dense_sequence
 from shopkeep.llm.storage import work_dir, written
 
-PERIOD = 1_000
+PERIOD = 1 << 60
 BLOCK_DOCS = 8
 
 
-class Turn(NamedTuple):
-    """One source's part in a phase of the mix: its first and one past its last block, the slot
-    where the phase starts, and the source's slots within a period."""
-    source: str | None
-    first_block: int
-    end_block: int
-    start: int
-    period: int
-    offsets: list[int]
-
-
 def whole_parts(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
     """Weights as whole numbers of at least 1 that add up to ``period``, by largest remainder."""
-    total = sum(weights.values())
+    total = sum(map(Fraction, weights.values()))
     free = period - len(weights)
-    exact = {s: free * w / total for s, w in weights.items()}
+    exact = {s: free * Fraction(w) / total for s, w in weights.items()}
     parts = {s: 1 + int(x) for s, x in exact.items()}
     by_rest = sorted(weights, key=lambda s: (int(exact[s]) - exact[s], str(s)))
     for source in by_rest[:period - sum(parts.values())]:
@@ -49,43 +42,45 @@ def whole_parts(weights: Mapping[str | None, float], period: int) -> dict[str |
     return parts
 
 
-def fair_period(parts: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source in one period: earliest deadline first among released blocks."""
+def fair_period(parts: Mapping[str | None, int], blocks: Mapping[str | None, int] | None = None) -> dict[str | None, array]:
+    """The slots of each source: earliest deadline first among released blocks. They cover one
+    period, or end where the first source has placed its number of ``blocks``."""
     period = sum(parts.values())
-    waiting = sorted(((i * period // n, -(-(i + 1) * period // n), str(s), s) for s, n in parts.items() for i in range(n)),
-                     key=lambda block: block[:3])
-    slots: dict[str | None, list[int]] = {s: [] for s in parts}
-    ready: list[tuple[int, str, int]] = []
-    at = 0
-    for slot in range(period):
-        while at < len(waiting) and waiting[at][0] <= slot:
-            heapq.heappush(ready, (waiting[at][1], waiting[at][2], at))
-            at += 1
-        slots[waiting[heapq.heappop(ready)[2]][3]].append(slot)
-    return slots
-
-
-def plan_mix(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], period: int = PERIOD) -> list[Turn]:
-    """The phases of the mix for the given block counts; a phase ends when a source runs out."""
+    names = sorted(parts, key=str)
+    shares = [parts[s] for s in names]
+    ends = [parts[s] if blocks is None else blocks[s] for s in names]
+    slots = [array("q") for _ in names]
+    waiting = [(0, i) for i in range(len(names))]  # release and source of each source's next block
+    ready: list[tuple[int, int]] = []  # deadline and source
+    slot = 0
+    while slot < period:
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * period // shares[i]), i))
+        i = heapq.heappop(ready)[1]
+        slots[i].append(slot)
+        slot += 1
+        if len(slots[i]) < ends[i]:
+            heapq.heappush(waiting, (len(slots[i]) * period // shares[i], i))
+        elif blocks is not None:
+            break
+    return dict(zip(names, slots))
+
+
+def plan_mix(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> dict[str | None, np.ndarray]:
+    """The slot of every block of each source, for the given block counts."""
     left = {s: n for s, n in blocks.items() if n}
-    done = dict.fromkeys(left, 0)
-    start, turns = 0, []
+    planned: dict[str | None, list[np.ndarray]] = {s: [] for s in left}
+    start = 0
     while left:
-        length = max(period, 10 * len(left))
-        slots = fair_period(whole_parts({s: weights[s] for s in left}, length))
-        # The slot after a source's last block; the phase lasts until the first source gets there.
-        ends = {s: (n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in left.items()}
-        end = min(ends.values())
-        for source in list(left):
-            full, rest = divmod(end, length)
-            used = full * len(slots[source]) + sum(o < rest for o in slots[source])
-            turns.append(Turn(source, done[source], done[source] + used, start, length, slots[source]))
-            done[source] += used
-            left[source] -= used
+        slots = fair_period(whole_parts({s: weights[s] for s in left}, PERIOD), left)
+        for source, found in slots.items():
+            planned[source].append(np.frombuffer(found, np.int64) + start)
+            left[source] -= len(found)
             if not left[source]:
                 del left[source]
-        start += end
-    return turns
+        start += sum(map(len, slots.values()))
+    return {s: np.concatenate(found) for s, found in planned.items()}
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, flatten: float = 0.5,
@@ -106,20 +101,17 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     sizes = {r.source: (r.first, r.n) for r in
              numbered.groupBy("source").agg(F.min("_place").alias("first"), F.count("*").alias("n")).collect()}
     chosen = {s: n ** flatten for s, (_, n) in sizes.items()} if weights is None else weights
-    turns = plan_mix({s: -(-n // block_docs) for s, (_, n) in sizes.items()}, chosen)
-    schema = "turn_source string, first_block long, end_block long, start long, period int, offsets array<int>"
-    plan = docs.sparkSession.createDataFrame(turns, schema).groupBy("turn_source").agg(F.collect_list(F.struct(
-        "first_block", "end_block", "start", "period", "offsets")).alias("turns"))
-    firsts = docs.sparkSession.createDataFrame([(s, first) for s, (first, _) in sizes.items()], "first_source string, first long")
-    # Both tables have one row for each source.
-    plan = plan.join(firsts, F.col("turn_source").eqNullSafe(F.col("first_source")))
-    placed = numbered.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("turn_source")))
+    spark = docs.sparkSession
+    plan = plan_mix({s: -(-n // block_docs) for s, (_, n) in sizes.items()}, chosen)
+    slots = spark.createDataFrame(pa.table({
+        "block_first": np.concatenate([np.full(len(found), sizes[s][0], np.int64) for s, found in plan.items()] or [np.empty(0, np.int64)]),
+        "block": np.concatenate([np.arange(len(found)) for found in plan.values()] or [np.empty(0, np.int64)]),
+        "slot": np.concatenate([*plan.values()] or [np.empty(0, np.int64)])}))
+    firsts = spark.createDataFrame([(s, first) for s, (first, _) in sizes.items()], "first_source string, first long")
+    # One row for each source.
+    placed = numbered.join(F.broadcast(firsts), F.col("source").eqNullSafe(F.col("first_source")))
     index = F.col("_place") - F.col("first")
-    block = F.floor(index / block_docs)
-    turn = F.get(F.filter("turns", lambda t: (t.first_block <= block) & (block < t.end_block)), F.lit(0))
-    placed = placed.withColumn("_turn", turn).withColumn("_nth", block - F.col("_turn.first_block"))
-    each = F.size("_turn.offsets")
-    slot = (F.col("_turn.start") + F.floor(F.col("_nth") / each) * F.col("_turn.period")
-            + F.get("_turn.offsets", (F.col("_nth") % each).cast("int")))
-    return placed.withColumn("slot", slot.cast("long")).select(
-        "doc_id", "source", *carried, "slot", (F.col("slot") * block_docs + index % block_docs).alias("position"))
+    placed = placed.withColumn("_index", index).withColumn("_block", F.floor(index / block_docs))
+    placed = placed.join(slots, (placed["first"] == slots["block_first"]) & (placed["_block"] == slots["block"]))
+    return placed.select("doc_id", "source", *[placed[c] for c in carried], slots["slot"],
+                         (slots["slot"] * block_docs + F.col("_index") % block_docs).alias("position"))

@@ -133,3 +133,14 @@ def test_fair_period_never_misses_a_deadline():
         assert sum(parts.values()) == 200
         for source, slots in mixing.fair_period(parts).items():
             assert all(i * 200 // parts[source] <= s < -(-(i + 1) * 200 // parts[source]) for i, s in enumerate(slots))
+
+
+@pytest.mark.parametrize("weights", [{"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1}, {"a": 0.9999, "b": 0.0001}])
+def test_a_long_mix_stays_within_one_block_of_unequal_weights(weights):
+    plan = mixing.plan_mix({s: int(300_000 * w) for s, w in weights.items()}, weights)
+    slots = np.sort(np.concatenate(list(plan.values())))
+    assert (slots == np.arange(len(slots))).all()
+    end = min(found[-1] for found in plan.values())  # until a source runs out
+    for source, found in plan.items():
+        placed = np.cumsum(np.isin(np.arange(end + 1), found))
+        assert np.abs(placed - weights[source] * np.arange(1, end + 2)).max() < 1.01
