@@ -2,8 +2,9 @@
 
 Every block element gets a density: characters per tag, lowered where much of the text sits in
 links. Articles are runs of dense paragraphs, so the element whose child blocks have the highest
-summed density holds the article. The lowest density on the way from there up to the body is the
-threshold that other parts of the page must reach to count as content as well.
+summed density holds the article. The lowest density on the way from there up to the root is the
+threshold that other parts of the page must reach to count as content as well; of such a part, the
+element with the highest sum is kept.
 """
 
 from __future__ import annotations
@@ -144,18 +145,23 @@ def content_nodes(page: Page) -> list[bool]:
     sums = [0.0] * count
     for node in range(1, count):
         sums[page.parent[node]] += densities[node]
-    best = max(range(count), key=lambda node: (sums[node], page.chars[node]))
+    sums = [total or own for total, own in zip(sums, densities)]
+    # The element with the highest sum within each element, itself included.
+    top = list(range(count))
+    for node in range(count - 1, 0, -1):
+        up = page.parent[node]
+        top[up] = max(top[up], top[node], key=lambda n: (sums[n], page.chars[n], -n))
+    best = top[0]
     threshold, node = densities[best], best
     while node:
         if page.tags[node] in ("article", "main"):
             best = node
         node = page.parent[node]
         threshold = min(threshold, densities[node])
+    chosen = {best} | {top[node] for node in range(count) if densities[node] >= threshold and top[node] != top[0]}
     inside = [False] * count
     for node in range(count):
-        up = page.parent[node]
-        beside = up == page.parent[best] and node != best and densities[node] >= max(threshold, densities[best])
-        inside[node] = node == best or inside[up] or (node > 0 and beside)
+        inside[node] = node in chosen or node > 0 and inside[page.parent[node]]
     return inside
 
 

@@ -111,6 +111,14 @@ def test_main_text_leaves_page_furniture_out(spark):
         (1, text, len(text)), (2, "", 0), (3, "cut off <b", 10), (1, text, len(text)), (None, "deep", 4)]
 
 
+def test_every_dense_section_of_a_page_without_article_tags_is_kept():
+    paragraph = "plain words " * 33
+    long, short = (f"<div>{f'<p>{paragraph}</p>' * n}</div>" for n in (5, 3))
+    menu = "<div>" + "<p><a href=x>Some link</a></p>" * 9 + "</div>"
+    for page in (long + short, short + menu + long, f"<div>{long}</div>{menu}<div><div>{short}</div></div>"):
+        assert page_text.main_text(f"<html><body>{page}</body></html>").split("\n") == [paragraph.strip()] * 8
+
+
 def test_ordinal_regression_orders_three_grades():
     random = np.random.default_rng(2)
     grades = random.integers(0, 3, 600)
