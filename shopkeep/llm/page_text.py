@@ -5,6 +5,9 @@ links. Articles are runs of dense paragraphs, so the element whose child blocks
 summed density holds the article. The lowest density on the way from there up to the root is the
 threshold that other parts of the page must reach to count as content as well; of such a part, the
 element with the highest sum is kept.
+
+Page furniture is left out first, by tag, role or words in class names and ids. Wrappers of a whole
+page often carry such words too, so one that holds an article or most of the text is not furniture.
 """
 
 from __future__ import annotations
@@ -26,33 +29,48 @@ BLOCKS = frozenset("html body main article section div header footer nav aside f
                    "details summary hr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head title script style noscript template svg iframe object button select textarea nav footer "
-                   "aside form dialog menu".split())
+                   "aside dialog menu".split())
 HIDDEN_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 # Words in class names and ids of page furniture.
 FURNITURE = frozenset("ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation "
                       "breadcrumb breadcrumbs header footer sidebar aside widget cookie cookies consent notice alert "
                       "popup modal overlay comment comments disqus replies share sharing social related recommended "
                       "newsletter subscribe signup login search pagination".split())
+# Names of elements that hold articles of their own beside the page's: readers' comments and teasers.
+SIDE_ARTICLES = frozenset("comment comments disqus replies related recommended".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # An opening tag on the left ends an open element on the right.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 
 
+class Part:
+    """An article, or an element that looks like furniture: its place among the start tags and in the text."""
+
+    def __init__(self, number: int, before: int, names: frozenset[str] | None):
+        self.number, self.before, self.names = number, before, names  # an article has no names
+        self.last, self.after = number, before
+
+
 class Page(HTMLParser):
-    """The block elements of a page as flat lists; a parent always precedes its children."""
+    """The block elements of a page as flat lists; a parent always precedes its children. Elements
+    in ``wrappers``, by the number of their start tag, are not furniture."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.parent, self.tags = [0], ["html"]
         self.chars, self.link_chars, self.inner_tags, self.link_tags = [0], [0], [0], [0]
-        self.open: list[tuple[str, int, bool]] = [("html", 0, False)]
+        self.open: list[tuple[str, int, str]] = [("html", 0, "")]
         self.links = 0
+        self.wrappers, self.started, self.read = wrappers, 0, 0
+        self.parts: list[Part] = []
+        self.open_parts: list[tuple[int, Part]] = []  # with the number of elements open around each
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.end_parts(0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
@@ -60,6 +78,28 @@ class Page(HTMLParser):
         if text:
             self.blocks.append((self.open[-1][1], text))
 
+    def end_parts(self, at: int) -> None:
+        """End the parts whose elements are at place ``at`` or later among the open ones."""
+        while self.open_parts and self.open_parts[-1][0] >= at:
+            part = self.open_parts.pop()[1]
+            part.last, part.after = self.started, self.read
+
+    def furniture_with_content(self) -> frozenset[int]:
+        """Elements that look like furniture but hold an article or most of the page's text. Beside an
+        article, much text alone does not count: a notice can be longer than a short article."""
+        articles = [p for p in self.parts if p.names is None]
+        main = max(articles, key=lambda p: p.after - p.before, default=None)
+        found = set()
+        for part in self.parts:
+            if part.names is None:
+                continue
+            aside = main is not None and bool(part.names & SIDE_ARTICLES)
+            within = main is None or any(a.number < part.number <= a.last for a in articles)
+            most = within and not aside and 2 * (part.after - part.before) > self.read
+            if most or any(part.number < a.number <= part.last for a in ([main] if aside else articles)):
+                found.add(part.number)
+        return frozenset(found)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         closes = CLOSES.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
         if closes:
@@ -71,7 +111,18 @@ class Page(HTMLParser):
         if tag in VOID or tag in ("html", "body") and any(t == tag for t, _, _ in self.open[1:2]):
             return
         _, node, hidden = self.open[-1]
-        hidden = hidden or self.is_furniture(tag, dict(attrs))
+        self.started += 1
+        if hidden != "unseen":
+            attrs = dict(attrs)
+            names = self.furniture_names(tag, attrs)
+            if self.is_unseen(tag, attrs):
+                hidden = "unseen"
+            elif names or tag in ("article", "main"):
+                part = Part(self.started, self.read, names or None)
+                self.parts.append(part)
+                self.open_parts.append((len(self.open), part))
+                if names and self.started not in self.wrappers:
+                    hidden = hidden or "furniture"
         if tag in BLOCKS and not hidden:
             self.parent.append(node)
             self.tags.append(tag)
@@ -84,17 +135,26 @@ class Page(HTMLParser):
             self.link_tags[node] += 1
         self.open.append((tag, node, hidden))
 
-    def is_furniture(self, tag: str, attrs: dict) -> bool:
+    def inside_article(self) -> bool:
+        return any(t in ("article", "main") for t, _, _ in self.open)
+
+    def is_unseen(self, tag: str, attrs: dict) -> bool:
+        """Whether an element is not shown, or is furniture by its tag alone."""
         if tag in ("html", "body", "main", "article"):
             return False
-        inside_article = any(t in ("article", "main") for t, _, _ in self.open)
-        if tag in HIDDEN or tag == "header" and not inside_article or attrs.get("role") in HIDDEN_ROLES:
-            return True
         style = (attrs.get("style") or "").replace(" ", "").lower()
-        if "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style:
-            return True
-        named = NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-        return any(part.lower() in FURNITURE for part in named)
+        return (tag in HIDDEN or tag == "header" and not self.inside_article() or "hidden" in attrs
+                or attrs.get("aria-hidden") == "true" or "display:none" in style)
+
+    def furniture_names(self, tag: str, attrs: dict) -> frozenset[str]:
+        """What makes an element look like furniture. The header of an article holds its title."""
+        if tag in ("html", "body", "main", "article"):
+            return frozenset()
+        found = {tag} & {"form"} | {attrs.get("role")} & HIDDEN_ROLES
+        if attrs.get("class") or attrs.get("id"):
+            named = NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+            found |= FURNITURE.intersection(part.lower() for part in named)
+        return frozenset(found - {"header"} if "header" in found and self.inside_article() else found)
 
     def close_open(self, tags: set[str], within: frozenset[str] = frozenset()) -> None:
         """End the innermost open element among ``tags``, unless one of ``within`` lies inside it."""
@@ -103,6 +163,7 @@ class Page(HTMLParser):
                 if any(t in BLOCKS for t, _, _ in self.open[at:]):
                     self.end_block()
                 self.links -= sum(t == "a" and not hidden for t, _, hidden in self.open[at:])
+                self.end_parts(at)
                 del self.open[at:]
                 return
             if self.open[at][0] in within:
@@ -114,10 +175,13 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         _, node, hidden = self.open[-1]
+        if hidden == "unseen":
+            return
+        size = len(data) - data.count(" ")
+        self.read += size
         if hidden:
             return
         self.words.append(data)
-        size = len(data) - data.count(" ")
         self.chars[node] += size
         self.link_chars[node] += size if self.links else 0
 
@@ -168,6 +232,8 @@ def content_nodes(page: Page) -> list[bool]:
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, one a line, white space folded."""
     page = Page(html)
+    if wrappers := page.furniture_with_content():
+        page = Page(html, wrappers)
     inside = content_nodes(page)
     return "\n".join(text for node, text in page.blocks if inside[node])
 

@@ -111,6 +111,18 @@ def test_main_text_leaves_page_furniture_out(spark):
         (1, text, len(text)), (2, "", 0), (3, "cut off <b", 10), (1, text, len(text)), (None, "deep", 4)]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>{}</article><div class="sidebar">More</div></div>',
+    '<form id="page"><div class="ad-free"><article>{}</article></div><div class="search">Find</div></form>',
+    '<div class="with-nav"><div>{}</div></div><div class="menu">Home</div>',
+    '<main><article>{}</article><div class="comments"><article>A reader says no.</article></div></main>'])
+def test_wrappers_named_like_furniture_keep_their_article(page):
+    article = '<div class="post-header"><h1>Title</h1></div><p>First long paragraph.</p><p>Second long paragraph.</p>'
+    if "<article>" not in page:
+        article = article.replace("post-header", "post-top")
+    assert page_text.main_text(f"<body>{page.format(article)}</body>") == "Title\nFirst long paragraph.\nSecond long paragraph."
+
+
 def test_every_dense_section_of_a_page_without_article_tags_is_kept():
     paragraph = "plain words " * 33
     long, short = (f"<div>{f'<p>{paragraph}</p>' * n}</div>" for n in (5, 3))
