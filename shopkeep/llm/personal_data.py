@@ -11,6 +11,7 @@ message passing settles one consistent labelling of the document.
 from __future__ import annotations
 
 import math
+import os
 import re
 from bisect import bisect_left
 from collections import defaultdict
@@ -85,18 +86,21 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 # Log-potentials of the field. A token starts out as ordinary text; a match is certain; a
-# token that carries the core of a match (the whole name part, or the same digits) is pulled
-# towards it, a partial resemblance less so, and equal tokens are pulled towards each other.
+# token that resembles the core of a match (the name part, or the digits) is pulled towards it, the
+# more so the more characters they share, and equal tokens are pulled towards each other. A name
+# of three letters is just enough by itself.
 ORDINARY = -3.0
 CERTAIN = 12.0
 SAME_CORE = 5.0
-PART_OF_CORE = 1.5
+SHARED_CHARS = 3.0
 SAME_TOKEN = 2.0
 NEIGHBOUR = 0.3
 SWEEPS = 20
-CORE_CHARS = 6
+INDEXED_DIGITS = 6
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){5,}")
 NAME = re.compile(r"[A-Za-z0-9._%+-]*[A-Za-z0-9]")
+NOT_NAME = re.compile("[^a-z0-9]+")
+NOT_LETTERS = re.compile("[^a-z]+")
 
 
 def core(text: str, span: Span) -> str:
@@ -107,6 +111,21 @@ def core(text: str, span: Span) -> str:
     return re.sub("[^0-9]", "", found)
 
 
+def resemblance(shared: int, length: int) -> float:
+    """The potential between a token and a core of which ``shared`` of ``length`` characters agree."""
+    return SAME_CORE * (1 - math.exp(-shared / SHARED_CHARS)) * (shared / length) ** 2
+
+
+def number_pull(digits: str, key: str) -> float:
+    """The potential between two numbers. A number may be cut short or lack its first digits, and a
+    zero may stand for the country sign."""
+    digits = digits.lstrip("0") or digits
+    if digits in key or key in digits:
+        return resemblance(min(len(digits), len(key)), min(len(digits), len(key)))
+    shared = len(os.path.commonprefix([digits[::-1], key[::-1]]))
+    return resemblance(shared, min(len(digits), len(key)))
+
+
 def linked_mentions(text: str, base: list[Span]) -> list[Span]:
     """Spans of kind ``mention``: tokens outside ``base`` that the field labels as the same
     data as a match in this text. Only tokens that share a core can leave the ordinary label,
@@ -114,14 +133,16 @@ def linked_mentions(text: str, base: list[Span]) -> list[Span]:
     """
     cores = defaultdict(list)
     for i, span in enumerate(base):
-        key = core(text, span)
-        if len(key) >= CORE_CHARS:
-            cores[key].append(i)
+        cores[core(text, span)].append(i)
     if not cores:
         return []
     names = {k for k in cores if not k.isdigit()}
     numbers = {k for k in cores if k.isdigit()}
-    tails = {k[-CORE_CHARS:]: k for k in numbers}
+    letters = {only: k for k in names if (only := NOT_LETTERS.sub("", k))}
+    ends = defaultdict(set)
+    for k in numbers:
+        ends[k[:INDEXED_DIGITS]].add(k)
+        ends[k[-INDEXED_DIGITS:]].add(k)
     starts = [s.start for s in base]
     reach = list(accumulate((s.end for s in base), max))
     tokens: list[tuple[Span, str, float]] = []
@@ -132,16 +153,23 @@ def linked_mentions(text: str, base: list[Span]) -> list[Span]:
 
     if names:
         for m in NAME.finditer(text):
-            key = m.group().lower()
-            if key in names and free(m.start(), m.end()):
-                tokens.append((Span(m.start(), m.end(), "mention"), key, SAME_CORE))
+            word = m.group().lower()
+            only = NOT_LETTERS.sub("", word)
+            key = word if word in names else letters.get(only)
+            if key and free(m.start(), m.end()):
+                shared = len(word) if word == key else len(only)
+                longest = max(shared, *(len(NOT_NAME.sub("", name)) for name in (word, key)))
+                tokens.append((Span(m.start(), m.end(), "mention"), key, resemblance(shared, longest)))
     if numbers:
         for m in NUMBER.finditer(text):
             digits = re.sub("[^0-9]", "", m.group())
-            key = digits if digits in numbers else tails.get(digits[-CORE_CHARS:])
-            if key and free(m.start(), m.end()):
-                whole = digits in key or key in digits
-                tokens.append((Span(m.start(), m.end(), "mention"), key, SAME_CORE if whole else PART_OF_CORE))
+            short = digits.lstrip("0")
+            near = ends.get(short[:INDEXED_DIGITS], set()) | ends.get(digits[-INDEXED_DIGITS:], set())
+            if digits in numbers:
+                near = {digits}
+            if near and free(m.start(), m.end()):
+                weight, key = max((number_pull(digits, k), k) for k in near)
+                tokens.append((Span(m.start(), m.end(), "mention"), key, weight))
     if not tokens:
         return []
 

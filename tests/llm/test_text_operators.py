@@ -99,6 +99,16 @@ def test_repeated_personal_data_is_found_without_its_usual_form():
     assert personal_data.pattern_spans("9" * 200_000 + "a" * 200_000) == []
 
 
+@pytest.mark.parametrize("text, mentions", [
+    ("Call +49 30 1234567 today, or 030 1234567, or 0049 30 1234567; not 040 7654321.", ["030 1234567", "0049 30 1234567"]),
+    ("Office +49 (0)30 1234567, that is +49 30 1234567 or 49 30 1234567.", ["49 30 1234567"]),
+    ("Ask anna@mail.example.com; Anna knows, annabel does not.", ["Anna"]),
+    ("From jo.ann.roe@mail.example.com: jo_ann_roe wrote, Jo did not.", ["jo_ann_roe"]),
+    ("Card 4111 1111 1111 1111 and hr@mail.example.com; hr is short.", [])])
+def test_mentions_are_found_by_strong_resemblance(text, mentions):  # made-up names and numbers
+    assert [text[s.start:s.end] for s in personal_data.linked_mentions(text, personal_data.pattern_spans(text))] == mentions
+
+
 def test_main_text_leaves_page_furniture_out(spark):
     html = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
       <div id="cookie-notice">We use cookies</div><main><article><h1>Title</h1><div class="body"><p>First  <a href=x>link</a>
