@@ -42,11 +42,23 @@ def seeds(words: str, at: str, short_lengths: Sequence[int] = ()) -> Column:
         for i, mask in enumerate(masks)])
 
 
+def stretch_share(equal: str, length: str) -> Column:
+    """The highest share of set bits in any stretch of ``equal`` that holds the seed."""
+    shares = []
+    for before in range(MARGIN + 1):
+        for after in range(MARGIN + 1):
+            size = before + SPAN + after
+            stretch = ((1 << size) - 1) << (MARGIN - before)
+            shares.append(F.bit_count(F.col(equal).bitwiseAND(F.lit(stretch))) / F.lit(size))
+    whole = F.bit_count(F.col(equal)) / F.col(length)
+    return F.when(F.col(length) < SPAN, whole).otherwise(F.greatest(*shares))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, carried: Sequence[str] = ()) -> DataFrame:
     """One row for each document of ``docs`` (``doc_id``, ``text``) and benchmark item (``item_id``,
-    ``text``) that it holds: ``doc_id``, ``item_id`` and ``share``, the highest share of equal words
-    around a hit. The compared part is the seed and ten words on each side, or the whole item when
-    it is shorter; words that the document lacks count as different.
+    ``text``) that it holds: ``doc_id``, ``item_id`` and ``share``, the highest share of equal words in
+    any stretch around a hit. A stretch holds the nine words of the seed and up to ten on each side,
+    so an excerpt from anywhere in an item counts; an item shorter than a seed is compared whole.
 
     Items of fewer than five words name nothing in particular and are not searched; those of five
     to eight must occur word for word. NULL and empty texts hold nothing. Documents or items that
@@ -60,24 +72,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     own_short = [F.when((F.size("item") == n) & (F.col("item_at") == 0),
                         F.xxhash64(F.lit(-n), *[F.get("item", F.lit(o)) for o in range(n)])) for n in lengths]
     around = F.array(*[F.when(F.col("item_at") + o >= 0, F.get("item", F.col("item_at") + o)) for o in AROUND])
-    compared = F.least(F.size("item"), F.col("item_at") + AROUND[-1] + 1) - F.greatest(F.lit(0), F.col("item_at") - MARGIN)
     own_seeds = F.concat(seeds("item", "item_at"), F.array(*own_short).cast("array<bigint>"))
-    item_seeds = places.select("item_id", around.alias("around"), compared.alias("compared"), F.explode(own_seeds).alias("seed"))
+    item_seeds = places.select("item_id", around.alias("around"), F.size("item").alias("length"), F.explode(own_seeds).alias("seed"))
     item_seeds = written(item_seeds.where("seed is not null").distinct(), work_dir(docs.sparkSession, "decontamination"), "seeds")
     passes = max(1, -(-item_seeds.count() // PASS_SEEDS))
 
     texts = docs.select("doc_id", *carried, word_hashes("text").alias("words")).where(F.size("words") >= LEAST_WORDS)
     windows = texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words") - LEAST_WORDS)))
     windows = windows.withColumn("seed", F.explode(seeds("words", "at", lengths)))
-    same = F.size(F.filter(F.sequence(F.lit(0), F.lit(len(AROUND) - 1)),
-                           lambda i: F.get("around", i) == F.get("words", F.col("at") + i - MARGIN)))
+    # One bit for each word around the seed that is equal.
+    equal = F.aggregate(F.sequence(F.lit(0), F.lit(len(AROUND) - 1)), F.lit(0), lambda bits, i: bits + F.when(
+        F.get("around", i) == F.get("words", F.col("at") + i - MARGIN), F.get(F.array(*[F.lit(1 << n) for n in range(len(AROUND))]), i)).otherwise(0))
     found = None
     for number in range(passes):
         # Each pass sends at most about 100,000 seeds, under 30 MB, to all tasks.
         part = F.broadcast(item_seeds.where(F.pmod("seed", F.lit(passes)) == number))
-        shares = windows.join(part, "seed").select("doc_id", *carried, "item_id", (same / F.col("compared")).alias("share"))
+        shares = windows.join(part, "seed").select("doc_id", *carried, "item_id", "length", equal.alias("equal"))
         found = shares if found is None else found.unionByName(shares)
     # The least share is asked of the highest one, after grouping. As a condition of the join it would
     # keep the join from being compiled together with the windows.
+    found = found.distinct().withColumn("share", stretch_share("equal", "length"))
     highest = found.groupBy("doc_id", *carried, "item_id").agg(F.max("share").alias("share"))
     return highest.where(F.col("share") >= least_share)

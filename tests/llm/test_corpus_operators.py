@@ -102,6 +102,22 @@ def test_leaks_survive_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected | {(200, 50), (None, None)}
 
 
+def test_excerpts_from_anywhere_in_a_long_item_are_found(spark):
+    random = np.random.default_rng(8)
+    item = words(random, 80, 10_000)
+    docs = []
+    for start in (0, 30, 71):
+        for length in (9, 13, 23):
+            docs.append((len(docs), " ".join(words(random, 40) + item[start:start + length] + words(random, 40))))
+    changed = item[30:43]
+    changed[4] = changed[8] = "changed"
+    docs.append((len(docs), " ".join(words(random, 40) + changed + words(random, 40))))
+    docs.append((100, " ".join(words(random, 40) + item[30:36] + words(random, 40))))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(10))
+
+
 def test_no_benchmark_or_no_documents(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), "item_id long, text string"
     assert decontamination.find_leaks(docs, spark.createDataFrame([], items)).count() == 0
