@@ -17,9 +17,10 @@ from shopkeep.llm import (
     token_counts,
     token_files,
     toxicity,
+    vector_codes,
     vector_search,
 )
-from shopkeep.llm.storage import work_dir
+from shopkeep.llm.storage import work_dir, written
 from shopkeep.llm.tokenizer import default_folder
 
 
@@ -86,3 +87,14 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     found = personal_data.find_personal_data(table(spark, root, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-part codes of all vectors, with their errors, also summed for each label."""
+    vectors = vector_codes.scaled(table(spark, root, "embeddings").select("vec_id", "embedding", "label"), 4096)
+    codes, books = vector_codes.encode_vectors(vectors)
+    folder = work_dir(spark, "vector-code-errors")
+    codes = written(codes, folder, "codes")
+    by_label = written(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), folder, "labels")
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
