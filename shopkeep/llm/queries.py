@@ -14,6 +14,7 @@ from shopkeep.llm import (
     page_text,
     personal_data,
     quality,
+    repeated_passages,
     token_counts,
     token_files,
     toxicity,
@@ -98,3 +99,11 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     by_label = written(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), folder, "labels")
     return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every text when 100-byte strings that occur earlier are cut out."""
+    cut = repeated_passages.cut_repeats(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
