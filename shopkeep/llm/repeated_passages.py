@@ -36,9 +36,9 @@ LAST = np.iinfo(np.int64).max
 
 OPEN, REPEATED, CROWDED, MARK = range(4)
 SITE = pa.schema([("seed", pa.int64()), ("kind", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()),
-                  ("start", pa.int32()), ("n", pa.int32()), ("state", pa.int8())])
-SITE_SQL = "seed long, kind long, doc long, text_key long, start int, n int, state byte"
-EXCERPT_SQL = "seed long, doc long, text_key long, start int, n int, excerpt binary"
+                  ("start", pa.int32()), ("n", pa.int32()), ("ahead", pa.int32()), ("state", pa.int8())])
+SITE_SQL = "seed long, kind long, doc long, text_key long, start int, n int, ahead int, state byte"
+EXCERPT_SQL = "seed long, doc long, text_key long, start int, n int, ahead int, excerpt binary"
 
 
 def least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,11 +51,11 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:])
 
 
-def sites(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seed, kind, start and number of windows of every site in texts that stand one after another in
-    ``data`` and end at ``ends``."""
+def sites(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Seed, kind, start, number of windows and distance from the start to the seed of every site in texts
+    that stand one after another in ``data`` and end at ``ends``."""
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     hashes = PrefixHashes(data)
     half = length // 2
     # The place in the lower bits tells which seed was least, and lets the first of equal ones win.
@@ -68,7 +68,7 @@ def sites(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     n = np.diff(np.r_[first, len(inside)])
     start = inside[first]
     kind = mixed(hashes.stretch(start, n + length - 1) + n.astype(np.uint64))
-    return grams[seeds[first]].astype(np.int64), kind.astype(np.int64), start, n
+    return grams[seeds[first]].astype(np.int64), kind.astype(np.int64), start, n, seeds[first] - start
 
 
 def pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -124,10 +124,10 @@ def find_sites(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             doc, text_key = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
             found = []
             for data, ends, numbers, offsets in pieces(batch["body"].to_pylist(), length):
-                seed, kind, start, n = sites(data, ends, length)
+                seed, kind, start, n, ahead = sites(data, ends, length)
                 part = np.searchsorted(ends, start, side="right")
                 of = numbers[part]
-                found.append((seed, kind, doc[of], text_key[of], start - np.r_[0, ends][part] + offsets[part], n))
+                found.append((seed, kind, doc[of], text_key[of], start - np.r_[0, ends][part] + offsets[part], n, ahead))
             if not found:
                 continue
             columns = [np.concatenate(c) for c in zip(*found)]
@@ -168,18 +168,18 @@ def fetch_excerpts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     hashes = PrefixHashes(np.frombuffer(body, np.uint8)[low:int(crowded.max()) + length])
                     windows += [(seed, doc, key, start, body[start:start + length]) for seed, start in zip(
                         mixed(hashes.stretch(crowded - low, length)).astype(np.int64).tolist(), crowded.tolist())]
-                rows += [(s["seed"], doc, key, s["start"], s["n"], body[s["start"]:s["start"] + s["n"] + length - 1])
+                rows += [(s["seed"], doc, key, s["start"], s["n"], s["ahead"], body[s["start"]:s["start"] + s["n"] + length - 1])
                          for s in found if s["state"] == OPEN]
             first: dict[bytes, tuple] = {}
             for seed, *place, window in sorted(windows, key=lambda w: w[1:4]):
                 if first.setdefault(window, place) != place:
-                    rows.append((seed, *place, 1, None))
+                    rows.append((seed, *place, 1, 0, None))
             windows = {(*place, window): seed for seed, *place, window in windows if first[window] == place}
-            rows += [(seed, *place, 1, window) for (*place, window), seed in windows.items()]
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            columns = list(zip(*rows)) or [[]] * 6
+            rows += [(seed, *place, 1, 0, window) for (*place, window), seed in windows.items()]
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+            columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             names=["seed", "doc", "text_key", "start", "n", "excerpt"])
+                                             names=["seed", "doc", "text_key", "start", "n", "ahead", "excerpt"])
 
     return fetch
 
@@ -188,7 +188,7 @@ def compare_excerpts(length: int) -> Callable[[pa.Table], pa.Table]:
     """The repeated windows of one block of seeds, from sorting the suffixes of its sites."""
 
     def compare(block: pa.Table) -> pa.Table:
-        columns = {c: block[c].to_numpy() for c in ("seed", "doc", "text_key", "start", "n")}
+        columns = {c: block[c].to_numpy() for c in ("seed", "doc", "text_key", "start", "n", "ahead")}
         order = np.lexsort([columns[c] for c in ("start", "text_key", "doc", "seed")])
         # A text that is listed twice stands for one document.
         again = np.logical_and.reduce([columns[c][order][1:] == columns[c][order][:-1] for c in ("seed", "doc", "text_key", "start")])
@@ -199,7 +199,11 @@ def compare_excerpts(length: int) -> Callable[[pa.Table], pa.Table]:
         site = np.repeat(np.arange(len(texts)), columns["n"])
         offset = np.arange(len(site)) - np.repeat(np.cumsum(columns["n"]) - columns["n"], columns["n"])
         begins = np.cumsum([0, *map(len, texts)])[:-1]
-        found = np.flatnonzero(repeats(data, begins[site] + offset, columns["seed"][site], length))
+        # Equal windows lie equally far before their seed.
+        ahead = columns["ahead"][site] - offset
+        by_group = np.lexsort((ahead, columns["seed"][site]))
+        new = np.r_[True, (np.diff(ahead[by_group]) != 0) | (np.diff(columns["seed"][site][by_group]) != 0)][:len(site)]
+        found = np.sort(by_group[repeats(data, (begins[site] + offset)[by_group], np.cumsum(new), length)])
         # Neighbouring windows of a site in one row.
         first = np.flatnonzero(np.r_[True, (np.diff(found) > 1) | (np.diff(site[found]) > 0)])[:len(found)]
         of = site[found[first]]
@@ -261,7 +265,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     key = F.when(F.col("state").isin(REPEATED, CROWDED), F.xxhash64("doc", "start")).otherwise(F.col("seed"))
     judged = written(found.groupBy(dealt(key, n_bytes // BLOCK_BYTES + 1)).applyInArrow(settle, SITE_SQL), folder, "sites")
 
-    site = F.struct("seed", "start", "n", "state")
+    site = F.struct("seed", "start", "n", "ahead", "state")
     compared = judged.where(F.col("state") != REPEATED).groupBy(*keys).agg(F.collect_list(site).alias("sites"))
     excerpts = written(texts.select(*keys, "body").join(compared, keys).mapInArrow(
         fetch_excerpts(length), EXCERPT_SQL), folder, "excerpts")

@@ -93,7 +93,8 @@ def repeats(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: in
         hashes = PrefixHashes(data, seed)
         order = merge_sorted(hashes, data, starts, groups, length)
         above, below = order[:-1], order[1:]
-        same = np.flatnonzero((groups[above] == groups[below]) & (hashes.stretch(starts[above], length) == hashes.stretch(starts[below], length)))
+        equal = hashes.stretch(starts[above], length) == hashes.stretch(starts[below], length)
+        same = np.flatnonzero(equal & (groups[above] == groups[below]))
         above, below = above[same], below[same]
         if all((windows[starts[above[i:i + 65_536]]] == windows[starts[below[i:i + 65_536]]]).all() for i in range(0, len(same), 65_536)):
             found = np.zeros(len(starts), bool)
