@@ -29,7 +29,8 @@ from shopkeep.session import ship_package
 
 PIECE = 1 << 20
 PLACE_BITS = np.uint64((1 << 22) - 1)
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+HELD_SITES = 300_000
 BLOCK_WINDOWS = 250_000
 CROWD = 64
 LAST = np.iinfo(np.int64).max
@@ -116,28 +117,34 @@ def table(rows: dict[str, np.ndarray]) -> pa.Table:
 
 
 def find_sites(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All sites of a batch of texts. Sites that repeat an earlier one of the batch, and those of seeds
+    """All sites of texts. Sites that repeat an earlier one of those at hand, and those of seeds
     with a crowd of kinds, are settled here, so that no seed sends many rows to one task."""
 
+    def settled_here(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(c) for c in zip(*found)]
+        rows = settled(dict(zip(SITE.names, [*columns, np.zeros(len(columns[0]), np.int8)])))
+        crowd = kinds_by_seed(rows) > CROWD
+        marks = {name: column[crowd & rows["new_seed"]] for name, column in rows.items()}
+        marks["state"] = np.full(len(marks["seed"]), MARK, np.int8)
+        rows["state"] = np.where(crowd & (rows["state"] == OPEN), CROWDED, rows["state"]).astype(np.int8)
+        yield from table(rows).to_batches()
+        yield from table(marks).to_batches()
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, text_key = batch["doc"].to_numpy(), batch["text_key"].to_numpy()
-            found = []
+            found, held = [], 0
             for data, ends, numbers, offsets in pieces(batch["body"].to_pylist(), length):
                 seed, kind, start, n, ahead = sites(data, ends, length)
                 part = np.searchsorted(ends, start, side="right")
                 of = numbers[part]
                 found.append((seed, kind, doc[of], text_key[of], start - np.r_[0, ends][part] + offsets[part], n, ahead))
-            if not found:
-                continue
-            columns = [np.concatenate(c) for c in zip(*found)]
-            rows = settled(dict(zip(SITE.names, [*columns, np.zeros(len(columns[0]), np.int8)])))
-            crowd = kinds_by_seed(rows) > CROWD
-            marks = {name: column[crowd & rows["new_seed"]] for name, column in rows.items()}
-            marks["state"] = np.full(len(marks["seed"]), MARK, np.int8)
-            rows["state"] = np.where(crowd & (rows["state"] == OPEN), CROWDED, rows["state"]).astype(np.int8)
-            yield from table(rows).to_batches()
-            yield from table(marks).to_batches()
+                held += len(seed)
+                if held > HELD_SITES:
+                    yield from settled_here(found)
+                    found, held = [], 0
+            if found:
+                yield from settled_here(found)
 
     return find
 

@@ -26,6 +26,7 @@ from shopkeep.session import ship_package
 LEAF = 24
 # Squared distances of whole numbers below this fit 64 bits for parts of up to 512 components.
 SMALL = 1 << 26
+LONGEST = (1 << 63) - 1
 
 
 def scaled(vectors: DataFrame, scale: int, vector_col: str = "embedding") -> DataFrame:
@@ -176,8 +177,8 @@ def train_codebooks(rows: DataFrame, first: np.ndarray, parts: int, rounds: int,
 def encode_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6,
                    vector_col: str = "embedding") -> tuple[DataFrame, list[np.ndarray]]:
     """``vectors`` (``vec_id``, ``vector_col`` of whole numbers and any other columns) with the ``code`` (two
-    hexadecimal digits for each part) and ``error`` (squared distance to the coded vector) in place of the
-    vector, and the codebooks.
+    hexadecimal digits for each part) and ``error`` (squared distance to the coded vector, or the largest
+    long if that is less) in place of the vector, and the codebooks.
 
     Training starts from the vectors with the smallest ids and covers all rows; repeated rows count each
     time, rows that share an id start in the order of their vectors, and NULL ids come last. An entry is the
@@ -208,7 +209,7 @@ def encode_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds
                     errors += squared(tree.points - books[part][labels])
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array([code.tobytes().hex() for code in codes], pa.string()),
-                 pa.array([int(e) for e in errors], pa.int64())], names=["row", "code", "error"])
+                 pa.array([min(int(e), LONGEST) for e in errors], pa.int64())], names=["row", "code", "error"])
 
     coded = rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, code string, error long")
     return coded.select("row.*", "code", "error"), books
