@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.exprs import request_lines
 from shopkeep.operators import (
-    customer_merge, ingest, ledger, maintenance, partner_import, placement, quality, sketches, validation)
+    customer_merge, daily, ingest, ledger, maintenance, partner_import, placement, quality, sketches, validation)
 from shopkeep.plans import affinity, close, forecast, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
 from shopkeep.sources.durable import read_marker, write_marker, written
@@ -455,6 +455,58 @@ def place_orders_partial(spark: SparkSession, root: str, now: dt.datetime = PLAC
     return result.outcomes.select("request_id", "status", "order_id", "total_amount", "lines_filled", "lines_skipped")
 
 
+def place_orders_day_by_day(spark: SparkSession, root: str, until: dt.date | None = None,
+                            feeds_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Place the waiting requests day by day, with the removals carried out after each day, write the
+    store after the last day and return one row per day.
+
+    With ``until``, later days wait. The written store (in the new folder ``out``, by default below the
+    checkpoint folder) remembers its last day: as the ``root`` of the next run, with the same feeds, it
+    goes on with the day after, and the two runs' rows are those of a single run."""
+    checkpoint_root(spark)
+    folder = new_run_dir(spark, "place_orders_day_by_day")
+    store, feeds_root = out or f"{folder}/store", feeds_root or root
+    done = read_marker(spark, f"{root}/_last_day")
+    after = dt.date.fromisoformat(done["day"]) if done else None
+    requests = read_table(spark, feeds_root, "order_requests")
+    days = daily.business_days(requests, after, until)
+    dated = written(daily.dated_removals(read_table(spark, feeds_root, "removal_requests"), days, after), folder, "removals")
+    gone_customers = written(daily.first_removal(dated, "customer", "customer_id"), folder, "customers")
+    gone_products = written(daily.first_removal(dated, "product", "product_id"), folder, "products")
+
+    tables = _store_tables(spark, root)
+    marks = high_water_marks(spark, root, tables)
+    waiting = requests.where(F.to_date("submitted_at").isin(days))
+    queue = written(daily.in_day_order(waiting, gone_customers, gone_products), folder, "queue")
+    result = placement.place(
+        queue.drop("request_id").withColumnRenamed("place", "request_id"), tables["shop_customers"], tables["shop_products"],
+        mode="complete", max_order_id=marks["shop_orders"], max_line_id=marks["shop_order_details"],
+        now=dt.datetime(1, 1, 1), state_dir=f"{folder}/allocation")
+    outcomes = written(result.outcomes.select(F.col("request_id").alias("place"), "order_id", "total_amount").join(
+        queue.select("place", "day", "customer_id"), "place"), folder, "outcomes")
+
+    placed = outcomes.where("order_id is not null")
+    new_orders = placed.select("order_id", "customer_id", F.date_add("day", 1).cast("timestamp_ntz").alias("order_date"),
+                               "total_amount", F.col("day").alias("since"))
+    new_lines = result.lines.join(placed.select("order_id", F.col("day").alias("since")), "order_id").select(
+        *tables["shop_order_details"].columns, "since")
+    always = F.lit(daily.ALWAYS).alias("since")
+    after_days = tables | {
+        "shop_products": placement.stock_after(tables["shop_products"], result.used),
+        "shop_orders": tables["shop_orders"].select("*", always).unionByName(new_orders),
+        "shop_order_details": tables["shop_order_details"].select("*", always).unionByName(
+            written(new_lines, folder, "lines"))}
+    removed = written(daily.removed_rows(after_days, dated, gone_customers, gone_products, folder), folder, "removed")
+
+    issued = high_water_marks(spark, None, {"shop_orders": new_orders, "shop_order_details": result.lines})
+    last_day = days[-1] if days else after
+    if last_day:
+        write_marker(spark, f"{store}/_last_day", {"day": last_day.isoformat()})
+    write_store(spark, {t: df.drop("since") for t, df in maintenance.without_removed(after_days, removed).items()}, store,
+                high_water={name: max(mark, issued.get(name, 0)) for name, mark in marks.items()})
+    return daily.daily_report(outcomes, removed, marks["shop_orders"])
+
+
 def order_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Why each all-or-nothing rejected request was rejected, naming the first short line."""
     result, tables, _ = _placement(spark, root, "complete", job="order_rejections")

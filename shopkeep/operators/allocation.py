@@ -10,30 +10,77 @@ The serial rule is evaluated in parallel rounds:
 
 1. Products whose total demand fits their stock never refuse anything. Rows on them are
    set aside, and units with no other rows are accepted at once.
-2. For each remaining (contested) row, per product in serving order, ``lo`` is the demand
+2. One task serves the earliest stretch of units, about ``STRETCH`` rows, one after another.
+   All units before it are decided, so the stock it starts from is exact.
+3. For each remaining (contested) row, per product in serving order, ``lo`` is the demand
    of units already accepted before it and ``hi`` adds the demand of undecided units
    before it. A unit with a row where ``lo + q > stock`` is rejected; a unit whose rows
-   all have ``hi + q <= stock`` is accepted. The first undecided unit has ``lo == hi``, so
-   every round decides at least one unit, and in practice most of them.
-3. Decided rows leave the state, which shrinks each round, until no unit is undecided. The
+   all have ``hi + q <= stock`` is accepted. Once a stretch has used up a product, this
+   refuses the rest of its demand, however far behind.
+4. Decided rows leave the state, which shrinks each round, until no unit is undecided. The
    per-product sums use ``running_sum``, which splits a best-selling product across tasks.
 
-Every round's state, which carries its decisions, is written to ``state_dir`` by one
-Spark job whose commit marks the round finished, so a stopped run resumes from the last
-finished round and never applies a decision twice.
+Every round's tables, which carry its decisions, are written to ``state_dir``, each by one
+Spark job whose commit marks it finished, so a stopped run resumes where it stopped and
+never applies a decision twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopkeep.functions.scan import running_sum
+from shopkeep.session import ship_package
 from shopkeep.sources.durable import committed
 
+STRETCH = 100_000
+
+
+def serve(order_cols: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Decide the units of one sorted stretch one after another. Rows accepted before (status ``A``)
+    take their quantities, too."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stretch is of bounded length.
+        stretch = list(batches)
+        if not stretch:
+            return
+        rows = pa.Table.from_batches(stretch)
+        units = list(zip(*(rows[c].to_pylist() for c in order_cols)))
+        products, wanted, left, status = (rows[c].to_pylist() for c in ("product_id", "q", "_left", "_status"))
+        taken: dict[int, int] = {}
+        at = 0
+        while at < len(units):
+            end = at + 1
+            while end < len(units) and units[end] == units[at]:
+                end += 1
+            unit = range(at, end)
+            if status[at] == "A" or all(taken.get(products[i], 0) + wanted[i] <= left[i] for i in unit):
+                for i in unit:
+                    taken[products[i]] = taken.get(products[i], 0) + wanted[i]
+                    status[i] = "A"
+            else:
+                status[at:end] = ["R"] * len(unit)
+            at = end
+        decided = rows.drop_columns(["_left", "_status"]).append_column("_status", pa.array(status, pa.string()))
+        yield from decided.to_batches()
+
+    return decide
+
+
+def stretch_end(state: DataFrame, first_order: str) -> int | None:
+    """Where the earliest ``STRETCH`` undecided rows end, about; None when all are decided."""
+    undecided = state.where(F.col("_status") == "U")
+    n = undecided.count()
+    if not n:
+        return None
+    return undecided.agg(F.percentile_approx(first_order, F.lit(min(1.0, STRETCH / n)), F.lit(100_000))).first()[0]
+
 
 def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
                       state_dir: str, single_row_units: bool = False) -> DataFrame:
@@ -67,41 +114,52 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     # Units with no row on a contested product are accepted outright.
     decided = [spark.read.parquet(start).where(~F.col("_unit_hot")).select(*unit_cols, F.lit(True).alias("accepted"))
                .distinct()]
-    state_path, state_filter = start, F.col("_hot")
 
-    def settled(path: str) -> DataFrame:
-        return spark.read.parquet(path).where(F.col("_status") != "U").select(
-            *unit_cols, (F.col("_status") == "A").alias("accepted")).distinct()
+    def settled(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_status") != "U").select(*unit_cols, (F.col("_status") == "A").alias("accepted")).distinct()
 
+    first_order = order_cols[0]
+    columns = [*keep, "_acc", "_status"]
+    state = spark.read.parquet(start).where(F.col("_hot")).select(*columns)
     k = 0
     while True:
-        nxt = f"{state_dir}/round_{k + 1}"
-        if committed(spark, f"{nxt}/state"):
-            k += 1
-            state_path, state_filter = f"{nxt}/state", F.lit(True)
-            decided.append(settled(state_path))
-            continue
-        # Rows of units rejected last round leave; rows accepted last round stay one more
-        # round so the rows after them learn their demand.
-        state = spark.read.parquet(state_path).where(state_filter & (F.col("_status") != "R")).select(
-            *keep, "_status", "_acc")
-        if state.where(F.col("_status") == "U").isEmpty():
-            break
         k += 1
-        summed = running_sum(state, ["product_id"], order_cols, {
-            "_inc": F.when(F.col("_status") == "A", F.col("q")), "_pend": F.when(F.col("_status") == "U", F.col("q"))})
-        live = summed.where(F.col("_status") == "U")
-        lo = F.col("_acc") + F.col("_inc")
-        hi = lo + F.col("_pend")
-        row_rej, row_ok = lo + F.col("q") > F.col("stock"), hi + F.col("q") <= F.col("stock")
-        if not single_row_units:
-            unit = Window.partitionBy(*unit_cols)
-            row_rej, row_ok = F.max(row_rej).over(unit), F.min(row_ok).over(unit)
-        judged = live.select(*keep, lo.alias("_acc"), row_rej.alias("_rej"), row_ok.alias("_ok"))
-        status = F.when(F.col("_rej"), F.lit("R")).when(F.col("_ok"), F.lit("A")).otherwise(F.lit("U"))
-        judged = judged.withColumn("_status", status).drop("_rej", "_ok")
-        judged.write.mode("overwrite").parquet(f"{nxt}/state")
-        state_path, state_filter = f"{nxt}/state", F.lit(True)
-        decided.append(settled(state_path))
+        served_path, state_path = f"{state_dir}/round_{k}/served", f"{state_dir}/round_{k}/state"
+        if not committed(spark, served_path):
+            end = stretch_end(state, first_order)
+            if end is None:
+                break
+            ship_package(spark)
+            stretch = state.where(F.col(first_order) <= end).select(
+                *keep, (F.col("stock") - F.col("_acc")).alias("_left"), F.lit(0).cast("bigint").alias("_acc"),
+                (F.col("_status") == "U").alias("_new"), "_status")
+            ordered = stretch.repartition(1).sortWithinPartitions(*order_cols)
+            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stretch.drop("_left").schema)
+            ordered.mapInArrow(serve(order_cols), schema).write.mode("overwrite").parquet(served_path)
+        served = spark.read.parquet(served_path)
+        decided.append(settled(served.where(F.col("_new"))))
+        # Read from the written stretch, so that a resumed run goes on behind the same row.
+        rest = state.where(F.col(first_order) > served.agg(F.max(first_order)).first()[0])
+        if not committed(spark, state_path):
+            if rest.where(F.col("_status") == "U").isEmpty():
+                break
+            # Accepted rows stay until the rows after them have learnt their demand.
+            rows = served.where(F.col("_status") == "A").select(*columns).unionByName(rest)
+            summed = running_sum(rows, ["product_id"], order_cols, {
+                "_inc": F.when(F.col("_status") == "A", F.col("q")), "_pend": F.when(F.col("_status") == "U", F.col("q"))})
+            live = summed.where(F.col("_status") == "U")
+            lo = F.col("_acc") + F.col("_inc")
+            hi = lo + F.col("_pend")
+            row_rej, row_ok = lo + F.col("q") > F.col("stock"), hi + F.col("q") <= F.col("stock")
+            if not single_row_units:
+                unit = Window.partitionBy(*unit_cols)
+                row_rej, row_ok = F.max(row_rej).over(unit), F.min(row_ok).over(unit)
+            judged = live.select(*keep, lo.alias("_acc"), row_rej.alias("_rej"), row_ok.alias("_ok"))
+            status = F.when(F.col("_rej"), F.lit("R")).when(F.col("_ok"), F.lit("A")).otherwise(F.lit("U"))
+            judged.withColumn("_status", status).select(*columns).write.mode("overwrite").parquet(state_path)
+        judged = spark.read.parquet(state_path)
+        decided.append(settled(judged))
+        # Rejected rows leave at once.
+        state = judged.where(F.col("_status") != "R")
 
     return reduce(lambda a, b: a.unionByName(b), decided)

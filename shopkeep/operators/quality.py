@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.session import new_run_dir
+from shopkeep.sources.durable import written
 from shopkeep.sources.schema import (EMAIL_PATTERN, FOREIGN_KEYS, KEYS, PHONE_PATTERN,
                                      REQUIRED, TEXT_LIMITS)
 
@@ -62,10 +64,11 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
 
 def shared_emails(customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, email) pairs whose email, compared exactly, is held by at
-    least two customer ids. Counting per email and joining back keeps a very common
-    email from loading one window task; adaptive execution splits a skewed join."""
+    least two customer ids. The shared emails are written first: a join to rows just grouped
+    by email could not be split for a very common one."""
     pairs = customers.where(F.col("email").isNotNull()).select("customer_id", "email").distinct()
     shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("email")
+    shared = written(shared, new_run_dir(customers.sparkSession, "shared-emails"), "emails")
     return pairs.join(shared, "email").select("customer_id", "email")
 
 

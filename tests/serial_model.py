@@ -79,3 +79,41 @@ def partial(requests, customers, products):
         else:
             out[r[0]] = ("placed" if skipped == 0 else "partial", total, filled, skipped)
     return out, notices, stock
+
+
+def day_by_day(requests, removals, customers, products, orders, lines):
+    """The days one after another, each on the store that the day before left.
+
+    requests: (id, customer, products, quantities, submitted_at); removals: (entity, id, requested_at);
+    orders: {(id, customer)}; lines: {(id, order, product)}.
+    -> [(day, requests, placed, revenue, last order id, rows removed)], and what is left of the store"""
+    customers, products, orders, lines = set(customers), dict(products), set(orders), set(lines)
+    last_order, last_line = max(o for o, _ in orders), max(n for n, _, _ in lines)
+    waiting, report = list(removals), []
+    for day in sorted({r[4].date() for r in requests}):
+        todays = sorted((r[:4] for r in requests if r[4].date() == day), key=lambda r: r[0])
+        found, _, stock = complete(todays, customers, products)
+        products = {p: (price, stock[p]) for p, (price, _) in products.items()}
+        totals = []
+        for number, customer, wanted, _ in todays:
+            if found[number][0] == "placed":
+                last_order += 1
+                orders.add((last_order, customer))
+                totals.append(found[number][1])
+                for product in wanted:
+                    last_line += 1
+                    lines.add((last_line, last_order, product))
+        due = [r for r in waiting if r[2].date() <= day]
+        waiting = [r for r in waiting if r[2].date() > day]
+        ids = {e: {i for entity, i, _ in due if entity == e and i is not None} for e in ("customer", "order", "product")}
+        gone_orders = {(o, c) for o, c in orders if c in ids["customer"] or o in ids["order"]}
+        without = {o for o, _ in gone_orders} | ids["order"]
+        gone_lines = {x for x in lines if x[1] in without or x[2] in ids["product"]}
+        removed = (len(customers & ids["customer"]) + len(products.keys() & ids["product"])
+                   + len({o for o, _ in gone_orders}) + len({n for n, _, _ in gone_lines}))
+        customers -= ids["customer"]
+        products = {p: v for p, v in products.items() if p not in ids["product"]}
+        orders -= gone_orders
+        lines -= gone_lines
+        report.append((day, len(todays), len(totals), sum(totals) if totals else None, last_order, removed))
+    return report, (customers, products, orders, lines)

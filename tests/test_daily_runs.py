@@ -1,12 +1,13 @@
-"""Two days in a row: the second places its requests on the store that the first wrote."""
+"""Several days in a row, in runs of their own and in one run, against a serial loop."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import serial_model
 from seed import seed
 from shopkeep import jobs
-from shopkeep.sources.schema import ORDER_REQUESTS
+from shopkeep.sources.schema import ORDER_REQUESTS, REMOVAL_REQUESTS
 from shopkeep.sources.store import write_store
 from shopkeep.sources.tables import read_table
 
@@ -28,3 +29,52 @@ def test_second_day_continues_from_the_first(spark, tmp_path):
     dates = {r["order_id"]: r["order_date"] for r in read_table(spark, root, "shop_orders").collect()}
     assert dates[6] == dt.datetime(2025, 9, 1) and dates[7] == dt.datetime(2025, 9, 2)
     assert {r["product_id"]: r["stock"] for r in read_table(spark, root, "shop_products").collect()}[1] == 0
+
+
+def store_rows(spark, root):
+    """The parts of a store that the serial model keeps."""
+    def rows(table, *columns):
+        return {tuple(r) for r in read_table(spark, root, table).select(*columns).collect()}
+
+    return ({c for c, in rows("shop_customers", "customer_id")},
+            {p: (price, stock) for p, price, stock in rows("shop_products", "product_id", "price", "stock")},
+            rows("shop_orders", "order_id", "customer_id"), rows("shop_order_details", "order_detail_id", "order_id", "product_id"))
+
+
+def expected_days(spark, root):
+    requests = [tuple(r) for r in read_table(spark, root, "order_requests").collect()]
+    removals = [(r.entity, r.entity_id, r.requested_at) for r in read_table(spark, root, "removal_requests").collect()]
+    return serial_model.day_by_day(requests, removals, *store_rows(spark, root))
+
+
+def test_days_in_one_run_equal_one_day_after_another(spark, small_root, tmp_path):
+    report, store = expected_days(spark, small_root)
+    out = str(tmp_path / "store")
+    found = jobs.place_orders_day_by_day(spark, small_root, out=out).orderBy("business_day").collect()
+    assert list(map(tuple, found)) == report
+    assert store_rows(spark, out) == store
+    dates = read_table(spark, out, "shop_orders").where("order_id > 0").select("order_id", "order_date").collect()
+    first_new = max(o for o, _ in store_rows(spark, small_root)[2])
+    assert {r.order_date.date() for r in dates if r.order_id > first_new} <= {day + dt.timedelta(1) for day, *_ in report}
+
+
+def test_removals_between_days(spark, tmp_path):
+    """Made-up requests around removals: a removed customer or product refuses later requests only, a removal
+    reaches orders placed before it, and an order id named before it exists is left alone."""
+    root = write_store(spark, seed(spark), str(tmp_path / "start"))
+    at = [dt.datetime(2025, 9, day, 12) for day in range(1, 5)]
+    requests = [(9, 1, [1, 3], [1, 1], at[0]), (2, 2, [2], [5], at[0]), (1, 1, [1], [1], at[1]), (3, 3, [3], [1], at[1]),
+                (4, 3, [4], [99], at[1]), (5, 2, [2, 5], [1, 1], at[3]), (6, 3, [1], [1], at[3])]
+    removals = [(1, "customer", 1, at[0]), (2, "order", 8, at[0]), (3, "product", 3, at[1]), (4, "order", 6, at[2]), (5, "order", 9, at[3])]
+    spark.createDataFrame(requests, ORDER_REQUESTS).write.parquet(f"{root}/order_requests.parquet")
+    spark.createDataFrame(removals, REMOVAL_REQUESTS).write.parquet(f"{root}/removal_requests.parquet")
+    report, store = expected_days(spark, root)
+    assert [row[2] for row in report] == [2, 1, 2]
+
+    first = str(tmp_path / "first")
+    begun = jobs.place_orders_day_by_day(spark, root, until=dt.date(2025, 9, 2), out=first).collect()
+    last = str(tmp_path / "last")
+    ended = jobs.place_orders_day_by_day(spark, first, feeds_root=root, out=last).collect()
+    assert sorted(map(tuple, begun + ended)) == report
+    assert store_rows(spark, last) == store
+    assert jobs.place_orders_day_by_day(spark, last, feeds_root=root).count() == 0

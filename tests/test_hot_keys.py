@@ -14,6 +14,7 @@ SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
 }
@@ -50,3 +51,10 @@ def test_requests_of_one_customer_are_split(splitting, small_root):
     checked, _ = placement.validate(requests, read_table(splitting, small_root, "shop_customers"),
                                     read_table(splitting, small_root, "shop_products"), partial=False)
     assert "skew=true" in _final_plan(checked)
+
+
+def test_customers_of_one_email_are_split(splitting):
+    """A third of the customers share an address."""
+    customers = splitting.range(30_000).repartition(8).select(F.col("id").alias("customer_id"), F.when(
+        F.col("id") % 3 > 0, F.concat(F.lit("c"), F.col("id") % 9_000)).otherwise("shared@example.com").alias("email"))
+    assert "skew=true" in _final_plan(quality.check_unique_email(customers))
