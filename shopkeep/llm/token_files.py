@@ -39,7 +39,7 @@ CHUNK_BYTES = 4_000_000
 CHUNK_DOCS = 20_000
 DICTIONARY_BYTES = 64_000
 DICTIONARY_DOCS = 1_000
-DICTIONARY_DOC_CHARS = 16_000
+SLICE_CHARS = 16_000
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -50,6 +50,20 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
+def sample_slices(texts: DataFrame) -> list[str]:
+    """Slices of the ``DICTIONARY_DOCS`` different texts with the lowest hashes, each from a place that its
+    hash gives. Only hashes are compared at first, so no more than these slices reach the driver,
+    however many partitions there are."""
+    hashed = texts.where("text <> ''").select(F.xxhash64("text").alias("hash"), "text")
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(DICTIONARY_DOCS).agg(F.max("hash")).first()[0]
+    if lowest is None:
+        return []
+    places = F.greatest(F.length("text") - SLICE_CHARS + 1, F.lit(1))
+    piece = F.substring("text", F.pmod("hash", places).cast("int") + 1, F.lit(SLICE_CHARS))
+    chosen = hashed.where(F.col("hash") <= lowest).select("hash", piece.alias("piece"))
+    return [r.piece for r in chosen.groupBy("hash").agg(F.min("piece").alias("piece")).orderBy("hash").collect()]
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0,
                       order_cols: Sequence[str] = ("doc_id",)) -> None:
     """Encode every whole text of ``docs`` (``doc_id``, ``text``) into a new corpus folder.
@@ -57,8 +71,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     Documents are stored in the order of ``order_cols`` (ties by text), each closed by
     ``end_id``. A NULL or empty text is stored as the end id alone; repeated rows are
     stored repeatedly; a NULL id comes first and is kept. Other columns are ignored. The
-    dictionary is trained on at most 1,000 documents of up to 16,000 characters each, the
-    ones with the lowest hashes; every document is encoded and stored.
+    dictionary is trained on slices of at most 16,000 characters of 1,000 different texts, the
+    ones with the lowest hashes; every document is encoded and stored whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -67,9 +81,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     id_type = "<u2" if encoder.vocabulary_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
 
-    short = docs.select(text).where(F.length("text") <= DICTIONARY_DOC_CHARS)
-    sample = short.orderBy(F.xxhash64("text"), "text").limit(DICTIONARY_DOCS).collect()
-    serialized = [np.frombuffer(encoder.encode(r.text), "<u4").astype(id_type).tobytes() for r in sample]
+    serialized = [np.frombuffer(encoder.encode(piece), "<u4").astype(id_type).tobytes() for piece in sample_slices(docs.select(text))]
     dictionary = train_dictionary([s for s in serialized if s])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "dictionary string, content binary").coalesce(1).write.parquet(

@@ -200,3 +200,11 @@ def test_pieces_have_the_ids_of_the_whole_text(file):
     for text in ["".join(dice.choices(parts, k=dice.randint(0, 30))) for _ in range(3_000)]:
         expected = encoder.library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
+def test_dictionary_sample_takes_slices_of_long_texts(spark):
+    """Many partitions, and a text of which a third of the rows are copies. Made up for the test."""
+    rows = [(f"{i} " * 30_000 if i % 3 else "the same text",) for i in range(1, 40)]
+    found = token_files.sample_slices(spark.createDataFrame(rows, "text string").repartition(30))
+    assert len(found) == 27 and {len(t) for t in found} == {13, token_files.SLICE_CHARS}
+    assert token_files.sample_slices(spark.createDataFrame([("",)], "text string")) == []
