@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopkeep.functions.exprs import request_lines
 from shopkeep.operators import (
     customer_merge, daily, ingest, ledger, maintenance, partner_import, placement, quality, sketches, validation)
-from shopkeep.plans import affinity, close, forecast, reports, summaries
+from shopkeep.plans import affinity, close, forecast, refresh, reports, summaries
 from shopkeep.session import checkpoint_root, new_run_dir
 from shopkeep.sources.durable import read_marker, write_marker, written
 from shopkeep.sources.schema import SCHEMAS, STORE_TABLES
@@ -670,6 +670,43 @@ def placement_stream_any_order(spark: SparkSession, root: str, feed: str | None
     return feeds.current_rows(spark, out, "outcomes").select("request_id", "status", "order_id", "total_amount")
 
 
+def refresh_sales_reports(spark: SparkSession, root: str, now: dt.datetime = PLACEMENT_TIME) -> DataFrame:
+    """Keep the sales reports of a clean store up to date while removals are carried out and the waiting
+    requests are placed, from the changed rows alone; return the refreshed purchase report.
+
+    Every store version is written with the summaries that its reports and the next refresh need
+    (``_summaries``), the last one with the reports themselves (``_reports``)."""
+    checkpoint_root(spark)
+    folder = new_run_dir(spark, "refresh_sales_reports")
+
+    def with_summaries(store: str, summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: written(df, f"{store}/_summaries", name) for name, df in summaries.items()}
+
+    raw = _store_tables(spark, root)
+    flagged = validation.flag_store(raw)
+    clean = write_store(spark, {t: df.where(F.size("rules") == 0).drop("rules") for t, df in flagged.items()},
+                        f"{folder}/clean", high_water=high_water_marks(spark, root, raw))
+    tables = _store_tables(spark, clean)
+    summaries = with_summaries(clean, refresh.summarised(tables["shop_order_details"], tables["shop_orders"], tables))
+
+    removed = written(maintenance.cascade_removals(tables, read_table(spark, root, "removal_requests")), folder, "removed")
+    left = write_version(spark, f"{folder}/left", base=clean, replaced=maintenance.without_removed(tables, removed))
+    gone = refresh.changed_rows(tables, removed)
+    taken_off = refresh.summarised(gone["shop_order_details"], gone["shop_orders"], tables, sign=-1)
+    summaries = with_summaries(left, refresh.refreshed(summaries, taken_off))
+
+    place_orders_complete(spark, left, now=now, feeds_root=root, out=f"{folder}/placed")
+    after = _store_tables(spark, f"{folder}/placed")
+    # Placement appends, so the new rows are those behind the highest ids of the version before.
+    marks = high_water_marks(spark, left, {t: tables[t] for t in ("shop_orders", "shop_order_details")})
+    new_orders = after["shop_orders"].where(F.col("order_id") > marks["shop_orders"])
+    new_lines = after["shop_order_details"].where(F.col("order_detail_id") > marks["shop_order_details"])
+    put_on = refresh.summarised(new_lines, new_orders, after | {"shop_orders": new_orders})
+    summaries = with_summaries(f"{folder}/placed", refresh.refreshed(summaries, put_on))
+    return {name: written(report(summaries), f"{folder}/placed/_reports", name)
+            for name, report in refresh.REPORTS.items()}["customer_purchase_report"]
+
+
 # Approximate dashboards and planning ----------------------------------------------------
 
 def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:

@@ -7,12 +7,13 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import serial_model
 from seed import requests as make_requests
-from shopkeep.operators import placement
+from shopkeep.operators import allocation, placement
 from shopkeep.sources.schema import CUSTOMERS, PRODUCTS
 
 NOW = dt.datetime(2025, 8, 1)
@@ -29,9 +30,11 @@ def _tables(spark, stock):
     return customers, products
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@pytest.mark.parametrize("stretch", [allocation.STRETCH, 3])
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(batch=batch, stock=stocks)
-def test_parallel_equals_serial(spark, tmp_path_factory, batch, stock):
+def test_parallel_equals_serial(spark, tmp_path_factory, monkeypatch, stretch, batch, stock):
+    monkeypatch.setattr(allocation, "STRETCH", stretch)
     customers, products = _tables(spark, stock)
     rows = [(i + 1, c, [p for p, _ in ls], [q for _, q in ls]) for i, (c, ls) in enumerate(batch)]
     reqs = make_requests(spark, rows)
