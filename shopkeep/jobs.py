@@ -720,6 +720,12 @@ def approx_daily_active_buyers(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_active_buyers(read_table(spark, root, "shop_orders"))
 
 
+def buyers_in_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated different customers in every span of months, from stored daily summaries alone."""
+    days = written(sketches.daily_buyers(read_table(spark, root, "shop_orders")), new_run_dir(spark, "buyers_by_day"), "days")
+    return sketches.buyers_in_any_period(days)
+
+
 def approx_order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quantiles of distinct orders' totals."""
     return sketches.approx_order_amount_quantiles(read_table(spark, root, "shop_orders"))

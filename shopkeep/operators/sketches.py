@@ -9,7 +9,9 @@ standard error of large counts is about 0.8%. Quantiles use Spark's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopkeep.sources.schema import MONEY
@@ -64,3 +66,33 @@ def heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") >= F.lit(share * total)).select(
         "product_id", F.col("_n").cast("double").alias("est_lines"))
+
+
+def daily_buyers(orders: DataFrame) -> DataFrame:
+    """``day`` and ``buyers``, a sketch of the customers who ordered that day. Orders without a date or a
+    customer are left out; repeated deliveries change nothing."""
+    return orders.where("order_date is not null and customer_id is not null").groupBy(
+        F.to_date("order_date").alias("day")).agg(F.hll_sketch_agg("customer_id", F.lit(LG_K)).alias("buyers"))
+
+
+def with_new_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored daily summaries with those of newly arrived orders taken in."""
+    return stored.unionByName(new).groupBy("day").agg(F.hll_union_agg("buyers").alias("buyers"))
+
+
+def buyers_between(days: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """``buyers_estimate`` of the different customers who ordered from ``first`` to ``last``, both included."""
+    span = days.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return span.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers")), F.lit(0)).cast("double").alias("buyers_estimate"))
+
+
+def buyers_in_any_period(days: DataFrame) -> DataFrame:
+    """The estimate for every span from a month with orders to the same or a later one. Each span adds one
+    month's summary to the span before it."""
+    months = days.groupBy(F.trunc("day", "month").alias("last_month")).agg(F.hll_union_agg("buyers").alias("buyers"))
+    # One date for each month of the calendar at most.
+    starts = F.array(*[F.lit(r[0]) for r in days.select(F.trunc("day", "month")).distinct().collect()]).cast("array<date>")
+    spans = months.withColumn("first_month", F.explode(F.filter(starts, lambda start: start <= F.col("last_month"))))
+    so_far = Window.partitionBy("first_month").orderBy("last_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.select("first_month", "last_month", F.hll_sketch_estimate(
+        F.hll_union_agg("buyers").over(so_far)).cast("double").alias("buyers_estimate"))
