@@ -256,15 +256,17 @@ def _last_id(spark: SparkSession, root: str, table: str) -> int:
 SIGNUP_TIME = dt.datetime(2025, 8, 1)
 
 
-def ingest_customer_signups(spark: SparkSession, root: str) -> DataFrame:
-    """Insert valid signups: append them to the customers table of a new store version
-    and return one outcome per signup."""
+def ingest_customer_signups(spark: SparkSession, root: str, now: dt.datetime = SIGNUP_TIME,
+                            feeds_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Insert valid signups, registered at ``now``: append them to the customers table of a new store
+    version and return one outcome per signup. The signups come from ``feeds_root`` (by default beside
+    the store) and the version goes to the new folder ``out``."""
     checkpoint_root(spark)
     tables = _store_tables(spark, root)
-    outcomes, new_customers = ingest.ingest_signups(read_table(spark, root, "customer_signups"),
-                                                    tables["shop_customers"], SIGNUP_TIME,
+    outcomes, new_customers = ingest.ingest_signups(read_table(spark, feeds_root or root, "customer_signups"),
+                                                    tables["shop_customers"], now,
                                                     after=_last_id(spark, root, "shop_customers"))
-    out = new_run_dir(spark, "ingest_customer_signups")
+    out = out or new_run_dir(spark, "ingest_customer_signups")
     write_version(spark, out, base=root, appended={"shop_customers": new_customers})
     return outcomes
 
@@ -560,18 +562,21 @@ def stock_movement_ledger(spark: SparkSession, root: str) -> DataFrame:
                                   read_table(spark, root, "removal_requests"))
 
 
-def _input_state(spark: SparkSession, root: str) -> str:
+def _input_state(spark: SparkSession, root: str, feeds_root: str) -> str:
     """A digest of the files that placement reads: their names, sizes and times."""
     states = []
     for table in ("order_requests", *STORE_TABLES):
         file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").cast("string")
-        files = spark.read.parquet(*table_paths(spark, root, table)).select(file.alias("file")).distinct()
+        folder = feeds_root if table == "order_requests" else root
+        files = spark.read.parquet(*table_paths(spark, folder, table)).select(file.alias("file")).distinct()
         states.append(str(files.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()))
-    return "|".join([root, *states])
+    return "|".join([root, feeds_root, *states])
 
 
-def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """All-or-nothing placement that survives being stopped.
+def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = None,
+                        now: dt.datetime = PLACEMENT_TIME, feeds_root: str | None = None) -> DataFrame:
+    """All-or-nothing placement that survives being stopped. Orders are dated ``now``, and the requests
+    come from ``feeds_root`` (by default beside the store).
 
     The run folder is named by ``run_id`` (by default, derived from the input files' names,
     sizes and times, so changed input is a new run). A
@@ -580,11 +585,11 @@ def place_orders_resume(spark: SparkSession, root: str, run_id: str | None = Non
     recorded outcomes without placing anything again.
     """
     checkpoint_root(spark)
-    key = run_id or hashlib.sha1(f"{_input_state(spark, root)}|{PLACEMENT_TIME.isoformat()}".encode()).hexdigest()[:16]
+    key = run_id or hashlib.sha1(f"{_input_state(spark, root, feeds_root or root)}|{now.isoformat()}".encode()).hexdigest()[:16]
     run = f"{checkpoint_root(spark)}/shopkeep/place_orders_resume/{key}"
     finished = read_marker(spark, f"{run}/_finished")
     if finished is None:
-        result, tables, _ = _placement(spark, root, "complete", state_dir=run)
+        result, tables, _ = _placement(spark, root, "complete", state_dir=run, now=now, feeds_root=feeds_root)
         if read_marker(spark, f"{run}/outcomes_done") is None:
             result.outcomes.select("request_id", "status", "order_id", "total_amount") \
                 .write.mode("overwrite").parquet(f"{run}/outcomes")
@@ -636,23 +641,27 @@ def late_order_window_stream(spark: SparkSession, root: str, run_id: str | None
     return spark.read.parquet(f"{out}/result")
 
 
-def signup_ingest_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Signups inserted as they arrive, with the batch job's rules and ids."""
+def signup_ingest_stream(spark: SparkSession, root: str, run_id: str | None = None, now: dt.datetime = SIGNUP_TIME,
+                         feeds_root: str | None = None) -> DataFrame:
+    """Signups inserted as they arrive in ``feeds_root`` (by default beside the store), registered at
+    ``now``, with the batch job's rules and ids."""
     checkpoint_root(spark)
     out = _stream_dir(spark, "signup_ingest_stream", run_id)
-    feeds.run_signup_ingest(read_stream(spark, root, "customer_signups"), read_table(spark, root, "shop_customers"),
-                            out, SIGNUP_TIME, after=_last_id(spark, root, "shop_customers"))
+    feeds.run_signup_ingest(read_stream(spark, feeds_root or root, "customer_signups"), read_table(spark, root, "shop_customers"),
+                            out, now, after=_last_id(spark, root, "shop_customers"))
     return feeds.signup_outcomes(spark, out)
 
 
-def placement_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Requests placed all-or-nothing as they arrive, stock carried between batches."""
+def placement_stream(spark: SparkSession, root: str, run_id: str | None = None, now: dt.datetime = PLACEMENT_TIME,
+                     feeds_root: str | None = None) -> DataFrame:
+    """Requests placed all-or-nothing as they arrive in ``feeds_root`` (by default beside the store), dated
+    ``now``, stock carried between batches."""
     checkpoint_root(spark)
     out = _stream_dir(spark, "placement_stream", run_id)
     tables = _store_tables(spark, root)
-    feeds.run_placement(read_stream(spark, root, "order_requests"), tables["shop_customers"], tables["shop_products"],
+    feeds.run_placement(read_stream(spark, feeds_root or root, "order_requests"), tables["shop_customers"], tables["shop_products"],
                         _last_id(spark, root, "shop_orders"),
-                        _last_id(spark, root, "shop_order_details"), out, PLACEMENT_TIME)
+                        _last_id(spark, root, "shop_order_details"), out, now)
     return feeds.placement_outcomes(spark, out)
 
 
@@ -749,7 +758,10 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return affinity.product_affinity(read_table(spark, root, "shop_order_details"), _products(spark, root))
 
 
-def end_of_day_close(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly close into a fresh run folder; see ``shopkeep.plans.close``."""
+def end_of_day_close(spark: SparkSession, root: str, now: dt.datetime = PLACEMENT_TIME,
+                     feeds_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Nightly close at ``now`` of the store at ``root``, with the day's requests and removals from
+    ``feeds_root`` (by default beside the store). The new version is ``store`` in the new folder ``out``; see
+    ``shopkeep.plans.close``."""
     checkpoint_root(spark)
-    return close.close_day(spark, root, new_run_dir(spark, "end_of_day_close"), PLACEMENT_TIME)
+    return close.close_day(spark, root, out or new_run_dir(spark, "end_of_day_close"), now, feeds_root)

@@ -22,8 +22,9 @@ from shopkeep.sources.store import high_water_marks, write_store
 from shopkeep.sources.tables import read_table
 
 
-def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime) -> DataFrame:
-    """Close the day of the store at ``root`` into a new version at ``out/store``.
+def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime, feeds_root: str | None = None) -> DataFrame:
+    """Close the day of the store at ``root`` into a new version at ``out/store``, with the requests and
+    removals of ``feeds_root`` (by default beside the store).
 
     Returns the row count of each table of the new version, the requests per placement
     status (``requests_<status>``) and the rows removed per table (``removed_<table>``).
@@ -33,7 +34,7 @@ def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime) -> Dat
     clean = {t: flagged[t].where(F.size("rules") == 0).drop("rules") for t in STORE_TABLES}
     marks = high_water_marks(spark, root, raw)
     result = placement.place(
-        read_table(spark, root, "order_requests"), clean["shop_customers"], clean["shop_products"], mode="complete",
+        read_table(spark, feeds_root or root, "order_requests"), clean["shop_customers"], clean["shop_products"], mode="complete",
         max_order_id=marks["shop_orders"],
         max_line_id=marks["shop_order_details"],
         now=now, state_dir=f"{out}/allocation")
@@ -42,7 +43,7 @@ def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime) -> Dat
              "shop_orders": clean["shop_orders"].unionByName(result.headers),
              "shop_order_details": clean["shop_order_details"].unionByName(
                  result.lines.select(*clean["shop_order_details"].columns))}
-    removed = maintenance.cascade_removals(after, read_table(spark, root, "removal_requests")).checkpoint()
+    removed = maintenance.cascade_removals(after, read_table(spark, feeds_root or root, "removal_requests")).checkpoint()
     final = maintenance.without_removed(after, removed)
     final["shop_orders"] = maintenance.recompute_order_totals(final["shop_orders"], final["shop_order_details"])
     # Orders placed and removed in this same close keep their ids, too.

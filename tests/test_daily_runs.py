@@ -7,7 +7,7 @@ import datetime as dt
 import serial_model
 from seed import seed
 from shopkeep import jobs
-from shopkeep.sources.schema import ORDER_REQUESTS, REMOVAL_REQUESTS
+from shopkeep.sources.schema import CUSTOMER_SIGNUPS, ORDER_REQUESTS, REMOVAL_REQUESTS
 from shopkeep.sources.store import write_store
 from shopkeep.sources.tables import read_table
 
@@ -78,3 +78,22 @@ def test_removals_between_days(spark, tmp_path):
     assert sorted(map(tuple, begun + ended)) == report
     assert store_rows(spark, last) == store
     assert jobs.place_orders_day_by_day(spark, last, feeds_root=root).count() == 0
+
+
+def test_signups_and_close_of_two_days(spark, tmp_path):
+    """Each day's feeds lie in a folder of their own, and each run goes on from the store before. Made up for the test."""
+    root = write_store(spark, seed(spark), str(tmp_path / "start"))
+    for day in (1, 2):
+        now, feed = dt.datetime(2025, 9, day), str(tmp_path / f"feed-{day}")
+        signup = [(day, f"New {day}", f"new{day}@example.com", "North", "2025550100")]
+        spark.createDataFrame(signup, CUSTOMER_SIGNUPS).write.parquet(f"{feed}/customer_signups.parquet")
+        spark.createDataFrame([(day, 5 + day, [1], [1], now)], ORDER_REQUESTS).write.parquet(f"{feed}/order_requests.parquet")
+        spark.createDataFrame([(day, "order", day, now)], REMOVAL_REQUESTS).write.parquet(f"{feed}/removal_requests.parquet")
+        joined = str(tmp_path / f"joined-{day}")
+        assert jobs.ingest_customer_signups(spark, root, now=now, feeds_root=feed, out=joined).first()["customer_id"] == 5 + day
+        counts = dict(jobs.end_of_day_close(spark, joined, now=now, feeds_root=feed, out=str(tmp_path / f"closed-{day}")).collect())
+        assert (counts["requests_placed"], counts["removed_shop_orders"]) == (1, 1)
+        root = str(tmp_path / f"closed-{day}" / "store")
+    registered = {r.customer_id: r.registration_date for r in read_table(spark, root, "shop_customers").collect()}
+    assert (registered[6], registered[7]) == (dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 2))
+    assert {r.order_id for r in read_table(spark, root, "shop_orders").collect()} == {3, 4, 5, 6, 7}
