@@ -36,9 +36,14 @@ CROWD = 64
 LAST = np.iinfo(np.int64).max
 
 OPEN, REPEATED, CROWDED, MARK = range(4)
-SITE = pa.schema([("seed", pa.int64()), ("kind", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()),
+SITE = pa.schema([("seed", pa.int64()), ("kind", pa.int32()), ("doc", pa.int64()), ("text_key", pa.int64()),
                   ("start", pa.int32()), ("n", pa.int32()), ("ahead", pa.int32()), ("state", pa.int8())])
-SITE_SQL = "seed long, kind long, doc long, text_key long, start int, n int, ahead int, state byte"
+SITE_SQL = "seed long, kind int, doc long, text_key long, start int, n int, ahead int, state byte"
+# Sites on their way to the blocks, in few and narrow columns: all texts have about one for every 25 bytes.
+PACKED = pa.schema([("block", pa.int32()), ("seed", pa.int64()), ("kind", pa.int32()), ("doc", pa.int64()),
+                    ("text_key", pa.int64()), ("place", pa.int64())])
+PACKED_SQL = "block int, seed long, kind int, doc long, text_key long, place long"
+SIZE_BITS = 14
 EXCERPT_SQL = "seed long, doc long, text_key long, start int, n int, ahead int, excerpt binary"
 
 
@@ -69,7 +74,7 @@ def sites(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     n = np.diff(np.r_[first, len(inside)])
     start = inside[first]
     kind = mixed(hashes.stretch(start, n + length - 1) + n.astype(np.uint64))
-    return grams[seeds[first]].astype(np.int64), kind.astype(np.int64), start, n, seeds[first] - start
+    return grams[seeds[first]].astype(np.int64), kind.astype(np.int32), start, n, seeds[first] - start
 
 
 def pieces(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -113,22 +118,44 @@ def kinds_by_seed(rows: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def table(rows: dict[str, np.ndarray]) -> pa.Table:
-    return pa.table({f.name: pa.array(rows[f.name], f.type) for f in SITE}, SITE)
+    return pa.table({f.name: pa.array(rows[f.name].astype(f.type.to_pandas_dtype()), f.type) for f in SITE}, SITE)
 
 
-def find_sites(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def packed(rows: dict[str, np.ndarray], blocks: int) -> pa.Table:
+    """Sites with the block that settles them. What is settled already goes where its place falls."""
+    done = np.isin(rows["state"], [REPEATED, CROWDED])
+    key = np.where(done, mixed((rows["doc"] + rows["start"]).astype(np.uint64)), rows["seed"].astype(np.uint64))
+    place = rows["start"].astype(np.int64)
+    for name, bits in (("n", SIZE_BITS), ("ahead", SIZE_BITS), ("state", 2)):
+        place = place << bits | rows[name]
+    columns = rows | {"block": key % np.uint64(blocks), "place": place}
+    return pa.table({f.name: pa.array(columns[f.name].astype(f.type.to_pandas_dtype()), f.type) for f in PACKED}, PACKED)
+
+
+def unpacked(block: pa.Table) -> dict[str, np.ndarray]:
+    rows = {name: block[name].to_numpy() for name in PACKED.names}
+    place = rows.pop("place")
+    for name, bits in (("state", 2), ("ahead", SIZE_BITS), ("n", SIZE_BITS)):
+        rows[name] = place & (1 << bits) - 1
+        place = place >> bits
+    return {name: (rows | {"start": place})[name] for name in SITE.names}
+
+
+def find_sites(length: int, blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """All sites of texts. Sites that repeat an earlier one of those at hand, and those of seeds
     with a crowd of kinds, are settled here, so that no seed sends many rows to one task."""
 
     def settled_here(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(c) for c in zip(*found)]
-        rows = settled(dict(zip(SITE.names, [*columns, np.zeros(len(columns[0]), np.int8)])))
+        rows = settled(dict(zip(SITE.names, [*columns, np.zeros(len(columns[0]), np.int8)])) | {"order": np.arange(len(columns[0]))})
         crowd = kinds_by_seed(rows) > CROWD
         marks = {name: column[crowd & rows["new_seed"]] for name, column in rows.items()}
         marks["state"] = np.full(len(marks["seed"]), MARK, np.int8)
         rows["state"] = np.where(crowd & (rows["state"] == OPEN), CROWDED, rows["state"]).astype(np.int8)
-        yield from table(rows).to_batches()
-        yield from table(marks).to_batches()
+        # Back in the order of the texts, where neighbours share most of their bytes.
+        order = np.argsort(rows["order"])
+        yield from packed({name: column[order] for name, column in rows.items()}, blocks).to_batches()
+        yield from packed(marks, blocks).to_batches()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +178,7 @@ def find_sites(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 def settle(block: pa.Table) -> pa.Table:
     """The sites of one block of seeds that are repeated or must be compared further."""
-    rows = {name: block[name].to_numpy() for name in SITE.names}
+    rows = unpacked(block)
     done = np.isin(rows["state"], [REPEATED, CROWDED])
     marked = rows["seed"][rows["state"] == MARK]
     judged = settled({name: column[rows["state"] == OPEN] for name, column in rows.items()})
@@ -256,8 +283,8 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     are one document; other rows that share an id are ordered by a hash of their texts, and NULL ids come
     last. Other columns are ignored.
     """
-    if length < 2:
-        raise ValueError("length must be at least 2")
+    if not 2 <= length < 1 << SIZE_BITS:
+        raise ValueError(f"length must be from 2 to {(1 << SIZE_BITS) - 1}")
     spark = docs.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "repeated-passages")
@@ -267,10 +294,8 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     keys = ["doc", "text_key"]
 
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = texts.select(*keys, "body").mapInArrow(find_sites(length), SITE_SQL)
-    # What is settled already goes where its place falls.
-    key = F.when(F.col("state").isin(REPEATED, CROWDED), F.xxhash64("doc", "start")).otherwise(F.col("seed"))
-    judged = written(found.groupBy(dealt(key, n_bytes // BLOCK_BYTES + 1)).applyInArrow(settle, SITE_SQL), folder, "sites")
+    found = texts.select(*keys, "body").mapInArrow(find_sites(length, n_bytes // BLOCK_BYTES + 1), PACKED_SQL)
+    judged = written(found.groupBy("block").applyInArrow(settle, SITE_SQL), folder, "sites")
 
     site = F.struct("seed", "start", "n", "ahead", "state")
     compared = judged.where(F.col("state") != REPEATED).groupBy(*keys).agg(F.collect_list(site).alias("sites"))
