@@ -36,14 +36,15 @@ CROWD = 64
 LAST = np.iinfo(np.int64).max
 
 OPEN, REPEATED, CROWDED, MARK = range(4)
-SITE = pa.schema([("seed", pa.int64()), ("kind", pa.int32()), ("doc", pa.int64()), ("text_key", pa.int64()),
+SITE = pa.schema([("seed", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()),
                   ("start", pa.int32()), ("n", pa.int32()), ("ahead", pa.int32()), ("state", pa.int8())])
-SITE_SQL = "seed long, kind int, doc long, text_key long, start int, n int, ahead int, state byte"
+SITE_SQL = "seed long, doc long, text_key long, start int, n int, ahead int, state byte"
 # Sites on their way to the blocks, in few and narrow columns: all texts have about one for every 25 bytes.
 PACKED = pa.schema([("block", pa.int32()), ("seed", pa.int64()), ("kind", pa.int32()), ("doc", pa.int64()),
                     ("text_key", pa.int64()), ("place", pa.int64())])
 PACKED_SQL = "block int, seed long, kind int, doc long, text_key long, place long"
 SIZE_BITS = 14
+COLUMNS = ("seed", "kind", "doc", "text_key", "start", "n", "ahead", "state")
 EXCERPT_SQL = "seed long, doc long, text_key long, start int, n int, ahead int, excerpt binary"
 
 
@@ -138,7 +139,7 @@ def unpacked(block: pa.Table) -> dict[str, np.ndarray]:
     for name, bits in (("state", 2), ("ahead", SIZE_BITS), ("n", SIZE_BITS)):
         rows[name] = place & (1 << bits) - 1
         place = place >> bits
-    return {name: (rows | {"start": place})[name] for name in SITE.names}
+    return {name: (rows | {"start": place})[name] for name in COLUMNS}
 
 
 def find_sites(length: int, blocks: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -147,7 +148,7 @@ def find_sites(length: int, blocks: int) -> Callable[[Iterator[pa.RecordBatch]],
 
     def settled_here(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         columns = [np.concatenate(c) for c in zip(*found)]
-        rows = settled(dict(zip(SITE.names, [*columns, np.zeros(len(columns[0]), np.int8)])) | {"order": np.arange(len(columns[0]))})
+        rows = settled(dict(zip(COLUMNS, [*columns, np.zeros(len(columns[0]), np.int8)])) | {"order": np.arange(len(columns[0]))})
         crowd = kinds_by_seed(rows) > CROWD
         marks = {name: column[crowd & rows["new_seed"]] for name, column in rows.items()}
         marks["state"] = np.full(len(marks["seed"]), MARK, np.int8)
@@ -185,7 +186,11 @@ def settle(block: pa.Table) -> pa.Table:
     crowded = np.isin(judged["seed"], marked)
     judged["state"] = np.where(crowded & (judged["state"] == OPEN), CROWDED, judged["state"]).astype(np.int8)
     wanted = (judged["state"] != OPEN) | (kinds_by_seed(judged) > 1)
-    return pa.concat_tables([table({n: c[done] for n, c in rows.items()}), table({n: c[wanted] for n, c in judged.items()})])
+    found = {name: np.concatenate([column[done], judged[name][wanted]]) for name, column in rows.items()}
+    # Only what is compared further needs its seed; without hashes, the many repeated sites take little space.
+    found["seed"] = np.where(found["state"] == REPEATED, 0, found["seed"])
+    order = np.lexsort((found["start"], found["doc"]))
+    return table({name: column[order] for name, column in found.items()})
 
 
 def fetch_excerpts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
