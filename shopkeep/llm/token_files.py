@@ -51,17 +51,16 @@ def train_dictionary(samples: list[bytes]) -> bytes:
 
 
 def sample_slices(texts: DataFrame) -> list[str]:
-    """Slices of the ``DICTIONARY_DOCS`` different texts with the lowest hashes, each from a place that its
-    hash gives. Only hashes are compared at first, so no more than these slices reach the driver,
-    however many partitions there are."""
-    hashed = texts.where("text <> ''").select(F.xxhash64("text").alias("hash"), "text")
-    lowest = hashed.select("hash").distinct().orderBy("hash").limit(DICTIONARY_DOCS).agg(F.max("hash")).first()[0]
-    if lowest is None:
-        return []
+    """Slices of about ``DICTIONARY_DOCS`` different texts with low hashes, each from a place that its hash
+    gives. The number of rows tells which hashes are low enough, so one pass finds them, and no more
+    than these slices reach the driver, however many partitions there are."""
+    share = min(1.0, DICTIONARY_DOCS / max(1, texts.count()))
+    highest = min(int(share * (1 << 64)) - (1 << 63), (1 << 63) - 1)
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text").where((F.col("hash") <= highest) & (F.col("text") != ""))
     places = F.greatest(F.length("text") - SLICE_CHARS + 1, F.lit(1))
     piece = F.substring("text", F.pmod("hash", places).cast("int") + 1, F.lit(SLICE_CHARS))
-    chosen = hashed.where(F.col("hash") <= lowest).select("hash", piece.alias("piece"))
-    return [r.piece for r in chosen.groupBy("hash").agg(F.min("piece").alias("piece")).orderBy("hash").collect()]
+    found = hashed.select("hash", piece.alias("piece")).groupBy("hash").agg(F.min("piece").alias("piece"))
+    return [r.piece for r in found.orderBy("hash").collect()]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0,
@@ -71,8 +70,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     Documents are stored in the order of ``order_cols`` (ties by text), each closed by
     ``end_id``. A NULL or empty text is stored as the end id alone; repeated rows are
     stored repeatedly; a NULL id comes first and is kept. Other columns are ignored. The
-    dictionary is trained on slices of at most 16,000 characters of 1,000 different texts, the
-    ones with the lowest hashes; every document is encoded and stored whole.
+    dictionary is trained on slices of at most 16,000 characters of about 1,000 different texts,
+    those with the lowest hashes; every document is encoded and stored whole.
     """
     spark = docs.sparkSession
     ship_package(spark)
