@@ -622,8 +622,8 @@ def daily_revenue_stream(spark: SparkSession, root: str, run_id: str | None = No
 def units_by_product_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Running line counts and units per product over the line feed as a stream."""
     out = _stream_dir(spark, "units_by_product_stream", run_id)
-    feeds.run_running_aggregate(feeds.units_by_product(read_stream(spark, root, "shop_order_details")), out)
-    return spark.read.parquet(f"{out}/result")
+    feeds.run_changed_groups(feeds.units_by_product(read_stream(spark, root, "shop_order_details")), out)
+    return feeds.latest_groups(spark, out, "product_id")
 
 
 def order_dedupe_stream(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

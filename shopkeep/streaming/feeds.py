@@ -5,8 +5,8 @@
 processing-time trigger on a live feed.
 
 Sinks are idempotent per micro-batch: appends go to Spark's file sink, whose log commits
-each batch once; running aggregates in ``complete`` mode overwrite a small result table
-per batch; the placement and signup streams write each batch's output under a folder named
+each batch once; running aggregates with few groups overwrite a small result table per batch,
+those with many write the changed groups of each batch; the placement and signup streams write each batch's output under a folder named
 by its batch id, followed by a marker of its own, and skip a batch whose marker exists.
 """
 
@@ -65,6 +65,23 @@ def run_running_aggregate(stream: DataFrame, out: str) -> None:
                   f"{out}/_checkpoint")
 
 
+def run_changed_groups(stream: DataFrame, out: str) -> None:
+    """Keep a running aggregate with many groups below ``out``: every micro-batch writes the groups that
+    it changed, under its number, so a repeated batch replaces its own rows."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
+
+    run_available(stream.writeStream.outputMode("update").foreachBatch(write), f"{out}/_checkpoint")
+
+
+def latest_groups(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The groups of ``run_changed_groups`` as the last batch that changed each of them left it."""
+    changes = spark.read.parquet(f"{out}/changes")
+    values = F.struct(*[c for c in changes.columns if c != "batch"])
+    return changes.groupBy(key).agg(F.max_by(values, "batch").alias("_last")).select("_last.*")
+
+
 def run_order_dedupe(orders: DataFrame, out: str) -> None:
     """Pass orders through, dropping repeated deliveries of an order row. The seen
     order ids live in the query's state store; the file sink commits each batch once."""

@@ -42,11 +42,24 @@ def test_daily_revenue_stream_matches_batch_and_restarts(spark, odd_root, tmp_pa
 def test_units_by_product_stream(spark, odd_root, tmp_path):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     _split(spark, odd_root, "shop_order_details", root, 3, "order_detail_id")
-    feeds.run_running_aggregate(feeds.units_by_product(read_stream(spark, root, "shop_order_details", max_files=1)), out)
     lines = read_table(spark, odd_root, "shop_order_details").distinct().where(F.col("product_id").isNotNull())
     expected = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("units"))
-    got = spark.read.parquet(f"{out}/result")
+
+    def stream():
+        feeds.run_changed_groups(feeds.units_by_product(read_stream(spark, root, "shop_order_details", max_files=1)), out)
+        return feeds.latest_groups(spark, out, "product_id")
+
+    got = stream()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # One line more, beside repeats, changes one product; only that one is written by the last batch.
+    new = lines.orderBy("order_detail_id").limit(1).withColumn("order_detail_id", F.lit(1 << 60)).withColumn("quantity", F.lit(7))
+    new.unionByName(new).unionByName(lines.limit(1)).coalesce(1).write.mode("append").parquet(f"{root}/shop_order_details.parquet")
+    product = new.first()["product_id"]
+    before, after = (dict(df.select("product_id", "n_lines").collect()) for df in (expected, stream()))
+    assert after == before | {product: before[product] + 1}
+    changes = spark.read.parquet(f"{out}/changes")
+    last = changes.agg(F.max("batch")).first()[0]
+    assert {r.product_id for r in changes.where(F.col("batch") == last).collect()} <= {product, lines.first()["product_id"]}
 
 
 def test_order_dedupe_stream(spark, odd_root, tmp_path):
