@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.sources.tables import clustered
+
 
 def product_affinity(lines: DataFrame, products: DataFrame) -> DataFrame:
     """For every pair of products that share an order: the number of orders holding both, and
@@ -15,11 +17,11 @@ def product_affinity(lines: DataFrame, products: DataFrame) -> DataFrame:
     that the result does not count, and are summed before the shuffle by pair.
     """
     # Clustered by order once: the de-duplication, the self-join and the count of baskets reuse it.
-    baskets = (
+    bought = (
         lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id")
         .join(products.select("product_id"), "product_id", "left_semi")
-        .repartition("order_id").distinct()
     )
+    baskets = clustered(bought, "order_id", rows=lines.count()).distinct()
     total = baskets.agg(F.countDistinct("order_id")).scalar()
     holding = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = (

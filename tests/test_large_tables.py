@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopkeep.plans import affinity
 from shopkeep.sources import tables
 from shopkeep.sources.schema import SCHEMAS
 
@@ -24,6 +25,15 @@ def store(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+@pytest.fixture
+def dealt(spark, monkeypatch):
+    """What the rows were dealt by: the arguments of each ``repartition``."""
+    calls, frame = [], type(spark.range(1))
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *to: calls.append(to) or repartition(df, *to))
+    return calls
+
+
 def rows_by_task(df):
     return [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
 
@@ -33,3 +43,10 @@ def test_distinct_rows_are_spread_over_tasks_by_the_size_of_the_table(spark, sto
     held = rows_by_task(tables.read_distinct(spark, store, name))
     assert sum(held) == ROWS // 2
     assert max(held) <= 1_000
+
+
+def test_baskets_are_dealt_over_tasks_by_the_number_of_lines(spark, store, dealt):
+    lines = tables.read_table(spark, store, "shop_order_details")
+    products = spark.createDataFrame([(0,), (1,)], "product_id long")
+    assert [tuple(r) for r in affinity.product_affinity(lines, products).collect()] == [(0, 1, ROWS // 4, 1.0)]
+    assert dealt == [(40, "order_id")]
