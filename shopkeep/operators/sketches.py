@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopkeep.sources.schema import MONEY
+from shopkeep.sources.tables import clustered
 
 # log2 of the number of HyperLogLog buckets.
 LG_K = 14
@@ -61,7 +62,7 @@ def heavy_hitter_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     Counting per product is a partial aggregation (one counter per product per task), so
     it is as cheap as a sketch here and the counts are exact; the threshold needs only
     the total line count, one scalar."""
-    unique = lines.dropDuplicates(["order_detail_id"]).where(F.col("product_id").isNotNull())
+    unique = clustered(lines, "order_detail_id").dropDuplicates(["order_detail_id"]).where(F.col("product_id").isNotNull())
     counts = unique.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return counts.where(F.col("_n") >= F.lit(share * total)).select(

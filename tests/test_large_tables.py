@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopkeep.operators import sketches
 from shopkeep.plans import affinity
 from shopkeep.sources import tables
 from shopkeep.sources.schema import SCHEMAS
@@ -50,3 +51,10 @@ def test_baskets_are_dealt_over_tasks_by_the_number_of_lines(spark, store, dealt
     products = spark.createDataFrame([(0,), (1,)], "product_id long")
     assert [tuple(r) for r in affinity.product_affinity(lines, products).collect()] == [(0, 1, ROWS // 4, 1.0)]
     assert dealt == [(40, "order_id")]
+
+
+def test_frequent_products_are_counted_over_tasks_by_the_number_of_lines(spark, store, dealt):
+    spark.sparkContext.setCheckpointDir(f"{store}/checkpoints")
+    lines = tables.read_table(spark, store, "shop_order_details")
+    assert {tuple(r) for r in sketches.heavy_hitter_products(lines).collect()} == {(0, ROWS / 4), (1, ROWS / 4)}
+    assert dealt == [(40, "order_detail_id")]
