@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.operators.quality import email_ok, over_limit, phone_ok, shared_emails
 from shopkeep.sources.schema import KEYS, REQUIRED, STORE_TABLES, TEXT_LIMITS
+from shopkeep.sources.tables import clustered
 
 
 def _rules(*pairs: tuple[str, Column]) -> Column:
@@ -34,7 +35,7 @@ def _with_key_rule(raw: DataFrame, table: str) -> DataFrame:
     unique, so no window partition is large.
     """
     key = KEYS[table]
-    distinct_rows = raw.repartition(key).distinct()
+    distinct_rows = clustered(raw, key).distinct()
     held = F.count(F.lit(1)).over(Window.partitionBy(key))
     return distinct_rows.withColumn("_key_bad", F.col(key).isNull() | (held > 1))
 

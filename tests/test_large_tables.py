@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopkeep.operators import sketches
+from shopkeep.operators import sketches, validation
 from shopkeep.plans import affinity
 from shopkeep.sources import tables
 from shopkeep.sources.schema import SCHEMAS
@@ -53,6 +53,12 @@ def test_baskets_are_dealt_over_tasks_by_the_number_of_lines(spark, store, dealt
     assert dealt == [(40, "order_id")]
 
 
+def test_rows_are_validated_in_tasks_of_bounded_size(spark, store):
+    held = rows_by_task(validation._with_key_rule(tables.read_table(spark, store, "shop_orders"), "shop_orders"))
+    assert sum(held) == ROWS // 2
+    assert max(held) <= 1_000
+
+
 def test_frequent_products_are_counted_over_tasks_by_the_number_of_lines(spark, store, dealt):
     spark.sparkContext.setCheckpointDir(f"{store}/checkpoints")
     lines = tables.read_table(spark, store, "shop_order_details")
