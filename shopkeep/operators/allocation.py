@@ -11,7 +11,9 @@ The serial rule is evaluated in parallel rounds:
 1. Products whose total demand fits their stock never refuse anything. Rows on them are
    set aside, and units with no other rows are accepted at once.
 2. One task serves the earliest stretch of units, about ``STRETCH`` rows, one after another.
-   All units before it are decided, so the stock it starts from is exact.
+   All units before it are decided, so the stock it starts from is exact. A stretch holds at
+   least one part in ``STRETCHES`` of the contested rows, so that a large batch takes no more
+   rounds; the rows pass through the task without being held there.
 3. For each remaining (contested) row, per product in serving order, ``lo`` is the demand
    of units already accepted before it and ``hi`` adds the demand of undecided units
    before it. A unit with a row where ``lo + q > stock`` is rejected; a unit whose rows
@@ -39,21 +41,15 @@ from shopkeep.session import ship_package
 from shopkeep.sources.durable import committed
 
 STRETCH = 100_000
+STRETCHES = 8
 
 
 def serve(order_cols: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Decide the units of one sorted stretch one after another. Rows accepted before (status ``A``)
     take their quantities, too."""
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A stretch is of bounded length.
-        stretch = list(batches)
-        if not stretch:
-            return
-        rows = pa.Table.from_batches(stretch)
-        units = list(zip(*(rows[c].to_pylist() for c in order_cols)))
+    def decided(rows: pa.Table, units: list[tuple], taken: dict[int, int]) -> Iterator[pa.RecordBatch]:
         products, wanted, left, status = (rows[c].to_pylist() for c in ("product_id", "q", "_left", "_status"))
-        taken: dict[int, int] = {}
         at = 0
         while at < len(units):
             end = at + 1
@@ -67,19 +63,34 @@ def serve(order_cols: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Ite
             else:
                 status[at:end] = ["R"] * len(unit)
             at = end
-        decided = rows.drop_columns(["_left", "_status"]).append_column("_status", pa.array(status, pa.string()))
-        yield from decided.to_batches()
+        yield from rows.drop_columns(["_left", "_status"]).append_column("_status", pa.array(status, pa.string())).to_batches()
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken: dict[int, int] = {}
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([*waiting, batch])
+            units = list(zip(*(rows[c].to_pylist() for c in order_cols)))
+            # The last unit may go on in the next batch.
+            whole = units.index(units[-1])
+            yield from decided(rows[:whole], units[:whole], taken)
+            waiting = rows[whole:].to_batches()
+        if waiting:
+            rows = pa.Table.from_batches(waiting)
+            yield from decided(rows, list(zip(*(rows[c].to_pylist() for c in order_cols))), taken)
 
     return decide
 
 
-def stretch_end(state: DataFrame, first_order: str) -> int | None:
-    """Where the earliest ``STRETCH`` undecided rows end, about; None when all are decided."""
+def stretch_end(state: DataFrame, first_order: str, length: int) -> int | None:
+    """Where the earliest ``length`` undecided rows end, about; None when all are decided."""
     undecided = state.where(F.col("_status") == "U")
     n = undecided.count()
     if not n:
         return None
-    return undecided.agg(F.percentile_approx(first_order, F.lit(min(1.0, STRETCH / n)), F.lit(100_000))).first()[0]
+    return undecided.agg(F.percentile_approx(first_order, F.lit(min(1.0, length / n)), F.lit(100_000))).first()[0]
 
 
 def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Sequence[str],
@@ -121,12 +132,13 @@ def allocate_in_order(rows: DataFrame, unit_cols: Sequence[str], order_cols: Seq
     first_order = order_cols[0]
     columns = [*keep, "_acc", "_status"]
     state = spark.read.parquet(start).where(F.col("_hot")).select(*columns)
+    length = max(STRETCH, state.count() // STRETCHES)
     k = 0
     while True:
         k += 1
         served_path, state_path = f"{state_dir}/round_{k}/served", f"{state_dir}/round_{k}/state"
         if not committed(spark, served_path):
-            end = stretch_end(state, first_order)
+            end = stretch_end(state, first_order, length)
             if end is None:
                 break
             ship_package(spark)

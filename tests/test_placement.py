@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import serial_model
 from seed import requests as make_requests
 from seed import seed
-from shopkeep.operators import placement
+from shopkeep.operators import allocation, placement
 from shopkeep.sources.schema import PRODUCTS
 from shopkeep.sources.tables import read_table
 
@@ -213,3 +213,13 @@ def test_resumable_placement_job_equals_a_plain_run(spark, small_root):
     assert first.count() == plain.count()
     assert first.exceptAll(plain).count() == 0
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+
+
+def test_a_longer_batch_takes_no_more_rounds(spark, tmp_path, monkeypatch):
+    """Each request shares its products with its neighbours, so every decision hangs on the one before."""
+    monkeypatch.setattr(allocation, "STRETCH", 4)
+    rows = spark.range(120).select(F.col("id").alias("request_id"), F.explode(F.array("id", F.col("id") + 1)).alias("product_id"),
+                                   F.lit(1).cast("long").alias("q"), F.lit(1).cast("long").alias("stock"))
+    decided = allocation.allocate_in_order(rows, ["request_id"], ["request_id"], str(tmp_path))
+    assert {r["request_id"]: r["accepted"] for r in decided.collect()} == {i: i % 2 == 0 for i in range(120)}
+    assert len(list(tmp_path.glob("round_*"))) <= 10
