@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shopkeep.functions.exprs import month_start
+from shopkeep.session import new_run_dir
+from shopkeep.sources.durable import written
 from shopkeep.sources.schema import KEYS, MONEY_SUM
 
 # The groups and sums of each stored summary.
@@ -36,12 +38,16 @@ def changed_rows(tables: dict[str, DataFrame], removed: DataFrame) -> dict[str,
 
 
 def summarised(lines: DataFrame, orders: DataFrame, tables: dict[str, DataFrame], sign: int = 1) -> dict[str, DataFrame]:
-    """The summaries of some ``lines`` and ``orders``, looked up in ``tables``; with ``sign`` -1, to take off."""
+    """The summaries of some ``lines`` and ``orders``, looked up in ``tables``; with ``sign`` -1, to take off.
+
+    The sales are joined and written once, and each summary reads the columns it needs."""
     customers = tables["shop_customers"].select("customer_id", "name")
     sales = (lines.join(tables["shop_orders"].select("order_id", "customer_id", "order_date", "total_amount"), "order_id")
              .join(customers.withColumnRenamed("name", "customer_name"), "customer_id")
              .join(tables["shop_products"].select("product_id", "product_name"), "product_id")
-             .withColumn("month", month_start(F.col("order_date"))))
+             .select("customer_name", "product_id", "product_name", month_start(F.col("order_date")).alias("month"),
+                     "quantity", "subtotal", "total_amount"))
+    sales = written(sales, new_run_dir(lines.sparkSession, "sales"), "sales")
     spend = orders.join(customers, "customer_id")
 
     def totals(name: str) -> DataFrame:

@@ -38,3 +38,10 @@ def test_sums_without_values_and_groups_without_rows(spark):
     left = refresh.refreshed(refresh.summarised(lines, t["shop_orders"], t), gone)
     devon = refresh.customer_purchase_report(left).where("customer_name = 'Devon'").collect()
     assert [(r.product_name, r.quantity, r.subtotal, str(r.grand_total)) for r in devon] == [("Smartphone", 1, None, "16999.80")]
+
+
+def test_sales_are_joined_once_for_all_summaries(spark):
+    t = seed(spark)
+    found = refresh.summarised(t["shop_order_details"], t["shop_orders"], t)
+    for name in ("purchases", "units", "revenue"):
+        assert "Join" not in found[name]._jdf.queryExecution().optimizedPlan().toString(), name
