@@ -3,8 +3,8 @@ store rules, keep the rest.
 
 Parents are judged before children: an order is kept only if its customer is kept, and
 a line only if both its order and its product are kept, so the clean store has no
-orphans. Each table's flagged rows are checkpointed once and both outputs (kept and
-quarantined) and the counts are read from that checkpoint.
+orphans. Each table's flagged rows are written once, by column, and both outputs (kept and
+quarantined) and the counts read the columns they need from there.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopkeep.operators.quality import email_ok, over_limit, phone_ok, shared_emails
+from shopkeep.session import new_run_dir
+from shopkeep.sources.durable import written
 from shopkeep.sources.schema import KEYS, REQUIRED, STORE_TABLES, TEXT_LIMITS
 from shopkeep.sources.tables import clustered
 
@@ -60,25 +62,28 @@ def _kept_keys(flagged: DataFrame, key: str, alias: str) -> DataFrame:
 def flag_store(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Distinct rows of each store table with ``rules``: the store rules each breaks.
 
-    Each flagged table is checkpointed, since it feeds its children's parent checks,
-    the kept and quarantined outputs and the counts."""
+    Each flagged table is written to files, since it feeds its children's parent checks, the kept
+    and quarantined outputs and the counts, most of which need few of its columns."""
     out: dict[str, DataFrame] = {}
-    cust = _with_key_rule(raw["shop_customers"], "shop_customers")
-    emails = shared_emails(cust).select("email").distinct().withColumn("_shared", F.lit(True)).checkpoint()
+    folder = new_run_dir(raw["shop_customers"].sparkSession, "flagged-store")
+    cust = written(_with_key_rule(raw["shop_customers"], "shop_customers"), folder, "customer_keys")
+    emails = written(shared_emails(cust).select("email").distinct().withColumn("_shared", F.lit(True)), folder, "emails")
     cust = cust.join(emails, "email", "left")
     cust_rules = _row_rules("shop_customers") + [("unique", F.coalesce(F.col("_shared"), F.lit(False)))]
-    out["shop_customers"] = cust.select(*raw["shop_customers"].columns, _rules(*cust_rules).alias("rules")).checkpoint()
+    out["shop_customers"] = written(cust.select(*raw["shop_customers"].columns, _rules(*cust_rules).alias("rules")),
+                                    folder, "shop_customers")
 
     prod = _with_key_rule(raw["shop_products"], "shop_products")
-    out["shop_products"] = prod.select(*raw["shop_products"].columns,
-                                       _rules(*_row_rules("shop_products")).alias("rules")).checkpoint()
+    out["shop_products"] = written(prod.select(*raw["shop_products"].columns, _rules(*_row_rules("shop_products")).alias("rules")),
+                                   folder, "shop_products")
 
     orders = _with_key_rule(raw["shop_orders"], "shop_orders")
     orders = orders.join(_kept_keys(out["shop_customers"], "customer_id", "_cust"),
                          F.col("customer_id") == F.col("_cust"), "left")
     order_rules = _row_rules("shop_orders") + [
         ("foreign_key", F.col("customer_id").isNotNull() & F.col("_cust_ok").isNull())]
-    out["shop_orders"] = orders.select(*raw["shop_orders"].columns, _rules(*order_rules).alias("rules")).checkpoint()
+    out["shop_orders"] = written(orders.select(*raw["shop_orders"].columns, _rules(*order_rules).alias("rules")),
+                                 folder, "shop_orders")
 
     lines = _with_key_rule(raw["shop_order_details"], "shop_order_details")
     lines = (
@@ -88,8 +93,8 @@ def flag_store(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     line_rules = _row_rules("shop_order_details") + [
         ("foreign_key", (F.col("order_id").isNotNull() & F.col("_ord_ok").isNull())
          | (F.col("product_id").isNotNull() & F.col("_prd_ok").isNull()))]
-    out["shop_order_details"] = lines.select(*raw["shop_order_details"].columns,
-                                             _rules(*line_rules).alias("rules")).checkpoint()
+    out["shop_order_details"] = written(lines.select(*raw["shop_order_details"].columns, _rules(*line_rules).alias("rules")),
+                                        folder, "shop_order_details")
     return out
 
 

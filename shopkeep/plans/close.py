@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.operators import maintenance, placement, validation
+from shopkeep.session import new_run_dir
+from shopkeep.sources.durable import written
 from shopkeep.sources.schema import STORE_TABLES
-from shopkeep.sources.store import high_water_marks, write_store
+from shopkeep.sources.store import high_water_marks, write_store, write_table
 from shopkeep.sources.tables import read_table
 
 
@@ -38,19 +40,25 @@ def close_day(spark: SparkSession, root: str, out: str, now: dt.datetime, feeds_
         max_order_id=marks["shop_orders"],
         max_line_id=marks["shop_order_details"],
         now=now, state_dir=f"{out}/allocation")
+    # Each step's rows are read several times below, so they are written once. The folder is new, so
+    # that a stopped close can be run again into the same ``out``.
+    steps = new_run_dir(spark, "close-steps")
+    new_orders = written(result.headers, steps, "new_orders")
+    new_lines = written(result.lines.select(*clean["shop_order_details"].columns), steps, "new_lines")
     after = {"shop_customers": clean["shop_customers"],
-             "shop_products": placement.stock_after(clean["shop_products"], result.used),
-             "shop_orders": clean["shop_orders"].unionByName(result.headers),
-             "shop_order_details": clean["shop_order_details"].unionByName(
-                 result.lines.select(*clean["shop_order_details"].columns))}
-    removed = maintenance.cascade_removals(after, read_table(spark, feeds_root or root, "removal_requests")).checkpoint()
+             "shop_products": written(placement.stock_after(clean["shop_products"], result.used), steps, "stock"),
+             "shop_orders": clean["shop_orders"].unionByName(new_orders),
+             "shop_order_details": clean["shop_order_details"].unionByName(new_lines)}
+    removals = read_table(spark, feeds_root or root, "removal_requests")
+    removed = written(maintenance.cascade_removals(after, removals), steps, "removed")
     final = maintenance.without_removed(after, removed)
-    final["shop_orders"] = maintenance.recompute_order_totals(final["shop_orders"], final["shop_order_details"])
+    store = f"{out}/store"
+    lines = write_table(store, "shop_order_details", final.pop("shop_order_details"))
+    final["shop_orders"] = maintenance.recompute_order_totals(final["shop_orders"], lines)
     # Orders placed and removed in this same close keep their ids, too.
-    issued = high_water_marks(spark, None, {"shop_orders": result.headers, "shop_order_details": result.lines})
+    issued = high_water_marks(spark, None, {"shop_orders": new_orders, "shop_order_details": new_lines})
     marks |= {name: max(mark, marks[name]) for name, mark in issued.items()}
-    store = f"{out}/store"
-    write_store(spark, final, store, high_water=marks,
+    write_store(spark, final, store, high_water=marks, ready=("shop_order_details",),
                 extra={"_quarantine/" + t: flagged[t].where(F.size("rules") > 0) for t in STORE_TABLES})
     counts = [read_table(spark, store, t).groupBy(F.lit(t).alias("item")).agg(F.count(F.lit(1)).alias("n"))
               for t in STORE_TABLES]

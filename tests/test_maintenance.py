@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from seed import seed
-from shopkeep.operators import maintenance, quality
+from shopkeep.operators import maintenance, quality, validation
 from shopkeep.sources.schema import REMOVAL_REQUESTS
-from shopkeep.sources.store import read_manifest, table_paths, write_version
+from shopkeep.sources.store import read_manifest, table_paths, write_table, write_version
 from shopkeep.sources.tables import read_table
 
 
@@ -77,6 +77,25 @@ def test_store_versions_append_without_copying(spark, tmp_path):
     assert read_manifest(spark, v2)["high_water"]["shop_orders"] == 9
 
 
+def test_a_table_written_ahead_belongs_to_the_version(spark, tmp_path):
+    t, root = seed(spark), str(tmp_path / "v1")
+    lines = write_table(root, "shop_order_details", t.pop("shop_order_details"))
+    assert read_manifest(spark, root) is None
+    write_version(spark, root, replaced=t, ready=("shop_order_details",))
+    assert read_table(spark, root, "shop_order_details").exceptAll(lines).count() == 0
+    manifest = read_manifest(spark, root)
+    assert set(manifest["tables"]) == {*t, "shop_order_details"}
+    assert manifest["high_water"]["shop_order_details"] == lines.agg(F.max("order_detail_id")).first()[0]
+
+
+def test_readers_of_flagged_tables_read_only_their_columns(spark):
+    """The lines are the largest table, and most steps after the validation need few of their columns."""
+    for table, rows in validation.flag_store(seed(spark)).items():
+        key = rows.columns[0]
+        plan = rows.select(key)._jdf.queryExecution().executedPlan().toString()
+        assert f"ReadSchema: struct<{key}:bigint>" in plan, table
+
+
 def test_guarded_decrement(spark):
     from seed import requests
 
